@@ -1,0 +1,122 @@
+"""Jobs from raw scraped records to labels and composition rows.
+
+Every function takes a session and the folder holding the tables and returns a DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ecoweave.functions import rules as R
+from ecoweave.functions.text import NULL_LIKE
+from ecoweave.operators import classify, composition
+from ecoweave.sources.tables import Tables
+
+
+def category_by_name(spark: SparkSession, base: str) -> DataFrame:
+    """Fine category of each raw record from its title (first matching rule, else ``other``)."""
+    t = Tables(spark, base)
+    return classify.category_by_name(t.scraped_items, t.match_rules)
+
+
+def category_with_description_fallback(spark: SparkSession, base: str) -> DataFrame:
+    """Category from the title, else from the description, else ``Other``."""
+    t = Tables(spark, base)
+    return classify.category_with_description_fallback(t.scraped_items, t.match_rules)
+
+
+def canonical_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Canonical part for each distinct raw part name of the composition table."""
+    t = Tables(spark, base)
+    return classify.canonical_parts(t.garment_parts, t.match_rules)
+
+
+def canonical_materials(spark: SparkSession, base: str) -> DataFrame:
+    """Material id for each distinct raw material name of the composition table."""
+    t = Tables(spark, base)
+    return classify.canonical_materials(t.garment_parts, t.match_rules)
+
+
+def shape_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Coarse and fine shape codes of every catalog title."""
+    t = Tables(spark, base)
+    return classify.shape_codes(t.garments, t.match_rules)
+
+
+def category_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """High-level category of every catalog product."""
+    t = Tables(spark, base)
+    return classify.category_rollup(t.garments, t.category_levels)
+
+
+def blocked_material_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose composition names a material the policy says not to add."""
+    t = Tables(spark, base)
+    return classify.blocked_material_products(t.garment_parts, t.material_policy)
+
+
+def material_alias_blend(spark: SparkSession, base: str) -> DataFrame:
+    """Material-to-percentage rows per product after resolving name aliases."""
+    t = Tables(spark, base)
+    return classify.material_alias_blend(t.garment_parts, t.material_policy)
+
+
+def validate_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-table check: patterns that do not compile and duplicate priorities."""
+    return R.validate_rules(Tables(spark, base).match_rules)
+
+
+def joined_part_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Run-together composition text split into part segments."""
+    return composition.joined_part_segments(Tables(spark, base).scraped_items)
+
+
+def headed_part_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Composition text with heading lines split into part segments."""
+    return composition.headed_part_segments(Tables(spark, base).scraped_items)
+
+
+def drop_ancillary_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Part segments of both dialects without ancillary segments."""
+    return composition.drop_ancillary_parts(Tables(spark, base).scraped_items)
+
+
+def composition_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One row per material item of each record's composition text."""
+    rows, _ = composition.composition_rows(Tables(spark, base).scraped_items)
+    return rows
+
+
+def percent_scan_materials(spark: SparkSession, base: str) -> DataFrame:
+    """``NN% material`` tokens per record while the running total stays at most 100."""
+    return composition.percent_scan_materials(Tables(spark, base).scraped_items)
+
+
+def inferred_missing_materials(spark: SparkSession, base: str) -> DataFrame:
+    """A material inferred from rule hits where the percentage scan falls short."""
+    t = Tables(spark, base)
+    return composition.inferred_missing_materials(t.scraped_items, t.match_rules)
+
+
+def description_material_mining(spark: SparkSession, base: str) -> DataFrame:
+    """Material percentages mined from product descriptions."""
+    t = Tables(spark, base)
+    hits, _ = composition.description_material_mining(t.scraped_items, t.match_rules)
+    return hits
+
+
+def delimited_material_split(spark: SparkSession, base: str) -> DataFrame:
+    """Delimited material lists split into name and percentage."""
+    return composition.delimited_material_split(Tables(spark, base).scraped_items)
+
+
+def eligible_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records kept for the catalog: clothing with a usable composition text."""
+    t = Tables(spark, base)
+    from ecoweave.operators.normalize import eligible_records as keep
+
+    return keep(t.scraped_items, t.match_rules).select("record_id")
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "R", "Tables", "NULL_LIKE")]
