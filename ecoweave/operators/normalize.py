@@ -94,7 +94,7 @@ def clean_names(items: DataFrame) -> DataFrame:
 def parse_price(c: Column) -> tuple[Column, Column]:
     """(amount decimal(12,2), currency) from price text; the last listed number wins."""
     nums = F.regexp_extract_all(c, F.lit(f"({NUMBER})"), 1)
-    last = F.try_element_at(nums, -1)
+    last = F.try_element_at(nums, F.lit(-1))
     has = F.coalesce(F.size(nums) > 0, F.lit(False))
     amount = F.when(has, F.regexp_replace(last, ",", ".").try_cast("decimal(12,2)"))
     code = F.regexp_extract(c, r"(?<![A-Za-z])([A-Z]{3})(?![A-Za-z])", 1)
