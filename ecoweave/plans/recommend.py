@@ -1,11 +1,12 @@
-"""Recommendation jobs over the catalog."""
+"""Recommendation jobs over the catalog: better-scoring alternatives, ranked by score, text
+and image similarity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoweave.operators import recommend
+from ecoweave.operators import images, recommend, similarity
 from ecoweave.plans.scoring import score_catalog_frame
 from ecoweave.sources.tables import Tables
 
@@ -26,3 +27,78 @@ def rescored_best_alternatives(spark: SparkSession, base: str) -> DataFrame:
 def alternative_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Every (product, candidate) pair: same category, score at least as good, gender fits."""
     return recommend.candidate_pairs(Tables(spark, base).garments).select("target_id", "candidate_id")
+
+
+def text_similarity_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF similarity of descriptions and titles between each product and its candidates."""
+    g = Tables(spark, base).garments
+    return similarity.pair_similarity(recommend.candidate_pairs(g), g)
+
+
+def normalized_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Min-max and z-score of text similarity within each product's candidates."""
+    return similarity.normalized_similarity(text_similarity_pairs(spark, base))
+
+
+def recommend_by_text(spark: SparkSession, base: str) -> DataFrame:
+    """Five most text-similar alternatives per product (candidates ignore gender)."""
+    g = Tables(spark, base).garments
+    sims = similarity.pair_similarity(recommend.candidate_pairs(g, use_gender=False), g)
+    return similarity.top_by_text(sims, k=5)
+
+
+def recommend_by_text_category_idf(spark: SparkSession, base: str) -> DataFrame:
+    """As ``recommend_by_text`` with the idf fitted once per category (whole-catalog form)."""
+    g = Tables(spark, base).garments
+    sims = similarity.category_idf_similarity(recommend.candidate_pairs(g, use_gender=False), g)
+    return similarity.top_by_text(sims, k=5).select("target_id", "rank", "candidate_id")
+
+
+def _image_pairs(t: Tables) -> tuple[DataFrame, DataFrame]:
+    pairs = recommend.candidate_pairs(t.garments)
+    return pairs, images.image_pairs(pairs, t.garments, t.garment_images)
+
+
+def image_similarity_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Image metrics of every candidate image against each product's main image."""
+    _, ip = _image_pairs(Tables(spark, base))
+    return ip
+
+
+def best_image_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Best four-metric image score per candidate, infinity capped by the target's best finite."""
+    _, ip = _image_pairs(Tables(spark, base))
+    return images.best_image_scores(ip, "score4")
+
+
+def recommend_by_image(spark: SparkSession, base: str) -> DataFrame:
+    """Five best alternatives per product by the three-metric image score."""
+    pairs, ip = _image_pairs(Tables(spark, base))
+    return recommend.recommend_by_image(pairs, images.best_image_scores(ip, "score3", cap_infinity=False))
+
+
+def recommend_image_then_text(spark: SparkSession, base: str) -> DataFrame:
+    """Five best alternatives by image z-score, text z-score breaking ties."""
+    t = Tables(spark, base)
+    pairs, ip = _image_pairs(t)
+    text = similarity.pair_similarity(pairs, t.garments)
+    return recommend.recommend_image_then_text(pairs, images.best_image_scores(ip, "score3"), text)
+
+
+def recommend_combined(spark: SparkSession, base: str) -> DataFrame:
+    """Four best alternatives by min-max image score plus min-max text similarity."""
+    t = Tables(spark, base)
+    pairs, ip = _image_pairs(t)
+    text = similarity.pair_similarity(pairs, t.garments)
+    return recommend.recommend_combined(pairs, images.best_image_scores(ip, "score4"), text)
+
+
+def recommend_alternatives(spark: SparkSession, base: str) -> DataFrame:
+    """For every product, the top four same-category alternatives scoring at least as well,
+    ranked by combined image and text similarity, with each candidate's score."""
+    t = Tables(spark, base)
+    rec = recommend_combined(spark, base)
+    scores = t.garments.select(F.col("clothing_id").alias("candidate_id"), F.col("overall_score").alias("candidate_score"))
+    return rec.join(scores, "candidate_id").select(
+        "target_id", "rank", "candidate_id", "candidate_score", "combined", "image_score", "text_score"
+    )
