@@ -39,3 +39,19 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+# Declared schemas of the raw inputs that jobs read as files or streams.
+SHOP_PAGES_SCHEMA = (
+    "page_id long, retailer string, url string, kind string, fetched_at timestamp_ntz, http_status int, body string"
+)
+SCRAPED_ITEMS_SCHEMA = (
+    "record_id long, retailer string, brand_name string, product_url string, display_name string, "
+    "material_text string, color_text string, size_text string, price_text string, image_text string, "
+    "description string, scraped_at timestamp_ntz"
+)
+
+
+def read_declared(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    """Read table ``name`` under a declared schema (columns and types are checked, not inferred)."""
+    return spark.read.schema(schema).parquet(os.path.join(base, f"{name}.parquet"))
