@@ -173,20 +173,22 @@ def brand_code(brand: Column) -> Column:
     return F.upper(F.regexp_replace(brand, "[^A-Za-z0-9]", ""))
 
 
+def ids_for_first_records(firsts: DataFrame) -> DataFrame:
+    """clothing_id for first records (product_url, scraped_at, brand_name, ...)."""
+    d = F.date_format("scraped_at", "yyyyMMdd")
+    b = brand_code(F.col("brand_name"))
+    keyed = firsts.filter(F.col("brand_name").isNotNull()).select("product_url", "record_id", d.alias("_d"), b.alias("_b"))
+    n = F.row_number().over(Window.partitionBy("_d", "_b").orderBy("product_url")) - 1
+    return keyed.select("product_url", "record_id", F.concat("_d", "_b", F.format_string("%04d", n)).alias("clothing_id"))
+
+
 def assign_product_ids(items: DataFrame) -> DataFrame:
     """clothing_id = scrape day (yyyyMMdd) + brand code + 0-based rank of the URL that day.
 
     Products are URLs taken from their first record.  The rank is a ``row_number`` per
     (day, brand) ordered by URL.
     """
-    firsts = first_record_per_url(items).filter(F.col("brand_name").isNotNull())
-    d = F.date_format("scraped_at", "yyyyMMdd")
-    b = brand_code(F.col("brand_name"))
-    keyed = firsts.select("product_url", "record_id", d.alias("_d"), b.alias("_b"))
-    n = F.row_number().over(Window.partitionBy("_d", "_b").orderBy("product_url")) - 1
-    return keyed.select(
-        "product_url", "record_id", F.concat("_d", "_b", F.format_string("%04d", n)).alias("clothing_id")
-    )
+    return ids_for_first_records(first_record_per_url(items))
 
 
 def eligibility_reason(material_text: Column, category: Column) -> Column:

@@ -9,6 +9,8 @@ Python (entity decoding and NFKD), in Arrow batches.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -646,3 +648,117 @@ def crawl_sitemaps(pages: DataFrame, max_depth: int = 10) -> tuple[DataFrame, Da
         .unionByName(failed.select("url").distinct().withColumn("problem", F.lit("fetch failed")))
     )
     return products, problems
+
+
+# ---------------------------------------------------------------- per-site product selectors
+
+
+@dataclass(frozen=True)
+class Selector:
+    """Where one product field sits on a page.
+
+    ``tag`` and ``cls`` pick elements (``cls`` optional); ``attr`` reads an attribute instead
+    of the text; ``contains`` keeps only elements whose text holds it; ``spec_key`` reads the
+    value of a spec-table row instead.  ``many`` returns every match as an array, otherwise
+    the first; ``required`` fails the record when the field is missing.
+    """
+
+    field: str
+    tag: str = ""
+    cls: str | None = None
+    attr: str | None = None
+    contains: str | None = None
+    spec_key: str | None = None
+    many: bool = False
+    required: bool = False
+
+
+# Selectors for the product pages of the shops in the stored crawl (any site not listed).
+DEFAULT_SELECTORS = (
+    Selector("name", "h1", "product-title", required=True),
+    Selector("price_text", "span", "price", required=True),
+    Selector("material", spec_key="Quality"),
+    Selector("material_item", "li", contains="%"),
+    Selector("colors", spec_key="Color", many=True),
+    Selector("sizes", "option", many=True),
+    Selector("images", "img", attr="src", many=True),
+)
+
+
+def _select(body: Column, s: Selector) -> Column:
+    if s.spec_key is not None:
+        vals = F.transform(F.filter(spec_table_rows(body), lambda x: x["key"] == F.lit(s.spec_key)), lambda x: x["value"])
+    else:
+        found = H.elements_with_class(body, s.cls, s.tag) if s.cls else F.array_union(
+            H.elements(body, s.tag), H.start_tags(body, s.tag) if s.attr else F.array().cast("array<string>")
+        )
+        if s.attr:
+            vals = F.transform(found, lambda e: H.attr(e, s.attr))
+        else:
+            vals = F.transform(found, lambda e: H.squash(H.text_of(H.inner(e))))
+        if s.contains:
+            vals = F.filter(vals, lambda v: F.instr(v, s.contains) > 0)
+    vals = F.filter(vals, lambda v: v.isNotNull() & (v != ""))
+    return vals if s.many else F.try_element_at(vals, F.lit(1))
+
+
+def product_page_records(pages: DataFrame, site_selectors: dict | None = None, default=DEFAULT_SELECTORS) -> DataFrame:
+    """Raw product records from successful product fetches, by per-site selectors.
+
+    ``site_selectors`` maps a retailer to its selectors; other sites use ``default``.  The
+    selectors are configuration compiled into one column expression per field, so pages are
+    parsed on the executors.  ``status`` is ``failed`` when a required field is missing
+    (listed in ``missing``).
+    """
+    site_selectors = site_selectors or {}
+    p = fetch_status(pages).filter(F.col("status") != "failed").join(
+        pages.select("page_id", "retailer", "body"), "page_id"
+    )
+    fields: dict[str, Column] = {}
+    required: dict[str, Column] = {}
+    for s in default:
+        fields[s.field] = _select(F.col("body"), s)
+        if s.required:
+            required[s.field] = F.lit(True)
+    for site, sels in site_selectors.items():
+        for s in sels:
+            e = _select(F.col("body"), s)
+            fields[s.field] = F.when(F.col("retailer") == site, e).otherwise(fields.get(s.field, F.lit(None)))
+            if s.required:
+                required[s.field] = F.when(F.col("retailer") == site, F.lit(True)).otherwise(required.get(s.field, F.lit(False)))
+    r = p.select("page_id", "url", "retailer", F.col("status").alias("fetch_status"), *[c.alias(n) for n, c in fields.items()])
+    missing = F.filter(
+        F.array(*[F.when(req & F.col(n).isNull(), F.lit(n)) for n, req in required.items()]), lambda x: x.isNotNull()
+    ) if required else F.array().cast("array<string>")
+    return r.withColumn("missing", missing).withColumn(
+        "status", F.when(F.size("missing") > 0, "failed").otherwise("ok")
+    )
+
+
+def extract_product_pages(pages: DataFrame, site_selectors: dict | None = None) -> dict[str, DataFrame]:
+    """Product records from stored pages, with failures routed to reject tables.
+
+    ``records``: parsed records (price parsed into amount and currency, ``available`` false for
+    sold-out pages); ``failed_fetches``: fetches that failed; ``failed_records``: pages missing
+    a required field.
+    """
+    from ecoweave.operators.normalize import parse_price
+
+    recs = product_page_records(pages, site_selectors)
+    amount, currency = parse_price(F.col("price_text"))
+    ok = recs.filter(F.col("status") == "ok").select(
+        "page_id",
+        "url",
+        "retailer",
+        "name",
+        amount.alias("price"),
+        currency.alias("currency"),
+        F.coalesce("material", "material_item").alias("material"),
+        "colors",
+        "sizes",
+        "images",
+        (F.col("fetch_status") == "ok").alias("available"),
+    )
+    failed_fetches = fetch_status(pages).filter(F.col("status") == "failed")
+    failed_records = recs.filter(F.col("status") == "failed").select("page_id", "url", "retailer", "missing")
+    return {"records": ok, "failed_fetches": failed_fetches, "failed_records": failed_records}

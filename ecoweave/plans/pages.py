@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ecoweave.operators import pages as P
+from ecoweave.session import side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -146,3 +147,18 @@ def crawl_sitemaps(spark: SparkSession, base: str) -> DataFrame:
     """Reachable product URLs with images, from stored sitemaps."""
     rows, _ = P.crawl_sitemaps(_pages(spark, base))
     return rows
+
+
+def product_page_records(spark: SparkSession, base: str) -> DataFrame:
+    """Product fields of stored product pages by per-site selectors, failures flagged."""
+    return P.product_page_records(_pages(spark, base)).drop("fetch_status")
+
+
+def extract_product_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Product records from stored product pages; failed fetches and pages missing a required
+    field are written to reject tables under the shared checkpoint folder."""
+    out = P.extract_product_pages(_pages(spark, base))
+    root = side_path(spark, "product-pages")
+    for name in ("failed_fetches", "failed_records"):
+        out[name].write.mode("overwrite").parquet(f"{root}/{name}")
+    return out["records"]
