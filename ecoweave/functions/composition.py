@@ -159,11 +159,17 @@ def delimited_pieces(text: Column) -> Column:
     follows a name.  Pieces with exactly one number and a non-empty name are kept.
     """
     pieces = F.split(text, r" / | \+ |, | - |; | and ")
+    # A piece holding several numbers is cut again: before each number that follows a name
+    # (``60% cotton 40% wool``), or after each percentage followed by a name when the piece
+    # starts with a name (``cotton 60% wool 40%``).
     finer = F.flatten(
         F.transform(
             pieces,
             lambda p: F.when(
-                F.size(F.regexp_extract_all(p, F.lit(f"({NUMBER})"), 1)) > 1, F.split(p, r"(?<=\p{L})\s+(?=\d)")
+                F.size(F.regexp_extract_all(p, F.lit(f"({NUMBER})"), 1)) > 1,
+                F.when(F.trim(p).rlike(r"^\d"), F.split(p, r"(?<=\p{L})\s+(?=\d)")).otherwise(
+                    F.split(p, r"(?<=%)\s+(?=\p{L})")
+                ),
             ).otherwise(F.array(p)),
         )
     )

@@ -53,9 +53,15 @@ def padded_lower(c: Column) -> Column:
     return F.concat(F.lit(" "), F.lower(F.trim(c)), F.lit(" "))
 
 
+# Added before flooring so that values that are ties in decimal arithmetic but fall just
+# below the tie in binary floating point (0.425 stored as 0.42499999...) still round up.
+ROUND_NUDGE = 1e-9
+
+
 def round_half_up(c: Column, places: int) -> Column:
-    """Half-up rounding on the value's shortest decimal form (Spark's ``round``)."""
-    return F.round(c, places)
+    """``floor(x * 10^places + 0.5 + 1e-9) / 10^places``: half up, robust to binary ties."""
+    scale = float(10**places)
+    return F.floor(c * F.lit(scale) + F.lit(0.5 + ROUND_NUDGE)) / F.lit(scale)
 
 
 def let(value: Column, body) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from ecoweave.functions import composition as C
 from ecoweave.functions.dimensions import checked_broadcast
 from ecoweave.functions.rules import all_matches, load_rule_set
-from ecoweave.functions.text import let
+from ecoweave.functions.text import let, round_half_up
 from ecoweave.operators.classify import distinct_records
 
 
@@ -199,7 +199,7 @@ def part_blend_weights(garments: DataFrame, parts: DataFrame, part_weights: Data
     s2 = F.when(over, F.col("S") / (F.col("M") + F.col("S")) - F.col("T") / 2).otherwise(F.col("S") - F.col("T"))
     tier_share = F.when(F.col("tier") == "Main", m2).when(F.col("tier") == "Secondary", s2).when(F.col("tier") == "Tertiary", F.col("T"))
     weighted = r.withColumn(
-        "_w", F.round(F.try_divide(F.col("percentage") * tier_share, F.col("_pct_in_tier")), 2)
+        "_w", round_half_up(F.try_divide(F.col("percentage") * tier_share, F.col("_pct_in_tier")), 2)
     )
     per_material = weighted.groupBy("clothing_id", "material_id").agg(F.sum("_w").alias("weight"))
     return per_material.withColumn("total", F.sum("weight").over(Window.partitionBy("clothing_id")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ecoweave.functions.text import round_half_up
+
 # The five impact columns of the material table, in their usual order.
 IMPACTS = ("globalwarming", "eutrophication", "waterscarcity", "abioticresourcedepletion", "chemistry")
 
@@ -61,8 +63,8 @@ def material_rank_scores(materials: DataFrame) -> DataFrame:
     overall = reduce(lambda a, b: a + b, [F.col(c) for c in IMPACTS]) / len(IMPACTS)
     return out.select(
         "material_id",
-        *[F.round(F.col(c), 1).alias(f"score_{c}") for c in IMPACTS],
-        F.round(overall, 1).alias("score_overall"),
+        *[round_half_up(F.col(c), 1).alias(f"score_{c}") for c in IMPACTS],
+        round_half_up(overall, 1).alias("score_overall"),
     )
 
 

@@ -185,10 +185,10 @@ def ids_for_first_records(firsts: DataFrame) -> DataFrame:
 def assign_product_ids(items: DataFrame) -> DataFrame:
     """clothing_id = scrape day (yyyyMMdd) + brand code + 0-based rank of the URL that day.
 
-    Products are URLs taken from their first record.  The rank is a ``row_number`` per
+    Products are URLs taken from their first record that names a brand.  The rank is a ``row_number`` per
     (day, brand) ordered by URL.
     """
-    return ids_for_first_records(first_record_per_url(items))
+    return ids_for_first_records(first_record_per_url(items.filter(F.col("brand_name").isNotNull())))
 
 
 def eligibility_reason(material_text: Column, category: Column) -> Column:

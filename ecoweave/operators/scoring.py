@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecoweave.functions.dimensions import checked_broadcast
-from ecoweave.functions.text import lower_trim
+from ecoweave.functions.text import lower_trim, round_half_up
 from ecoweave.operators.impact import material_score_table
 
 SCORE_COLS = ("score_globwarm", "score_eutrophication", "score_water", "score_resourcedepletion")
@@ -146,7 +146,7 @@ def overall_scores(garments: DataFrame, impact: DataFrame, circularity: DataFram
         "higg_score",
         "brand_score",
         "circularity_score",
-        F.round(wh * F.col("higg_score") + wb * F.col("brand_score") + wc * F.col("circularity_score"), 3).alias("overall_score"),
+        round_half_up(wh * F.col("higg_score") + wb * F.col("brand_score") + wc * F.col("circularity_score"), 3).alias("overall_score"),
     )
 
 
@@ -182,9 +182,9 @@ def footprint_equivalents(footprint: DataFrame) -> DataFrame:
     )
     return footprint.select(
         "clothing_id",
-        F.round(water_qty, 0).cast("bigint").alias("water_qty"),
+        round_half_up(water_qty, 0).cast("bigint").alias("water_qty"),
         water_unit.alias("water_unit"),
-        F.round(co2_qty, 0).cast("bigint").alias("co2_qty"),
+        round_half_up(co2_qty, 0).cast("bigint").alias("co2_qty"),
         co2_unit.alias("co2_unit"),
     )
 
@@ -193,13 +193,13 @@ def simple_scores(impact: DataFrame, garments: DataFrame, brands: DataFrame) ->
     """Water from weighted water and eutrophication, CO2 from weighted warming, with Planet."""
     i = impact.filter(F.col("higg_score").isNotNull()).join(garments.select("clothing_id", "brand_name"), "clothing_id", "left")
     j = i.join(brands.select("brand_name", "planet"), "brand_name", "left")
-    ws = F.round((F.col("water") + F.col("eutrophication")) / 2, 1)
-    cs = F.round(F.col("globwarm"), 1)
+    ws = round_half_up((F.col("water") + F.col("eutrophication")) / 2, 1)
+    cs = round_half_up(F.col("globwarm"), 1)
     j = j.select("clothing_id", ws.alias("water_score"), cs.alias("co2_score"), "planet")
     overall = F.when(
         F.col("planet").isNotNull(), (F.col("water_score") + F.col("co2_score") + F.col("planet")) / 3
     ).otherwise((F.col("water_score") + F.col("co2_score")) / 2)
-    return j.withColumn("overall", F.round(overall, 1))
+    return j.withColumn("overall", round_half_up(overall, 1))
 
 
 def dimension_search_matches(parts: DataFrame, materials: DataFrame) -> DataFrame:

@@ -103,3 +103,85 @@ def publish_scores_job(spark: SparkSession, base: str, out_dir: str) -> dict[str
         "snapshot": spark.read.parquet(f"{out_dir}/catalog_snapshot"),
         "unmatched": spark.read.parquet(f"{out_dir}/unmatched_report"),
     }
+
+
+# DuckDB statements of what the audit jobs return, over the tables registered as views.
+ORPHAN_GARMENTS_SQL = """
+SELECT g.clothing_id FROM garments g
+WHERE NOT EXISTS (SELECT 1 FROM garment_parts p WHERE p.clothing_id = g.clothing_id)
+"""
+
+COVERAGE_REPORT_SQL = """
+WITH per AS (
+  SELECT clothing_id, bool_or(material_id <> 'other') AS matched, count(DISTINCT part) AS n_parts
+  FROM garment_parts GROUP BY clothing_id),
+cat AS (
+  SELECT count(*) AS n_products,
+         count(*) FILTER (WHERE coalesce(per.matched, false)) AS n_with_materials,
+         count(*) FILTER (WHERE coalesce(per.n_parts, 0) >= 2) AS n_multi_part
+  FROM garments g LEFT JOIN per USING (clothing_id)),
+comp AS (
+  SELECT count(*) AS n_composition_ids,
+         count(*) FILTER (WHERE clothing_id NOT IN (SELECT clothing_id FROM garments)) AS n_unknown_ids
+  FROM per)
+SELECT n_products, n_with_materials, n_with_materials / n_products AS share_matched,
+       n_multi_part, n_multi_part / n_products AS share_multi_part, n_composition_ids, n_unknown_ids
+FROM cat, comp
+"""
+
+CATEGORY_PART_PROFILE_SQL = """
+WITH pp AS (SELECT DISTINCT clothing_id, part FROM garment_parts),
+keep AS (SELECT clothing_id FROM pp GROUP BY clothing_id HAVING count(*) BETWEEN 2 AND 6),
+counts AS (
+  SELECT g.low_level, pp.part, count(*) AS n
+  FROM pp JOIN keep USING (clothing_id) JOIN garments g USING (clothing_id)
+  WHERE g.low_level IS NOT NULL GROUP BY g.low_level, pp.part)
+SELECT low_level, part, n, count(*) OVER (PARTITION BY low_level) AS n_parts,
+       row_number() OVER (PARTITION BY low_level ORDER BY n DESC, part) AS part_rank
+FROM counts
+"""
+
+CATALOG_PROFILE_SQL = """
+WITH names AS (
+  SELECT retailer, display_name, count(*) AS c FROM garments
+  WHERE display_name IS NOT NULL GROUP BY retailer, display_name),
+top AS (
+  SELECT retailer, display_name AS top_name, c AS top_name_count,
+         row_number() OVER (PARTITION BY retailer ORDER BY c DESC, display_name) AS rn
+  FROM names)
+SELECT b.retailer, n_rows, n_brands, n_products, n_with_description, n_with_score, top_name, top_name_count
+FROM (SELECT retailer, count(*) AS n_rows, count(DISTINCT brand_name) AS n_brands,
+             count(DISTINCT clothing_id) AS n_products, count(description) AS n_with_description,
+             count(overall_score) AS n_with_score
+      FROM garments GROUP BY retailer) b
+LEFT JOIN top ON top.retailer IS NOT DISTINCT FROM b.retailer AND top.rn = 1
+"""
+
+STAGING_KEY_CHECK_SQL = """
+SELECT clothing_id, count(*) AS n FROM garments GROUP BY clothing_id HAVING count(*) > 1
+"""
+
+UNION_CATALOGS_SQL = """
+SELECT 'catalog' AS source, clothing_id, CAST(NULL AS BIGINT) AS record_id, product_url, display_name,
+       description, brand_name FROM garments
+UNION ALL
+SELECT 'scrape', NULL, record_id, product_url, display_name, description, brand_name FROM scraped_items
+"""
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM scraped_items"
+
+SCRAPE_BATCH_UPSERT_SQL = """
+SELECT product_url, min(record_id) AS first_record_id, min(scraped_at) AS first_seen,
+       max(scraped_at) AS last_seen, count(DISTINCT record_id) AS n_scrapes
+FROM scraped_items WHERE product_url IS NOT NULL GROUP BY product_url
+"""
+
+PUBLISH_SCORES_SQL = """
+WITH latest AS (
+  SELECT clothing_id, new_score,
+         row_number() OVER (PARTITION BY clothing_id ORDER BY computed_at DESC, new_score DESC NULLS LAST) AS rn
+  FROM score_updates)
+SELECT g.clothing_id, CASE WHEN l.clothing_id IS NOT NULL THEN l.new_score ELSE g.overall_score END AS overall_score,
+       l.clothing_id IS NOT NULL AS updated
+FROM garments g LEFT JOIN latest l ON l.clothing_id = g.clothing_id AND l.rn = 1
+"""

@@ -61,3 +61,49 @@ def first_record_per_url(spark: SparkSession, base: str) -> DataFrame:
 def assign_product_ids(spark: SparkSession, base: str) -> DataFrame:
     """clothing_id of every product URL: scrape day, brand code and position that day."""
     return normalize.assign_product_ids(Tables(spark, base).scraped_items).select("product_url", "clothing_id")
+
+
+# DuckDB statements of what the normalisation jobs return, over the tables registered as views.
+FIRST_RECORD_PER_URL_SQL = """
+SELECT product_url, min(record_id) AS record_id, arg_min(scraped_at, record_id) AS scraped_at
+FROM scraped_items WHERE product_url IS NOT NULL GROUP BY product_url
+"""
+
+ASSIGN_PRODUCT_IDS_SQL = """
+WITH firsts AS (
+  SELECT product_url, arg_min(brand_name, record_id) AS brand_name, arg_min(scraped_at, record_id) AS scraped_at
+  FROM scraped_items WHERE product_url IS NOT NULL AND brand_name IS NOT NULL GROUP BY product_url),
+keyed AS (
+  SELECT product_url, strftime(scraped_at, '%Y%m%d') AS d,
+         upper(regexp_replace(brand_name, '[^A-Za-z0-9]', '', 'g')) AS b
+  FROM firsts WHERE brand_name IS NOT NULL)
+SELECT product_url,
+       d || b || lpad(CAST(row_number() OVER (PARTITION BY d, b ORDER BY product_url) - 1 AS VARCHAR), 4, '0')
+         AS clothing_id
+FROM keyed
+"""
+
+GENDER_LABELS_SQL = """
+SELECT clothing_id,
+       CASE WHEN display_name IS NULL THEN 'Unknown'
+            WHEN contains(lower(display_name), 'women') THEN 'Women'
+            WHEN contains(lower(display_name), 'men') THEN 'Men'
+            WHEN contains(lower(display_name), 'kid') THEN 'Kids'
+            ELSE 'Unisex' END AS gender
+FROM garments
+"""
+
+COLOR_IMAGE_PAIRS_SQL = """
+SELECT clothing_id, CAST(i - 1 AS INTEGER) AS position, colors[i] AS color,
+       CASE WHEN starts_with(u, '//') THEN 'https:' || u ELSE u END AS url
+FROM (SELECT clothing_id, colors, i,
+             coalesce(image_urls[i], image_urls[1]) AS u
+      FROM garments, range(1, len(colors) + 1) t(i))
+"""
+
+COLOR_VARIANTS_SQL = """
+SELECT clothing_id, c AS color, display_name, brand_name, price
+FROM (SELECT clothing_id, display_name, brand_name, price,
+             unnest(CASE WHEN len(list_distinct(colors)) = 0 THEN [NULL] ELSE list_distinct(colors) END) AS c
+      FROM garments)
+"""

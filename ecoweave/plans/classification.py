@@ -120,3 +120,26 @@ def eligible_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "R", "Tables", "NULL_LIKE")]
+
+
+# DuckDB statements of what the lookup jobs return, over the tables registered as views.
+CATEGORY_ROLLUP_SQL = """
+WITH lv AS (SELECT lower(trim(low_level)) AS k, min(high_level) AS high FROM category_levels GROUP BY 1)
+SELECT g.clothing_id, CASE WHEN g.low_level IS NULL THEN NULL ELSE coalesce(lv.high, g.low_level) END AS high_level
+FROM garments g LEFT JOIN lv ON lv.k = lower(trim(g.low_level))
+"""
+
+BLOCKED_MATERIAL_PRODUCTS_SQL = """
+WITH blocked AS (SELECT DISTINCT lower(raw_name) AS b FROM material_policy WHERE action = 'Do Not Add')
+SELECT p.clothing_id, min(b.b) AS blocked_name
+FROM garment_parts p JOIN blocked b ON contains(lower(p.material_id), b.b)
+GROUP BY p.clothing_id
+"""
+
+MATERIAL_ALIAS_BLEND_SQL = """
+WITH m AS (SELECT lower(trim(raw_name)) AS name, arg_max(backend_name, raw_name) AS resolved_id
+           FROM material_policy WHERE action = 'Match' GROUP BY 1)
+SELECT p.clothing_id, m.resolved_id, max(p.percentage) AS pct
+FROM garment_parts p LEFT JOIN m ON m.name = lower(trim(p.material_id))
+GROUP BY p.clothing_id, m.resolved_id
+"""

@@ -162,3 +162,23 @@ def extract_product_pages(spark: SparkSession, base: str) -> DataFrame:
     for name in ("failed_fetches", "failed_records"):
         out[name].write.mode("overwrite").parquet(f"{root}/{name}")
     return out["records"]
+
+
+# DuckDB statements of what the fetch bookkeeping jobs return, over the tables registered as views.
+SPLIT_FETCH_STATUS_SQL = """
+SELECT page_id, url,
+       CASE WHEN http_status <> 200 OR body IS NULL OR trim(body) = '' THEN 'failed'
+            WHEN contains(lower(body), 'sold out') OR contains(lower(body), 'out of stock') THEN 'unavailable'
+            ELSE 'ok' END AS status
+FROM shop_pages WHERE kind = 'product'
+"""
+
+LISTING_PAGE_PLAN_SQL = r"""
+WITH l AS (
+  SELECT page_id, url, CAST(regexp_extract(body, 'data-total\s*=\s*"(\d+)"', 1) AS BIGINT) AS total
+  FROM shop_pages
+  WHERE kind = 'listing' AND http_status = 200 AND body IS NOT NULL AND regexp_matches(body, 'data-total\s*=\s*"\d+"'))
+SELECT page_id, CAST(n AS INTEGER) AS page_no,
+       url || CASE WHEN contains(url, '?') THEN '&page=' ELSE '?page=' END || CAST(n AS VARCHAR) AS page_url
+FROM l, range(1, greatest(CAST(ceil(total / 24.0) AS BIGINT), 1) + 1) t(n)
+"""

@@ -102,3 +102,24 @@ def recommend_alternatives(spark: SparkSession, base: str) -> DataFrame:
     return rec.join(scores, "candidate_id").select(
         "target_id", "rank", "candidate_id", "candidate_score", "combined", "image_score", "text_score"
     )
+
+
+# DuckDB statements of what the ranking jobs return, over the tables registered as views.
+ALTERNATIVE_CANDIDATES_SQL = """
+WITH g AS (SELECT clothing_id, lower(trim(low_level)) AS cat, gender, overall_score AS score FROM garments
+           WHERE low_level IS NOT NULL AND overall_score IS NOT NULL)
+SELECT t.clothing_id AS target_id, c.clothing_id AS candidate_id
+FROM g t JOIN g c ON c.cat = t.cat
+WHERE c.clothing_id = t.clothing_id OR (c.score >= t.score AND (c.gender = t.gender OR c.gender = 'Unisex'))
+"""
+
+BEST_ALTERNATIVES_SQL = """
+WITH g AS (SELECT clothing_id, lower(trim(low_level)) AS cat, gender, overall_score AS score FROM garments
+           WHERE low_level IS NOT NULL AND overall_score IS NOT NULL AND lower(trim(low_level)) <> 'other'),
+pairs AS (
+  SELECT t.clothing_id AS target_id, c.clothing_id AS candidate_id, c.score AS candidate_score,
+         row_number() OVER (PARTITION BY t.clothing_id ORDER BY c.score DESC, c.clothing_id) AS rank
+  FROM g t JOIN g c ON c.cat = t.cat AND c.clothing_id <> t.clothing_id AND c.score >= t.score
+   AND (c.gender = t.gender OR c.gender = 'Unisex'))
+SELECT target_id, CAST(rank AS INTEGER) AS rank, candidate_id, candidate_score FROM pairs WHERE rank <= 3
+"""

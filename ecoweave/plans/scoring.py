@@ -138,3 +138,201 @@ def dimension_search_matches(spark: SparkSession, base: str) -> DataFrame:
     """Free-text material requests matched to material ids."""
     t = Tables(spark, base)
     return scoring.dimension_search_matches(t.garment_parts, t.material_impacts)
+
+
+# DuckDB statements of what the scoring jobs return, over the tables registered as views.
+# SCORING_CTES defines the chain once: part weights, blend, outlier-trimmed scaled scores,
+# material impact, circularity and brand ratings.  Rounding is half up: floor(x * 10^d + 0.5 + 1e-9) / 10^d.
+SCORING_CTES = r"""
+WITH pw AS (
+  SELECT DISTINCT low_level, part, component_significance AS tier,
+         CAST(regexp_extract(component_value_percentage, '(\d+(?:\.\d+)?)', 1) AS DOUBLE) / 100 AS share
+  FROM part_weights),
+prow AS (
+  SELECT p.clothing_id, p.part, p.material_id, p.percentage, pw.tier, pw.share
+  FROM garment_parts p JOIN garments g USING (clothing_id)
+  LEFT JOIN pw ON pw.low_level = g.low_level AND pw.part = p.part),
+void AS (SELECT clothing_id FROM prow GROUP BY clothing_id HAVING bool_or(share IS NULL OR percentage IS NULL)),
+tiers AS (
+  SELECT clothing_id,
+         least(coalesce(sum(share) FILTER (WHERE tier = 'Main'), 0), 1) AS m,
+         least(coalesce(sum(share) FILTER (WHERE tier = 'Secondary'), 0), 1) AS s,
+         coalesce(sum(share) FILTER (WHERE tier = 'Tertiary'), 0) AS t
+  FROM (SELECT DISTINCT clothing_id, part, tier, share FROM prow) GROUP BY clothing_id),
+adj AS (
+  SELECT clothing_id, t,
+         CASE WHEN m + s > 1 THEN m / (m + s) - t / 2 ELSE m - t END AS m2,
+         CASE WHEN m + s > 1 THEN s / (m + s) - t / 2 ELSE s - t END AS s2
+  FROM tiers),
+tier_pct AS (SELECT clothing_id, tier, sum(percentage) AS tp FROM prow GROUP BY clothing_id, tier),
+wrow AS (
+  SELECT r.clothing_id, r.material_id,
+         CAST(floor((r.percentage * CASE r.tier WHEN 'Main' THEN a.m2 WHEN 'Secondary' THEN a.s2
+                                               WHEN 'Tertiary' THEN a.t END / tp.tp) * 1e2 + 0.5 + 1e-9) / 1e2 AS DOUBLE) AS w
+  FROM prow r JOIN adj a USING (clothing_id) JOIN tier_pct tp USING (clothing_id, tier)
+  WHERE r.clothing_id NOT IN (SELECT clothing_id FROM void)),
+blend AS (SELECT clothing_id, material_id, sum(w) AS weight FROM wrow GROUP BY clothing_id, material_id),
+lng AS (
+  SELECT material_id, material_type, impact, value FROM material_impacts
+  UNPIVOT (value FOR impact IN (globalwarming, eutrophication, waterscarcity, abioticresourcedepletion))),
+s1 AS (SELECT material_type, impact, avg(value) AS mu, stddev_pop(value) AS sd FROM lng GROUP BY ALL),
+l1 AS (SELECT l.*, CASE WHEN sd > 0 AND abs(value - mu) / sd > 2 THEN 1 END AS removed
+       FROM lng l JOIN s1 USING (material_type, impact)),
+s2 AS (SELECT material_type, impact, avg(value) AS mu, stddev_pop(value) AS sd FROM l1 WHERE removed IS NULL GROUP BY ALL),
+l2 AS (SELECT l.material_id, l.material_type, l.impact, l.value,
+              coalesce(l.removed, CASE WHEN s.sd > 0 AND abs(l.value - s.mu) / s.sd > 2 THEN 2 END) AS removed
+       FROM l1 l LEFT JOIN s2 s USING (material_type, impact)),
+s3 AS (SELECT material_type, impact, avg(value) AS mu, stddev_pop(value) AS sd FROM l2 WHERE removed IS NULL GROUP BY ALL),
+l3 AS (SELECT l.material_id, l.material_type, l.impact, l.value,
+              coalesce(l.removed, CASE WHEN s.sd > 0 AND abs(l.value - s.mu) / s.sd > 2 THEN 3 END) AS removed
+       FROM l2 l LEFT JOIN s3 s USING (material_type, impact)),
+rng AS (SELECT material_type, impact, min(value) AS lo, max(value) AS hi FROM l3 WHERE removed IS NULL GROUP BY ALL),
+sc AS (
+  SELECT l.material_id, l.impact,
+         CASE WHEN r.hi = r.lo THEN NULL
+              WHEN (l.value - r.lo) / (r.hi - r.lo) > 1 THEN 1.0
+              WHEN (l.value - r.lo) / (r.hi - r.lo) < 0 THEN 5.0
+              ELSE (1 - (l.value - r.lo) / (r.hi - r.lo))
+                   * CASE l.impact WHEN 'waterscarcity' THEN 3.0 WHEN 'abioticresourcedepletion' THEN 4.0 ELSE 3.5 END + 1
+         END AS score
+  FROM l3 l LEFT JOIN rng r USING (material_type, impact)),
+scaled AS (
+  SELECT m.material_id, m.co2e_kg, m.water_volume_m3,
+         max(score) FILTER (WHERE impact = 'globalwarming') AS score_globwarm,
+         max(score) FILTER (WHERE impact = 'eutrophication') AS score_eutrophication,
+         max(score) FILTER (WHERE impact = 'waterscarcity') AS score_water,
+         max(score) FILTER (WHERE impact = 'abioticresourcedepletion') AS score_resourcedepletion
+  FROM material_impacts m LEFT JOIN sc USING (material_id) GROUP BY m.material_id, m.co2e_kg, m.water_volume_m3),
+imp AS (
+  SELECT b.clothing_id,
+         bool_and(s.material_id IS NOT NULL AND s.score_globwarm IS NOT NULL AND s.score_eutrophication IS NOT NULL
+                  AND s.score_water IS NOT NULL AND s.score_resourcedepletion IS NOT NULL) AS ok,
+         sum(b.weight * s.score_globwarm) AS gw, sum(b.weight * s.score_eutrophication) AS eu,
+         sum(b.weight * s.score_water) AS wa, sum(b.weight * s.score_resourcedepletion) AS rd,
+         sum(b.weight * s.co2e_kg) AS co2, sum(b.weight * s.water_volume_m3) AS wm
+  FROM blend b LEFT JOIN scaled s USING (material_id) GROUP BY b.clothing_id),
+impact AS (
+  SELECT clothing_id,
+         CASE WHEN ok THEN gw END AS globwarm, CASE WHEN ok THEN eu END AS eutrophication,
+         CASE WHEN ok THEN wa END AS water, CASE WHEN ok THEN rd END AS resourcedepletion,
+         CASE WHEN ok THEN (gw + eu + wa + rd) / 4 END AS higg_score,
+         CASE WHEN ok THEN co2 END AS co2e_kg, CASE WHEN ok THEN wm END AS water_m3
+  FROM imp),
+circ0 AS (
+  SELECT b.clothing_id, bool_and(m.material_id IS NOT NULL) AS ok,
+         count(DISTINCT m.is_natural) AS n_nat,
+         coalesce(bool_or(m.is_recyclable = 'Non-Recyclable'), false) AS nonrec,
+         coalesce(bool_or(m.is_biodegradable = 'Not Biodegradable'), false) AS nonbio,
+         sum(b.weight * CASE WHEN m.is_microplastic_pollutant = 'Microplastic Pollutant' THEN 1 ELSE 5 END) AS micro,
+         bool_or(m.is_regenerative IS NULL
+                 OR m.is_regenerative NOT IN ('Non-Regenerative', 'Semi-Regenerative', 'Regenerative')) AS bad_regen,
+         sum(b.weight * CASE m.is_regenerative WHEN 'Non-Regenerative' THEN 1 WHEN 'Semi-Regenerative' THEN 3
+                                               WHEN 'Regenerative' THEN 5 END) AS regen
+  FROM blend b LEFT JOIN material_impacts m USING (material_id) GROUP BY b.clothing_id),
+circ AS (
+  SELECT clothing_id,
+         CASE WHEN ok THEN CASE WHEN n_nat = 1 AND NOT nonrec THEN 5.0 ELSE 1.0 END END AS recyclability,
+         CASE WHEN ok THEN CASE WHEN nonbio THEN 1.0 ELSE 5.0 END END AS biodegradability,
+         CASE WHEN ok THEN micro END AS microplastic,
+         CASE WHEN ok AND NOT bad_regen THEN regen END AS regenerative
+  FROM circ0),
+brands AS (SELECT DISTINCT brand_name FROM garments WHERE brand_name IS NOT NULL),
+hits AS (
+  SELECT b.brand_name, r.row_order, r.domain, r.rating,
+         contains(lower(r.frontend_brandname), lower(b.brand_name)) AS by_name,
+         contains(lower(r.description), lower(b.brand_name)) AS by_desc
+  FROM brands b JOIN brand_ratings r
+    ON contains(lower(r.frontend_brandname), lower(b.brand_name)) OR contains(lower(r.description), lower(b.brand_name))),
+nn AS (SELECT b.brand_name, count(h.row_order) FILTER (WHERE h.by_name) AS n_name
+       FROM brands b LEFT JOIN hits h USING (brand_name) GROUP BY b.brand_name),
+chosen AS (SELECT h.* FROM hits h JOIN nn USING (brand_name)
+           WHERE (nn.n_name = 3 AND h.by_name) OR (nn.n_name = 0 AND h.by_desc)),
+firsts AS (
+  SELECT brand_name, arg_min(rating, row_order) FILTER (WHERE domain = 'Planet') AS planet_r,
+         arg_min(rating, row_order) FILTER (WHERE domain = 'People') AS people_r
+  FROM chosen GROUP BY brand_name),
+brand AS (
+  SELECT nn.brand_name,
+         CASE WHEN regexp_matches(substr(planet_r, 1, 1), '^[0-9]$') THEN CAST(substr(planet_r, 1, 1) AS DOUBLE) END AS planet,
+         CASE WHEN regexp_matches(substr(people_r, 1, 1), '^[0-9]$') THEN CAST(substr(people_r, 1, 1) AS DOUBLE) END AS people
+  FROM nn LEFT JOIN firsts USING (brand_name)),
+kgs AS (SELECT lower(trim(low_level)) AS k, max(item_weight_kg) AS kg FROM category_levels GROUP BY 1),
+footprint AS (
+  SELECT b.clothing_id,
+         sum(coalesce(m.co2_kg_per_kg * coalesce(kgs.kg, 0) * b.weight, 0)) AS co2_kg,
+         sum(coalesce(m.water_l_per_kg * coalesce(kgs.kg, 0) * b.weight, 0)) AS water_l
+  FROM blend b JOIN garments g USING (clothing_id)
+  LEFT JOIN kgs ON kgs.k = lower(trim(g.low_level))
+  LEFT JOIN material_impacts m USING (material_id)
+  GROUP BY b.clothing_id)
+"""
+
+PART_BLEND_WEIGHTS_SQL = SCORING_CTES + """
+SELECT clothing_id, material_id, weight, sum(weight) OVER (PARTITION BY clothing_id) AS total FROM blend
+"""
+
+MATERIAL_SCALED_SCORES_SQL = SCORING_CTES + """
+SELECT material_id, score_globwarm, score_eutrophication, score_water, score_resourcedepletion FROM scaled
+"""
+
+MATERIAL_OUTLIER_TRIM_SQL = SCORING_CTES + """
+SELECT material_id, impact, removed IS NULL AS survivor, CAST(removed AS INTEGER) AS pass_removed FROM l3
+"""
+
+PRODUCT_MATERIAL_IMPACT_SQL = SCORING_CTES + """
+SELECT clothing_id, globwarm, eutrophication, water, resourcedepletion, higg_score, co2e_kg, water_m3 FROM impact
+"""
+
+PRODUCT_CIRCULARITY_SQL = SCORING_CTES + """
+SELECT clothing_id, recyclability, biodegradability, microplastic, regenerative,
+       (recyclability + biodegradability + microplastic + regenerative) / 4 AS circularity_score
+FROM circ
+"""
+
+BRAND_RATING_LOOKUP_SQL = SCORING_CTES + """
+SELECT brand_name, planet, people, (planet + people) / 2 AS brand_score FROM brand
+"""
+
+OVERALL_SCORES_SQL = SCORING_CTES + """
+SELECT g.clothing_id, i.higg_score, (b.planet + b.people) / 2 AS brand_score,
+       (c.recyclability + c.biodegradability + c.microplastic + c.regenerative) / 4 AS circularity_score,
+       CAST(floor((0.25 * i.higg_score + 0.5 * ((b.planet + b.people) / 2)
+                       + 0.25 * ((c.recyclability + c.biodegradability + c.microplastic + c.regenerative) / 4)
+                 ) * 1e3 + 0.5 + 1e-9) / 1e3 AS DOUBLE) AS overall_score
+FROM garments g LEFT JOIN impact i USING (clothing_id) LEFT JOIN circ c USING (clothing_id)
+LEFT JOIN brand b USING (brand_name)
+"""
+
+GARMENT_FOOTPRINT_SQL = SCORING_CTES + """
+SELECT clothing_id, co2_kg, water_l FROM footprint
+"""
+
+FOOTPRINT_EQUIVALENTS_SQL = SCORING_CTES + """
+, q AS (
+  SELECT clothing_id, water_l, co2_kg,
+         CASE WHEN water_l < 90 THEN water_l / 3.2 WHEN water_l < 900 THEN water_l / 97.33 ELSE water_l / 60 END AS wq,
+         CASE WHEN co2_kg < 3 THEN co2_kg * 128 / (365.0 / 12) WHEN co2_kg < 10 THEN co2_kg * 128 / 365
+              WHEN co2_kg < 20 THEN co2_kg * 2.5 ELSE co2_kg * 2.5 / 15 END AS cq
+  FROM footprint)
+SELECT clothing_id,
+       CAST(floor(wq + 0.5 + 1e-9) AS BIGINT) AS water_qty,
+       CASE WHEN water_l < 90 THEN 'days of drinking water' WHEN water_l < 900 THEN 'months of drinking water'
+            ELSE 'days of showering' END AS water_unit,
+       CAST(floor(cq + 0.5 + 1e-9) AS BIGINT) AS co2_qty,
+       CASE WHEN co2_kg < 3 THEN 'months of phone charging' WHEN co2_kg < 10 THEN 'years of phone charging'
+            WHEN co2_kg < 20 THEN 'miles driven' ELSE 'commutes' END AS co2_unit
+FROM q
+"""
+
+SIMPLE_SCORES_SQL = SCORING_CTES + """
+, ss AS (
+  SELECT i.clothing_id,
+         CAST(floor((i.water + i.eutrophication) / 2 * 1e1 + 0.5 + 1e-9) / 1e1 AS DOUBLE) AS water_score,
+         CAST(floor((i.globwarm) * 1e1 + 0.5 + 1e-9) / 1e1 AS DOUBLE) AS co2_score, b.planet
+  FROM impact i JOIN garments g USING (clothing_id) LEFT JOIN brand b USING (brand_name)
+  WHERE i.higg_score IS NOT NULL)
+SELECT clothing_id, water_score, co2_score, planet,
+       CAST(floor((CASE WHEN planet IS NOT NULL THEN (water_score + co2_score + planet) / 3
+                            ELSE (water_score + co2_score) / 2 END) * 1e1 + 0.5 + 1e-9) / 1e1 AS DOUBLE) AS overall
+FROM ss
+"""
