@@ -105,7 +105,7 @@ def inferred_missing_materials(items: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     hits = recs.filter(need).select("record_id", all_matches(text, rs).alias("hits"))
-    has = lambda x: F.array_contains("hits", x)
+    has = lambda x: F.array_contains("hits", x)
     chosen = (
         F.when(F.size("hits") == 1, F.element_at("hits", 1))
         .when(has("organic cotton") & has("cotton"), F.lit("organic cotton"))
@@ -184,7 +184,7 @@ def part_blend_weights(garments: DataFrame, parts: DataFrame, part_weights: Data
     w_part = Window.partitionBy("clothing_id", "part").orderBy("material_id", "percentage")
     w_tier = Window.partitionBy("clothing_id", "tier")
     first = F.row_number().over(w_part) == 1
-    tier_sum = lambda t: F.coalesce(F.sum(F.when(F.col("_first") & (F.col("tier") == t), F.col("share"))).over(w), F.lit(0.0))
+    tier_sum = lambda t: F.coalesce(F.sum(F.when(F.col("_first") & (F.col("tier") == t), F.col("share"))).over(w), F.lit(0.0))
     r = (
         rows.withColumn("_first", first)
         .withColumn("_void", F.max(F.when(F.col("share").isNull() | F.col("percentage").isNull(), 1).otherwise(0)).over(w))

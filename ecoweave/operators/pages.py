@@ -298,7 +298,7 @@ def spec_table_fields(pages: DataFrame) -> DataFrame:
     number) joined as ``key: value`` pairs."""
     p = fetched(pages, "product").filter(F.size(H.elements_with_class(F.col("body"), "specs", "table")) > 0)
     r = p.select("page_id", spec_table_rows(F.col("body")).alias("kv"))
-    first = lambda k: F.try_element_at(F.filter("kv", lambda x: x["key"] == k), F.lit(1))["value"]
+    first = lambda k: F.try_element_at(F.filter("kv", lambda x: x["key"] == k), F.lit(1))["value"]
     others = F.filter("kv", lambda x: ~x["key"].isin("Quality", "Color", "Article number"))
     extra = F.array_join(F.transform(others, lambda x: F.concat_ws(": ", x["key"], x["value"])), "; ")
     return r.select(
@@ -476,7 +476,7 @@ def search_hit_products(pages: DataFrame) -> DataFrame:
     )
     ex = parsed.select("page_id", "url", F.posexplode("hits").alias("position", "h"))
     tags = F.coalesce(F.col("h.tags"), F.array().cast("array<string>"))
-    after = lambda prefix: F.try_element_at(
+    after = lambda prefix: F.try_element_at(
         F.transform(F.filter(tags, lambda t: t.startswith(prefix)), lambda t: F.substring(t, len(prefix) + 1, 1 << 20)),
         F.lit(1),
     )

@@ -38,7 +38,7 @@ def product_material_impact(blend: DataFrame, scores: DataFrame) -> DataFrame:
         F.sum(w * F.col("co2e_kg")).alias("co2e_kg"),
         F.sum(w * F.col("water_volume_m3")).alias("water_m3"),
     )
-    keep = lambda c: F.when(F.col("_ok"), c)
+    keep = lambda c: F.when(F.col("_ok"), c)
     higg = (F.col("score_globwarm") + F.col("score_eutrophication") + F.col("score_water") + F.col("score_resourcedepletion")) / 4
     return agg.select(
         "clothing_id",
@@ -125,7 +125,7 @@ def brand_rating_lookup(garments: DataFrame, ratings: DataFrame) -> DataFrame:
         first_rating("_desc", "Planet").alias("_pd"),
         first_rating("_desc", "People").alias("_qd"),
     )
-    pick = lambda a, b: F.when(F.col("_n_name") == 3, F.col(a)).when(F.col("_n_name") == 0, F.col(b))
+    pick = lambda a, b: F.when(F.col("_n_name") == 3, F.col(a)).when(F.col("_n_name") == 0, F.col(b))
     out = agg.select(
         "brand_name", _rating_digit(pick("_pn", "_pd")).alias("planet"), _rating_digit(pick("_qn", "_qd")).alias("people")
     )
