@@ -6,4 +6,15 @@ circularity and brand conduct, and recommends better-scoring alternatives.  Ever
 DataFrame transformation over whole tables; rule tables and selectors are inputs.
 """
 
+import sys
+
+try:
+    from pyspark import cloudpickle
+
+    # The package's pandas UDFs run in executor Python workers.  Ship their code by value so
+    # the workers need not have the package on their path (no --py-files needed).
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 __all__ = ["session"]
