@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ecoweave.operators import audit
 from ecoweave.operators.classify import shape_codes as shape_codes_of
-from ecoweave.session import side_path
-from ecoweave.sources import csv as catalog_csv
 from ecoweave.sources.tables import Tables
 
 
@@ -79,15 +77,6 @@ def warehouse_format(spark: SparkSession, base: str) -> DataFrame:
     return audit.warehouse_format(Tables(spark, base).garments)
 
 
-def read_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog written as CSV and read back under the declared schema."""
-    g = Tables(spark, base).garments
-    path = side_path(spark, "catalog-csv")
-    catalog_csv.write_catalog_csv(g, path)
-    back = catalog_csv.read_catalog_csv(spark, path)
-    return back.select("clothing_id", "display_name", "description", "product_url", "price")
-
-
 def publish_scores_job(spark: SparkSession, base: str, out_dir: str) -> dict[str, DataFrame]:
     """Publish newly computed scores: check keys, stage in warehouse format, write the snapshot
     and report updates that match no product.  Returns the written tables, read back."""
