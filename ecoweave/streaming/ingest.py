@@ -10,12 +10,16 @@ committed batch.
 The URL table is derived from that log: fetches are de-duplicated by page id (so replays and
 repeated files never count twice), then aggregated per URL.  A URL is ``ok`` once some fetch
 succeeded (its earliest successful fetch is kept), otherwise ``failed`` with its latest
-fetch; failed URLs form the retry list.
+fetch; failed URLs form the retry list.  Each run publishes the URL table and the retry list
+as a new snapshot folder (``snapshots/<time>-<id>``) and never rewrites an older one, so a
+result read from an earlier run stays valid while later runs publish.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +80,18 @@ def run_ingest(
     )
     query.awaitTermination()
     log = spark.read.schema("page_id long, url string, fetched_at timestamp_ntz, usable boolean").parquet(log_dir)
-    status = url_status(log)
-    status.write.mode("overwrite").parquet(os.path.join(out_dir, "url_status"))
-    result = spark.read.parquet(os.path.join(out_dir, "url_status"))
-    result.filter(F.col("status") == "failed").select("url").write.mode("overwrite").parquet(os.path.join(out_dir, "retry_urls"))
+    snap = os.path.join(out_dir, "snapshots", f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    url_status(log).write.parquet(os.path.join(snap, "url_status"))
+    result = spark.read.parquet(os.path.join(snap, "url_status"))
+    result.filter(F.col("status") == "failed").select("url").write.parquet(os.path.join(snap, "retry_urls"))
     return result
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the newest published snapshot under ``out_dir`` (names sort by time)."""
+    root = os.path.join(out_dir, "snapshots")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+    return os.path.join(root, names[-1])
