@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecoweave.functions import html as H
+from ecoweave.session import cut_lineage
 
 OK = 200
 
@@ -575,24 +576,29 @@ def sitemap_roots(indexes: DataFrame, edges: DataFrame) -> DataFrame:
     return free.select("url").unionByName(fallback.select("url"))
 
 
-def walk_sitemaps(pages: DataFrame, max_depth: int = 10) -> dict[str, DataFrame]:
+def walk_sitemaps(pages: DataFrame, max_depth: int | None = None) -> dict[str, DataFrame]:
     """Breadth-first walk from the root indexes through stored indexes, each url visited once.
 
     Returns ``reached`` (url, depth, is_index) for every reached stored sitemap, ``unstored``
     (url, depth) for listed sitemaps that were never fetched successfully and ``unreachable``
-    (url) for stored sitemaps no root leads to.  One join per level; the walk stops when a
-    level adds nothing or at ``max_depth``.
+    (url) for stored sitemaps no root leads to.  One join per level; the visited set makes
+    the walk end on any graph, cycles included (``max_depth`` only bounds it on request).
+
+    The edge and kind tables are parsed from the pages once and materialised; every level is
+    materialised too, so a level's job reads the previous level's output instead of
+    replaying the whole walk.
     """
     stored = stored_sitemaps(pages)
-    indexes = stored.filter("is_index")
-    edges = sitemap_edges(indexes)
-    kinds = stored.select("url", "is_index")
-    roots = sitemap_roots(indexes, edges)
-    visited = roots.select("url", F.lit(0).alias("depth"))
-    frontier = roots.select("url")
-    levels = []
-    for d in range(1, max_depth + 1):
-        nxt = (
+    edges = cut_lineage(sitemap_edges(stored.filter("is_index")))
+    kinds = cut_lineage(stored.select("url", "is_index"))
+    index_urls = kinds.filter("is_index").select("url")
+    roots = sitemap_roots(index_urls, edges)
+    visited = cut_lineage(roots.select("url", F.lit(0).alias("depth")))
+    frontier = visited.select("url")
+    d = 0
+    while max_depth is None or d < max_depth:
+        d += 1
+        nxt = cut_lineage(
             edges.join(frontier.withColumnRenamed("url", "parent"), "parent")
             .select(F.col("child").alias("url"))
             .distinct()
@@ -601,17 +607,15 @@ def walk_sitemaps(pages: DataFrame, max_depth: int = 10) -> dict[str, DataFrame]
         )
         if nxt.isEmpty():
             break
-        levels.append(nxt)
-        visited = visited.unionByName(nxt)
-        frontier = nxt.join(indexes.select("url"), "url", "left_semi").select("url")
-    reached_all = visited
-    reached = reached_all.join(kinds, "url")
-    unstored = reached_all.join(kinds, "url", "left_anti").filter(F.col("depth") > 0)
-    unreachable = kinds.join(reached_all, "url", "left_anti").select("url")
+        visited = cut_lineage(visited.unionByName(nxt))
+        frontier = nxt.join(index_urls, "url", "left_semi").select("url")
+    reached = visited.join(kinds, "url")
+    unstored = visited.join(kinds, "url", "left_anti").filter(F.col("depth") > 0)
+    unreachable = kinds.join(visited, "url", "left_anti").select("url")
     return {"reached": reached, "unstored": unstored, "unreachable": unreachable, "stored": stored}
 
 
-def expand_sitemaps(pages: DataFrame, max_depth: int = 10) -> tuple[DataFrame, DataFrame]:
+def expand_sitemaps(pages: DataFrame, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(entries, unstored): url entries of every reached url set with its depth and the MD5 of
     the sitemap it came from; and listed sitemap urls that have no stored fetch."""
     walk = walk_sitemaps(pages, max_depth)
@@ -627,7 +631,7 @@ def expand_sitemaps(pages: DataFrame, max_depth: int = 10) -> tuple[DataFrame, D
     return out, walk["unstored"]
 
 
-def crawl_sitemaps(pages: DataFrame, max_depth: int = 10) -> tuple[DataFrame, DataFrame]:
+def crawl_sitemaps(pages: DataFrame, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(products, problems): every reachable product URL with images, with its display name,
     image links and source sitemap; and sitemap urls that were unreachable or failed."""
     walk = walk_sitemaps(pages, max_depth)
