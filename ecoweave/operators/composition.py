@@ -163,16 +163,16 @@ def part_weight_table(part_weights: DataFrame) -> DataFrame:
     ).dropDuplicates(["low_level", "part"])
 
 
-def part_blend_weights(garments: DataFrame, parts: DataFrame, part_weights: DataFrame) -> DataFrame:
-    """Collapse each product's parts into one weight per material, by part significance tier.
+def part_blend_status(garments: DataFrame, parts: DataFrame, part_weights: DataFrame) -> DataFrame:
+    """(clothing_id, material_id, weight, voided) for every catalog product with composition rows.
 
     Over the product's distinct parts, tier shares add up to M (Main), S (Secondary) and T
     (Tertiary); M and S are capped at 1.  When M + S > 1 both are rescaled to their share of
     M + S less T/2, otherwise T is taken off each.  A row weighs
     ``round(pct * tier share / sum of pct in its tier, 2)`` and weights add per material.
-    Weights are not renormalised; ``total`` exposes their sum.  A part without a weight or a
-    missing percentage voids the product.  All per-product work happens in windows over one
-    shuffle by ``clothing_id``.
+    A part without a weight or a missing percentage voids the product: its rows stay, with
+    ``voided`` set and NULL weights, so callers can tell "no composition" from "not blendable".
+    All per-product work happens in windows over one shuffle by ``clothing_id``.
     """
     pw = checked_broadcast(part_weight_table(part_weights), what="part_weights")
     rows = (
@@ -187,19 +187,26 @@ def part_blend_weights(garments: DataFrame, parts: DataFrame, part_weights: Data
     tier_sum = lambda t: F.coalesce(F.sum(F.when(F.col("_first") & (F.col("tier") == t), F.col("share"))).over(w), F.lit(0.0))
     r = (
         rows.withColumn("_first", first)
-        .withColumn("_void", F.max(F.when(F.col("share").isNull() | F.col("percentage").isNull(), 1).otherwise(0)).over(w))
+        .withColumn("_void", F.max(F.col("share").isNull() | F.col("percentage").isNull()).over(w))
         .withColumn("M", F.least(tier_sum("Main"), F.lit(1.0)))
         .withColumn("S", F.least(tier_sum("Secondary"), F.lit(1.0)))
         .withColumn("T", tier_sum("Tertiary"))
         .withColumn("_pct_in_tier", F.sum("percentage").over(w_tier))
-        .filter(F.col("_void") == 0)
     )
     over = (F.col("M") + F.col("S")) > 1
     m2 = F.when(over, F.col("M") / (F.col("M") + F.col("S")) - F.col("T") / 2).otherwise(F.col("M") - F.col("T"))
     s2 = F.when(over, F.col("S") / (F.col("M") + F.col("S")) - F.col("T") / 2).otherwise(F.col("S") - F.col("T"))
     tier_share = F.when(F.col("tier") == "Main", m2).when(F.col("tier") == "Secondary", s2).when(F.col("tier") == "Tertiary", F.col("T"))
-    weighted = r.withColumn(
-        "_w", round_half_up(F.try_divide(F.col("percentage") * tier_share, F.col("_pct_in_tier")), 2)
+    row_weight = round_half_up(F.try_divide(F.col("percentage") * tier_share, F.col("_pct_in_tier")), 2)
+    weighted = r.withColumn("_w", F.when(~F.col("_void"), row_weight))
+    return weighted.groupBy("clothing_id", "material_id").agg(
+        F.sum("_w").alias("weight"), F.max("_void").alias("voided")
     )
-    per_material = weighted.groupBy("clothing_id", "material_id").agg(F.sum("_w").alias("weight"))
+
+
+def part_blend_weights(garments: DataFrame, parts: DataFrame, part_weights: DataFrame) -> DataFrame:
+    """Collapse each product's parts into one weight per material, by part significance tier
+    (see ``part_blend_status``).  Weights are not renormalised; ``total`` exposes their sum.
+    Voided products are left out."""
+    per_material = part_blend_status(garments, parts, part_weights).filter(~F.col("voided")).drop("voided")
     return per_material.withColumn("total", F.sum("weight").over(Window.partitionBy("clothing_id")))

@@ -7,7 +7,7 @@ A product's scores depend only on its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,24 +24,25 @@ OVERALL_WEIGHTS = (0.25, 0.5, 0.25)
 REGENERATIVE = (("Non-Regenerative", 1.0), ("Semi-Regenerative", 3.0), ("Regenerative", 5.0))
 
 
-def product_material_impact(blend: DataFrame, scores: DataFrame) -> DataFrame:
-    """Weighted material impact per product; an unknown or unscored material voids it."""
-    s = checked_broadcast(scores.select("material_id", *SCORE_COLS, "co2e_kg", "water_volume_m3", F.lit(True).alias("_known")), what="material scores")
-    j = blend.select("clothing_id", "material_id", "weight").join(s, "material_id", "left")
+def _impact_aggs() -> list:
+    """Per-product aggregates of material impact over blend rows joined to material scores."""
     ok = F.col("_known").isNotNull()
     for c in SCORE_COLS:
         ok = ok & F.col(c).isNotNull()
     w = F.col("weight")
-    agg = j.groupBy("clothing_id").agg(
+    return [
         F.bool_and(ok).alias("_ok"),
         *[F.sum(w * F.col(c)).alias(c) for c in SCORE_COLS],
         F.sum(w * F.col("co2e_kg")).alias("co2e_kg"),
         F.sum(w * F.col("water_volume_m3")).alias("water_m3"),
-    )
-    keep = lambda c: F.when(F.col("_ok"), c)
+    ]
+
+
+def _impact_columns(valid: Column | None = None) -> list:
+    ok = F.col("_ok") if valid is None else F.col("_ok") & valid
+    keep = lambda c: F.when(ok, c)
     higg = (F.col("score_globwarm") + F.col("score_eutrophication") + F.col("score_water") + F.col("score_resourcedepletion")) / 4
-    return agg.select(
-        "clothing_id",
+    return [
         keep(F.col("score_globwarm")).alias("globwarm"),
         keep(F.col("score_eutrophication")).alias("eutrophication"),
         keep(F.col("score_water")).alias("water"),
@@ -49,37 +50,74 @@ def product_material_impact(blend: DataFrame, scores: DataFrame) -> DataFrame:
         keep(higg).alias("higg_score"),
         keep(F.col("co2e_kg")).alias("co2e_kg"),
         keep(F.col("water_m3")).alias("water_m3"),
-    )
+    ]
 
 
-def product_circularity(blend: DataFrame, materials: DataFrame) -> DataFrame:
-    """Mean of recyclability, biodegradability, microplastic and regenerative scores."""
-    m = checked_broadcast(
-        materials.select("material_id", "is_natural", "is_recyclable", "is_biodegradable", "is_microplastic_pollutant", "is_regenerative", F.lit(True).alias("_known")),
-        what="material_impacts",
-    )
-    j = blend.select("clothing_id", "material_id", "weight").join(m, "material_id", "left")
+def _circularity_aggs() -> list:
+    """Per-product aggregates of circularity over blend rows joined to material flags."""
     regen = F.coalesce(*[F.when(F.col("is_regenerative") == lab, F.lit(v)) for lab, v in REGENERATIVE])
     w = F.col("weight")
-    agg = j.groupBy("clothing_id").agg(
-        F.bool_and(F.col("_known").isNotNull()).alias("_ok"),
+    return [
+        F.bool_and(F.col("_known").isNotNull()).alias("_c_ok"),
         F.count_distinct("is_natural").alias("_n_natural"),
         F.bool_or(F.col("is_recyclable") == "Non-Recyclable").alias("_nonrec"),
         F.bool_or(F.col("is_biodegradable") == "Not Biodegradable").alias("_nonbio"),
         F.sum(w * F.when(F.col("is_microplastic_pollutant") == "Microplastic Pollutant", 1.0).otherwise(5.0)).alias("_micro"),
         F.bool_or(regen.isNull()).alias("_bad_regen"),
         F.sum(w * regen).alias("_regen"),
-    )
-    ok = F.col("_ok")
+    ]
+
+
+def _circularity_columns(valid: Column | None = None) -> list:
+    ok = F.col("_c_ok") if valid is None else F.col("_c_ok") & valid
     rec = F.when(ok, F.when((F.col("_n_natural") == 1) & ~F.col("_nonrec"), 5.0).otherwise(1.0))
     bio = F.when(ok, F.when(F.col("_nonbio"), 1.0).otherwise(5.0))
     micro = F.when(ok, F.col("_micro"))
-    regen_s = F.when(ok & ~F.col("_bad_regen"), F.col("_regen"))
-    out = agg.select("clothing_id", rec.alias("recyclability"), bio.alias("biodegradability"), micro.alias("microplastic"), regen_s.alias("regenerative"))
-    return out.withColumn(
-        "circularity_score",
-        (F.col("recyclability") + F.col("biodegradability") + F.col("microplastic") + F.col("regenerative")) / 4,
+    regen = F.when(ok & ~F.col("_bad_regen"), F.col("_regen"))
+    return [
+        rec.alias("recyclability"),
+        bio.alias("biodegradability"),
+        micro.alias("microplastic"),
+        regen.alias("regenerative"),
+        ((rec + bio + micro + regen) / 4).alias("circularity_score"),
+    ]
+
+
+def product_material_impact(blend: DataFrame, scores: DataFrame) -> DataFrame:
+    """Weighted material impact per product; an unknown or unscored material voids it."""
+    s = checked_broadcast(scores.select("material_id", *SCORE_COLS, "co2e_kg", "water_volume_m3", F.lit(True).alias("_known")), what="material scores")
+    j = blend.select("clothing_id", "material_id", "weight").join(s, "material_id", "left")
+    return j.groupBy("clothing_id").agg(*_impact_aggs()).select("clothing_id", *_impact_columns())
+
+
+def product_circularity(blend: DataFrame, materials: DataFrame) -> DataFrame:
+    """Mean of recyclability, biodegradability, microplastic and regenerative scores."""
+    m = checked_broadcast(
+        materials.select("material_id", "is_natural", "is_recyclable", "is_biodegradable", "is_microplastic_pollutant", "is_regenerative", F.lit(True).alias("_known")),
+        what="material_impacts",
+    )
+    j = blend.select("clothing_id", "material_id", "weight").join(m, "material_id", "left")
+    return j.groupBy("clothing_id").agg(*_circularity_aggs()).select("clothing_id", *_circularity_columns())
+
+
+def product_scores(blend_status: DataFrame, material_table: DataFrame) -> DataFrame:
+    """Material impact and circularity of every product with composition, in one aggregation.
+
+    ``blend_status`` holds blend rows with a ``voided`` flag (see ``part_blend_status``);
+    ``material_table`` is the material dimension with scores and circularity flags.  Returns
+    the impact and circularity columns plus ``has_blend``; a voided product gets NULL scores.
+    """
+    m = checked_broadcast(
+        material_table.select(
+            "material_id", *SCORE_COLS, "co2e_kg", "water_volume_m3", "is_natural", "is_recyclable", "is_biodegradable",
+            "is_microplastic_pollutant", "is_regenerative", F.lit(True).alias("_known"),
+        ),
+        what="material dimension",
     )
+    j = blend_status.select("clothing_id", "material_id", "weight", "voided").join(m, "material_id", "left")
+    agg = j.groupBy("clothing_id").agg(F.bool_or(~F.col("voided")).alias("has_blend"), *_impact_aggs(), *_circularity_aggs())
+    valid = F.col("has_blend")
+    return agg.select("clothing_id", "has_blend", *_impact_columns(valid), *_circularity_columns(valid))
 
 
 def _rating_digit(c):
@@ -132,9 +170,14 @@ def brand_rating_lookup(garments: DataFrame, ratings: DataFrame) -> DataFrame:
     return out.withColumn("brand_score", (F.col("planet") + F.col("people")) / 2)
 
 
+def overall_score(higg: Column, brand: Column, circularity: Column) -> Column:
+    """``0.25 * higg + 0.5 * brand + 0.25 * circularity`` to three places; NULL if any is."""
+    wh, wb, wc = OVERALL_WEIGHTS
+    return round_half_up(wh * higg + wb * brand + wc * circularity, 3)
+
+
 def overall_scores(garments: DataFrame, impact: DataFrame, circularity: DataFrame, brands: DataFrame) -> DataFrame:
     """``0.25 * higg + 0.5 * brand + 0.25 * circularity`` to three places, NULL if any is missing."""
-    wh, wb, wc = OVERALL_WEIGHTS
     g = (
         garments.select("clothing_id", "brand_name")
         .join(impact.select("clothing_id", "higg_score"), "clothing_id", "left")
@@ -146,7 +189,7 @@ def overall_scores(garments: DataFrame, impact: DataFrame, circularity: DataFram
         "higg_score",
         "brand_score",
         "circularity_score",
-        round_half_up(wh * F.col("higg_score") + wb * F.col("brand_score") + wc * F.col("circularity_score"), 3).alias("overall_score"),
+        overall_score(F.col("higg_score"), F.col("brand_score"), F.col("circularity_score")).alias("overall_score"),
     )
 
 

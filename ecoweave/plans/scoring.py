@@ -85,28 +85,34 @@ def overall_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_catalog_frame(t: Tables) -> DataFrame:
-    """Scores of every catalog product with the first reason a score is missing."""
-    p = score_parts(t)
-    has_parts = t.garment_parts.select("clothing_id").distinct().withColumn("_has_parts", F.lit(True))
-    has_blend = p["blend"].select("clothing_id").distinct().withColumn("_has_blend", F.lit(True))
+    """Scores of every catalog product with the first reason a score is missing.
+
+    The composition table is read once: one blend pass (one shuffle by product) feeds a single
+    per-product aggregation of impact and circularity, which also tells products without
+    composition from products whose composition cannot be blended.
+    """
+    status = composition.part_blend_status(t.garments, t.garment_parts, t.part_weights)
+    per = scoring.product_scores(status, impact.material_score_table(t.material_impacts))
+    brands = scoring.brand_rating_lookup(t.garments, t.brand_ratings)
     g = (
-        p["overall"]
-        .join(has_parts, "clothing_id", "left")
-        .join(has_blend, "clothing_id", "left")
+        t.garments.select("clothing_id", "brand_name")
+        .join(per.select("clothing_id", "has_blend", "higg_score", "circularity_score"), "clothing_id", "left")
+        .join(brands.select("brand_name", "brand_score"), "brand_name", "left")
     )
+    no_comp = F.col("has_blend").isNull()
     reason = (
-        F.when(F.col("_has_parts").isNull(), "no composition")
-        .when(F.col("_has_blend").isNull(), "no part weights")
+        F.when(no_comp, "no composition")
+        .when(~F.col("has_blend"), "no part weights")
         .when(F.col("higg_score").isNull(), "unknown material")
         .when(F.col("brand_score").isNull(), "no brand rating")
     )
-    no_comp = F.col("_has_parts").isNull()
+    overall = scoring.overall_score(F.col("higg_score"), F.col("brand_score"), F.col("circularity_score"))
     return g.select(
         "clothing_id",
-        F.when(~no_comp, F.col("higg_score")).alias("higg_score"),
-        F.when(~no_comp, F.col("circularity_score")).alias("circularity_score"),
+        "higg_score",
+        "circularity_score",
         F.when(~no_comp, F.col("brand_score")).alias("brand_score"),
-        F.when(~no_comp, F.col("overall_score")).alias("overall_score"),
+        overall.alias("overall_score"),
         reason.alias("reason"),
     )
 
