@@ -147,6 +147,60 @@ def gender_labels(garments: DataFrame) -> DataFrame:
     return garments.select("clothing_id", gender_from_text(F.col("display_name")).alias("gender"))
 
 
+def gender_two_way(c: Column) -> Column:
+    """Two-way gender for sites without a unisex line: Men when the text has ``Men`` (as
+    printed) and no ``women`` in any case, else Women; NULL is Unknown."""
+    return (
+        F.when(c.isNull(), "Unknown")
+        .when((F.instr(c, "Men") > 0) & (F.instr(F.lower(c), "women") == 0), "Men")
+        .otherwise("Women")
+    )
+
+
+def gender_from_url(url: Column) -> Column:
+    """Gender from a product URL path: ``women`` is tested before ``men`` (which it
+    contains); a URL naming neither is Women, the shop default."""
+    low = F.lower(url)
+    return F.when(url.isNull(), "Unknown").when(F.instr(low, "women") > 0, "Women").when(F.instr(low, "men") > 0, "Men").otherwise("Women")
+
+
+def two_way_gender_labels(garments: DataFrame) -> DataFrame:
+    """Two-way gender from the title and gender from the URL, per product."""
+    return garments.select(
+        "clothing_id",
+        gender_two_way(F.col("display_name")).alias("title_gender"),
+        gender_from_url(F.col("product_url")).alias("url_gender"),
+    )
+
+
+def description_sentences(garments: DataFrame) -> DataFrame:
+    """Descriptions cut into sentences at full stops, one row per non-empty sentence.
+
+    A full stop ends a sentence when white space or the end of the text follows it, so
+    decimals (``2.5 cm``) stay whole; sentences are trimmed with white space collapsed.
+    """
+    parts = F.split(F.coalesce(F.col("description"), F.lit("")), r"\.(?=\s|$)")
+    cleaned = F.filter(F.transform(parts, lambda x: strip_ws(F.regexp_replace(x, r"\s+", " "))), lambda x: x != "")
+    return garments.select("clothing_id", F.posexplode(cleaned).alias("_i", "sentence")).select(
+        "clothing_id", (F.col("_i") + 1).cast("int").alias("position"), "sentence"
+    )
+
+
+def slug(c: Column) -> Column:
+    """Words of a text joined by '-' (runs of anything but letters and digits collapse)."""
+    return F.regexp_replace(F.regexp_replace(strip_ws(c), r"[^\p{L}\p{N}]+", "-"), r"^-+|-+$", "")
+
+
+def slug_product_ids(garments: DataFrame) -> DataFrame:
+    """Per product and colour, an id built as ``retailer-name-colour`` (lower-cased retailer,
+    words of the title and colour as printed, joined by '-'), for sources whose records carry
+    no scrape date.  ``clash`` marks ids that more than one product-colour pair shares."""
+    v = garments.select("clothing_id", "retailer", "display_name", F.explode_outer(F.array_distinct("colors")).alias("color"))
+    sid = F.concat_ws("-", F.lower(slug(F.col("retailer"))), slug(F.col("display_name")), slug(F.col("color")))
+    out = v.select("clothing_id", "color", F.regexp_replace(sid, "-{2,}", "-").alias("slug_id"))
+    return out.withColumn("clash", F.count(F.lit(1)).over(Window.partitionBy("slug_id")) > 1)
+
+
 def color_variants(garments: DataFrame) -> DataFrame:
     """One row per distinct colour of each product (one NULL-colour row when it has none)."""
     return garments.select(

@@ -107,3 +107,18 @@ FROM (SELECT clothing_id, display_name, brand_name, price,
              unnest(CASE WHEN len(list_distinct(colors)) = 0 THEN [NULL] ELSE list_distinct(colors) END) AS c
       FROM garments)
 """
+
+
+def two_way_gender_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Two-way gender from each title and gender from each product URL."""
+    return normalize.two_way_gender_labels(Tables(spark, base).garments)
+
+
+def description_sentences(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog descriptions as one row per sentence."""
+    return normalize.description_sentences(Tables(spark, base).garments)
+
+
+def slug_product_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Retailer-name-colour ids for every product colour."""
+    return normalize.slug_product_ids(Tables(spark, base).garments)

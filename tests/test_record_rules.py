@@ -171,3 +171,60 @@ def test_conformed_records(spark, data_dir, scale):
         for r in catalog.conformed_records(spark, base).collect()
     }
     assert got == want
+
+
+def _garment_rows(base, *cols):
+    return pq.read_table(os.path.join(base, "garments.parquet"), columns=["clothing_id", *cols]).to_pylist()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_two_way_gender_labels(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+
+    def two_way(t):
+        if t is None:
+            return "Unknown"
+        return "Men" if "Men" in t and "women" not in t.lower() else "Women"
+
+    def from_url(u):
+        if u is None:
+            return "Unknown"
+        u = u.lower()
+        return "Women" if "women" in u else "Men" if "men" in u else "Women"
+
+    want = {r["clothing_id"]: (two_way(r["display_name"]), from_url(r["product_url"])) for r in _garment_rows(base, "display_name", "product_url")}
+    got = {r["clothing_id"]: (r["title_gender"], r["url_gender"]) for r in catalog.two_way_gender_labels(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_description_sentences(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = []
+    for r in _garment_rows(base, "description"):
+        parts = regex.split(r"\.(?=\s|$)", r["description"] or "")
+        sentences = [s for s in (regex.sub(r"\s+", " ", p).strip(" \t\r\n\f\v ") for p in parts) if s]
+        want.extend((r["clothing_id"], i, s) for i, s in enumerate(sentences, 1))
+    got = sorted(map(tuple, catalog.description_sentences(spark, base).collect()))
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_slug_product_ids(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+
+    def slug(t):
+        return regex.sub(r"[^\p{L}\p{N}]+", "-", (t or "").strip(" \t\r\n\f\v ")).strip("-")
+
+    want = {}
+    for r in _garment_rows(base, "retailer", "display_name", "colors"):
+        colors = list(dict.fromkeys(r["colors"] or [])) or [None]
+        for c in colors:
+            parts = [slug(r["retailer"]).lower(), slug(r["display_name"]), slug(c) if c is not None else None]
+            sid = regex.sub("-{2,}", "-", "-".join(p for p in parts if p is not None))
+            want[(r["clothing_id"], c)] = sid
+    counts = {}
+    for sid in want.values():
+        counts[sid] = counts.get(sid, 0) + 1
+    got = {(r["clothing_id"], r["color"]): (r["slug_id"], r["clash"]) for r in catalog.slug_product_ids(spark, base).collect()}
+    assert got == {k: (v, counts[v] > 1) for k, v in want.items()}
