@@ -198,7 +198,12 @@ def slug_product_ids(garments: DataFrame) -> DataFrame:
     v = garments.select("clothing_id", "retailer", "display_name", F.explode_outer(F.array_distinct("colors")).alias("color"))
     sid = F.concat_ws("-", F.lower(slug(F.col("retailer"))), slug(F.col("display_name")), slug(F.col("color")))
     out = v.select("clothing_id", "color", F.regexp_replace(sid, "-{2,}", "-").alias("slug_id"))
-    return out.withColumn("clash", F.count(F.lit(1)).over(Window.partitionBy("slug_id")) > 1)
+    # Counted with a (map-side combined) aggregate and joined back, so an id shared by many
+    # rows is not gathered into one task.
+    shared = out.groupBy("slug_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return out.join(shared.select("slug_id", F.lit(True).alias("_shared")), "slug_id", "left").select(
+        "clothing_id", "color", "slug_id", F.coalesce(F.col("_shared"), F.lit(False)).alias("clash")
+    )
 
 
 def color_variants(garments: DataFrame) -> DataFrame:
@@ -227,13 +232,34 @@ def brand_code(brand: Column) -> Column:
     return F.upper(F.regexp_replace(brand, "[^A-Za-z0-9]", ""))
 
 
+def ranked_within_groups(df: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_pos``: the 0-based position of each row within its ``keys`` group when
+    ordered by ``order`` (unique within a group).
+
+    Exact for groups of any size: rows are range-partitioned on (keys, order), so a group
+    holding a large share of the rows is spread over consecutive partitions instead of one
+    task; each row's position is its rank inside its partition plus the number of rows of
+    its group in earlier partitions (a small per-partition count table).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn("_pid", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(order)) - 1
+    ranked = ranged.withColumn("_local", local)
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    offsets = counts.select("_pid", *keys, before.alias("_offset"))
+    return ranked.join(offsets, ["_pid", *keys]).withColumn("_pos", F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset")
+
+
 def ids_for_first_records(firsts: DataFrame) -> DataFrame:
     """clothing_id for first records (product_url, scraped_at, brand_name, ...)."""
     d = F.date_format("scraped_at", "yyyyMMdd")
     b = brand_code(F.col("brand_name"))
     keyed = firsts.filter(F.col("brand_name").isNotNull()).select("product_url", "record_id", d.alias("_d"), b.alias("_b"))
-    n = F.row_number().over(Window.partitionBy("_d", "_b").orderBy("product_url")) - 1
-    return keyed.select("product_url", "record_id", F.concat("_d", "_b", F.format_string("%04d", n)).alias("clothing_id"))
+    ranked = ranked_within_groups(keyed, ["_d", "_b"], "product_url")
+    return ranked.select("product_url", "record_id", F.concat("_d", "_b", F.format_string("%04d", F.col("_pos"))).alias("clothing_id"))
 
 
 def assign_product_ids(items: DataFrame) -> DataFrame:

@@ -134,3 +134,14 @@ def test_four_way_gender_checks_women_first(spark):
     df = spark.createDataFrame([("Women's Tee",), ("Men's Tee",), ("Kids Tee",), ("Tee",), (None,)], "t string")
     got = [r[0] for r in df.select(normalize.gender_from_text(F.col("t"))).collect()]
     assert got == ["Women", "Men", "Kids", "Unisex", "Unknown"]
+
+
+def test_positions_in_a_hot_group_spread_over_partitions(spark):
+    # One group holds most rows; positions must still run 0..n-1 in URL order.
+    rows = [("d1", "hot", f"u{i:05d}") for i in range(3000)] + [("d1", "cold", f"v{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "_d string, _b string, product_url string")
+    ranked = normalize.ranked_within_groups(df, ["_d", "_b"], "product_url", partitions=8)
+    got = {(r["_b"], r["product_url"]): r["_pos"] for r in ranked.collect()}
+    hot = sorted(u for b, u in got if b == "hot")
+    assert [got[("hot", u)] for u in hot] == list(range(3000))
+    assert sorted(got[("cold", f"v{i}")] for i in range(5)) == list(range(5))
