@@ -249,3 +249,11 @@ def test_candidate_pairs_use_an_equi_join(spark, data_dir):
 def test_best_alternatives_build_no_pairs(spark, data_dir):
     plan = _plan(recommend_jobs.best_alternatives(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_candidate_pairs_do_not_depend_on_bucketing(spark, data_dir):
+    g = spark.read.parquet(os.path.join(data_dir, "sf0.01", "garments.parquet"))
+    whole = sorted(map(tuple, recommend.candidate_pairs(g).collect()))
+    # A tiny per-task bound splits every category into many target buckets.
+    split = sorted(map(tuple, recommend.candidate_pairs(g, pairs_per_task=50).collect()))
+    assert split == whole
