@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -109,3 +110,87 @@ def test_page_text(spark, data_dir, scale):
         want[page["page_id"]] = text
     got = {r["page_id"]: r["text"] for r in pages.page_text(spark, base).collect()}
     assert got == want
+
+
+def _ok_pages(base, kind):
+    return [p for p in _pages(base) if p["kind"] == kind and p["http_status"] == 200 and p["body"] is not None]
+
+
+def _json(body):
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_products(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = []
+    for page in _ok_pages(base, "feed"):
+        doc = _json(page["body"])
+        if not isinstance(doc, dict) or not isinstance(doc.get("products"), list):
+            continue
+        for i, p in enumerate(doc["products"]):
+            want.append(
+                (
+                    page["page_id"],
+                    i,
+                    p.get("handle"),
+                    p.get("title"),
+                    p.get("vendor"),
+                    [o.get("name") for o in p.get("options") or []],
+                    [im.get("src") for im in p.get("images") or []],
+                    len(p.get("variants") or []),
+                )
+            )
+    got = [tuple(r) for r in pages.feed_products(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_search_hit_products(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = []
+    for page in _ok_pages(base, "search"):
+        doc = _json(page["body"])
+        if not isinstance(doc, dict) or not isinstance(doc.get("hits"), list):
+            continue
+        u = urlsplit(page["url"])
+        origin = f"{u.scheme}://{u.netloc}/"
+        for i, h in enumerate(doc["hits"]):
+            tags = [t for t in h.get("tags") or [] if isinstance(t, str)]
+            gender = next((t[len("gender:"):] for t in tags if t.startswith("gender:")), None)
+            cats = [t[len("category:"):] for t in tags if t.startswith("category:")]
+            category = cats[0] if cats else None
+            if any("gift card" in c.lower() or "donation" in c.lower() for c in cats):
+                category = "Gift Cards"
+            price = h.get("price")
+            price = price.get("value") if isinstance(price, dict) else price
+            price = float(price) if isinstance(price, (int, float)) else None
+            url = urljoin(origin, h["url"]) if h.get("url") is not None else None
+            want.append((page["page_id"], i, h.get("name"), url, price, gender, category))
+    got = [tuple(r) for r in pages.search_hit_products(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_link_index_rows(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = set()
+    decoder = json.JSONDecoder()
+    for page in _ok_pages(base, "link_index"):
+        body, pos = page["body"], 0
+        while True:
+            while pos < len(body) and body[pos].isspace():
+                pos += 1
+            if pos >= len(body):
+                break
+            try:
+                obj, pos = decoder.raw_decode(body, pos)
+            except ValueError:
+                break
+            for group, urls in obj.items():
+                want |= {(page["page_id"], group, u) for u in urls if isinstance(u, str) and u != ""}
+    got = {tuple(r) for r in pages.link_index_rows(spark, base).collect()}
+    assert got == want
