@@ -194,3 +194,69 @@ def test_link_index_rows(spark, data_dir, scale):
                 want |= {(page["page_id"], group, u) for u in urls if isinstance(u, str) and u != ""}
     got = {tuple(r) for r in pages.link_index_rows(spark, base).collect()}
     assert got == want
+
+
+def _all_links(base, kinds):
+    out = []
+    for page in _pages(base):
+        if page["kind"] in kinds and page["http_status"] == 200 and page["body"] is not None:
+            out += [(page, link, text) for link, text in _links(page)]
+    return out
+
+
+def _fetch_status(page):
+    body = page["body"]
+    if page["http_status"] != 200 or body is None or body.strip() == "":
+        return "failed"
+    low = body.lower()
+    return "unavailable" if "sold out" in low or "out of stock" in low else "ok"
+
+
+def _discovered(base):
+    return {link for _, link, _ in _all_links(base, ("listing",)) if "/products/" in urlsplit(link).path and link != ""}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_pending_and_unreconciled_urls(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    product = [p for p in _pages(base) if p["kind"] == "product"]
+    statuses = {}
+    for p in product:
+        statuses.setdefault(p["url"], []).append(_fetch_status(p))
+    done = {u for u, s in statuses.items() if "ok" in s}
+    failed = {u for u, s in statuses.items() if all(x == "failed" for x in s)}
+    discovered = _discovered(base)
+    pending = {u: ("failed" if u in failed else "new") for u in (discovered - done) | failed if u != ""}
+    got = {r["url"]: r["reason"] for r in pages.pending_urls(spark, base).collect()}
+    assert got == pending
+    handled = {u for u in statuses if u != ""}
+    want = {u: "discovered_only" for u in discovered - handled}
+    want.update({u: "handled_only" for u in handled - discovered})
+    got = {r["url"]: r["side"] for r in pages.unreconciled_urls(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_filtered_product_urls(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    links = {link for _, link, _ in _all_links(base, ("listing", "product"))}
+    want = {u for u in links if "/products/" in u and not any(x in u for x in ("gift-card", "/collections/sale"))}
+    got = {r["link"] for r in pages.filtered_product_urls(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_link_keys(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = set()
+    for _, link, text in _all_links(base, ("listing",)):
+        if text is not None and text.lower() in ("sale", "menu", "gift card", "new"):
+            continue
+        path = urlsplit(link).path
+        if not path.startswith("/collections/"):
+            continue
+        last = path.split("/")[-1]
+        tokens = last.split("-")
+        want.add(("-".join(tokens[:-1]) if len(tokens) > 1 else last, link))
+    got = {tuple(r) for r in pages.category_link_keys(spark, base).collect()}
+    assert got == want
