@@ -260,3 +260,129 @@ def test_category_link_keys(spark, data_dir, scale):
         want.add(("-".join(tokens[:-1]) if len(tokens) > 1 else last, link))
     got = {tuple(r) for r in pages.category_link_keys(spark, base).collect()}
     assert got == want
+
+
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+
+class _Tiles(HTMLParser):
+    """Elements whose class list holds ``tile``: first anchor's href and text, first image alt."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.depth, self.tiles, self.cur, self.in_a = 0, [], None, False
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if self.cur is None and "tile" in (a.get("class") or "").split():
+            self.cur = {"depth": self.depth, "href": None, "text": [], "alt": None, "seen_a": False}
+        elif self.cur is not None:
+            if tag == "a" and not self.cur["seen_a"]:
+                self.cur["seen_a"], self.cur["href"], self.in_a = True, a.get("href"), True
+            elif tag == "img" and self.cur["alt"] is None:
+                self.cur["alt"] = a.get("alt")
+        if tag not in VOID:
+            self.depth += 1
+
+    def handle_endtag(self, tag):
+        if tag in VOID:
+            return
+        self.depth -= 1
+        if tag == "a":
+            self.in_a = False
+        if self.cur is not None and self.depth == self.cur["depth"]:
+            self.tiles.append(self.cur)
+            self.cur = None
+
+    def handle_data(self, data):
+        if self.cur is not None and self.in_a:
+            self.cur["text"].append(data)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_listing_tiles(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = []
+    for page in _ok_pages(base, "listing"):
+        p = _Tiles()
+        p.feed(page["body"])
+        p.close()
+        rows = []
+        for i, t in enumerate(p.tiles):
+            url = urljoin(page["url"], t["href"]) if t["href"] is not None else None
+            text = "".join(t["text"]).strip()
+            name = text or t["alt"] or (urlsplit(url).path.rstrip("/").split("/")[-1] if url else None)
+            rows.append([page["page_id"], i, url, name])
+        by_name = {}
+        for r in sorted(rows, key=lambda r: (r[2] or "", r[1])):
+            by_name.setdefault(r[3], []).append(r)
+        for name, group in by_name.items():
+            for k, r in enumerate(group[1:], 2):
+                r[3] = f"{name} {k}"
+        want += [tuple(r) for r in rows]
+    got = sorted(map(tuple, pages.listing_tiles(spark, base).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+
+
+class _Specs(HTMLParser):
+    """Rows of tables whose class list holds ``specs``: the text of each cell."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.in_table, self.found, self.rows, self.cells, self.cell = 0, False, [], None, None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "table" and "specs" in (a.get("class") or "").split():
+            self.in_table, self.found = 1, True
+        elif self.in_table and tag == "table":
+            self.in_table += 1
+        elif self.in_table and tag == "tr":
+            self.cells = []
+        elif self.in_table and tag in ("td", "th") and self.cells is not None:
+            self.cell = []
+
+    def handle_endtag(self, tag):
+        if not self.in_table:
+            return
+        if tag in ("td", "th") and self.cell is not None:
+            self.cells.append("".join(self.cell))
+            self.cell = None
+        elif tag == "tr" and self.cells is not None:
+            self.rows.append(self.cells)
+            self.cells = None
+        elif tag == "table":
+            self.in_table -= 1
+
+    def handle_data(self, data):
+        if self.cell is not None:
+            self.cell.append(data)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_spec_table_fields(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = {}
+    for page in _ok_pages(base, "product"):
+        p = _Specs()
+        p.feed(page["body"])
+        p.close()
+        if not p.found:
+            continue
+        material = color = None
+        extra = []
+        for cells in p.rows:
+            if len(cells) < 2:
+                continue
+            key = cells[0].strip()
+            key = key[:-1] if key.endswith(":") else key
+            value = cells[1].strip()
+            if key == "Quality":
+                material = value if material is None else material
+            elif key == "Color":
+                color = value if color is None else color
+            elif key != "Article number":
+                extra.append(f"{key}: {value}")
+        want[page["page_id"]] = (material, color, "; ".join(extra) or None)
+    got = {r["page_id"]: (r["material"], r["color"], r["extra"]) for r in pages.spec_table_fields(spark, base).collect()}
+    assert got == want
