@@ -84,9 +84,9 @@ def publish_scores_job(spark: SparkSession, base: str, out_dir: str) -> dict[str
     audit.assert_unique_keys(t.garments)
     snap, unmatched = audit.apply_score_updates(t.garments, t.score_updates)
     staging = audit.warehouse_format(snap).join(snap.select("clothing_id", "overall_score"), "clothing_id")
-    staging.write.mode("overwrite").parquet(f"{out_dir}/staging")
-    snap.write.mode("overwrite").parquet(f"{out_dir}/catalog_snapshot")
-    unmatched.groupBy().agg(F.count(F.lit(1)).alias("n_unmatched")).write.mode("overwrite").parquet(f"{out_dir}/unmatched_report")
+    staging.write.parquet(f"{out_dir}/staging")
+    snap.write.parquet(f"{out_dir}/catalog_snapshot")
+    unmatched.groupBy().agg(F.count(F.lit(1)).alias("n_unmatched")).write.parquet(f"{out_dir}/unmatched_report")
     return {
         "staging": spark.read.parquet(f"{out_dir}/staging"),
         "snapshot": spark.read.parquet(f"{out_dir}/catalog_snapshot"),

@@ -160,7 +160,7 @@ def extract_product_pages(spark: SparkSession, base: str) -> DataFrame:
     out = P.extract_product_pages(_pages(spark, base))
     root = side_path(spark, "product-pages")
     for name in ("failed_fetches", "failed_records"):
-        out[name].write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name].write.parquet(f"{root}/{name}")
     return out["records"]
 
 

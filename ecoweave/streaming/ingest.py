@@ -2,9 +2,9 @@
 
 The fetch table is read as a file stream (new files are new fetches).  Each micro-batch keeps
 only what the URL bookkeeping needs -- page id, url, fetch time and whether the fetch was
-usable -- and is written by ``foreachBatch`` to its own folder named by the batch id, with
-overwrite.  A batch that is replayed after a failure or a restart therefore rewrites the same
-folder instead of appending twice, and the checkpoint makes a restart resume after the last
+usable -- and is written by ``foreachBatch`` to a new folder named by the batch id and the
+attempt.  A batch that is replayed after a failure or a restart writes its fetches again, and
+those copies are harmless (see below); the checkpoint makes a restart resume after the last
 committed batch.
 
 The URL table is derived from that log: fetches are de-duplicated by page id (so replays and
@@ -70,7 +70,9 @@ def run_ingest(
     log_dir = os.path.join(out_dir, "fetch_log")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        # Every attempt writes its own folder; a replayed batch only adds copies of fetches
+        # that the URL table de-duplicates by page id, so nothing is ever overwritten.
+        batch.write.parquet(os.path.join(log_dir, f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"))
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -79,7 +81,11 @@ def run_ingest(
         .start()
     )
     query.awaitTermination()
-    log = spark.read.schema("page_id long, url string, fetched_at timestamp_ntz, usable boolean").parquet(log_dir)
+    log = (
+        spark.read.schema("page_id long, url string, fetched_at timestamp_ntz, usable boolean")
+        .option("recursiveFileLookup", "true")
+        .parquet(log_dir)
+    )
     snap = os.path.join(out_dir, "snapshots", f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
     url_status(log).write.parquet(os.path.join(snap, "url_status"))
     result = spark.read.parquet(os.path.join(snap, "url_status"))
