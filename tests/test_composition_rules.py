@@ -85,6 +85,11 @@ def _items(body):
 
 
 def _scan(text):
+    return _scan_with_total(text)[0]
+
+
+def _scan_with_total(text):
+    """(kept materials, running total of the kept tokens, repeats included)."""
     t = (text or "").lower().replace("organically", "organic")
     t = regex.sub(r"\b(?:solvent|grown)\b", "", t)
     t = regex.sub(r"[\p{P}--[%.,]]", "", t, flags=regex.V1)
@@ -98,13 +103,13 @@ def _scan(text):
             continue
         nxt2 = toks[i + 2] if i + 2 < len(toks) else None
         material = f"{nxt} {nxt2}" if nxt in QUALIFIERS and nxt2 is not None else nxt
-        total += Decimal(tok[:-1].replace(",", "."))
-        if total > 100:
+        if total + Decimal(tok[:-1].replace(",", ".")) > 100:
             break
+        total += Decimal(tok[:-1].replace(",", "."))
         if material not in seen:
             seen.add(material)
             out.append((material, float(Decimal(tok[:-1].replace(",", ".")))))
-    return [(i, m, p) for i, (m, p) in enumerate(out, 1)]
+    return [(i, m, p) for i, (m, p) in enumerate(out, 1)], total
 
 
 @pytest.mark.parametrize("scale", SCALES)

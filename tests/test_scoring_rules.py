@@ -112,3 +112,39 @@ def test_dimension_search_matches(spark, data_dir, scale):
         want |= {(q, mid, n, "one" if n == 1 else "many") for mid in hits}
     got = {tuple(r) for r in scoring.dimension_search_matches(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_inferred_missing_materials(spark, data_dir, scale):
+    from .test_composition_rules import _scan_with_total
+
+    base = _base(data_dir, scale)
+    rules = []
+    for r in sorted(
+        (r for r in pq.read_table(os.path.join(base, "match_rules.parquet")).to_pylist() if r["rule_set"] == "material"),
+        key=lambda r: (r["priority"], r["rule_id"]),
+    ):
+        try:
+            rules.append((r["label"], regex.compile(r["pattern"])))
+        except regex.error:
+            continue
+    want = {}
+    records = {r["record_id"]: r for r in pq.read_table(os.path.join(base, "scraped_items.parquet")).to_pylist()}
+    for k, r in records.items():
+        # The scan's running total counts repeated materials, which it lists once.
+        scanned, total = _scan_with_total(r["material_text"])
+        if scanned and total >= 100:
+            continue
+        text = " ".join(x or "" for x in (r["description"], r["display_name"], r["material_text"])).lower()
+        hits = []
+        for label, pat in rules:
+            if pat.search(text) and label not in hits:
+                hits.append(label)
+        if len(hits) == 1:
+            want[k] = (hits[0], 100.0)
+        elif "organic cotton" in hits and "cotton" in hits:
+            want[k] = ("organic cotton", 100.0)
+        elif len(hits) > 1 and "leather" in hits:
+            want[k] = ("leather", 100.0)
+    got = {r["record_id"]: (r["material"], r["pct"]) for r in classification.inferred_missing_materials(spark, base).collect()}
+    assert got == want
