@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import xml.etree.ElementTree as ET
 import unicodedata
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
@@ -386,3 +388,110 @@ def test_spec_table_fields(spark, data_dir, scale):
         want[page["page_id"]] = (material, color, "; ".join(extra) or None)
     got = {r["page_id"]: (r["material"], r["color"], r["extra"]) for r in pages.spec_table_fields(spark, base).collect()}
     assert got == want
+
+
+def _local(tag):
+    return tag.rsplit("}", 1)[-1]
+
+
+def _children(el, name):
+    return [c for c in el if _local(c.tag) == name]
+
+
+def _text_of(el, name):
+    found = _children(el, name)
+    return found[0].text if found else None
+
+
+def _stored_sitemaps(base):
+    """Latest successful fetch with a body per sitemap url, parsed; None when it does not parse."""
+    latest = {}
+    for p in _ok_pages(base, "sitemap"):
+        key = (p["fetched_at"], p["page_id"])
+        if p["url"] not in latest or key > latest[p["url"]][0]:
+            latest[p["url"]] = (key, p)
+    docs = {}
+    for url, (_, p) in latest.items():
+        try:
+            docs[url] = ET.fromstring(p["body"])
+        except ET.ParseError:
+            docs[url] = None
+    return docs
+
+
+def _url_entries(doc):
+    out = []
+    for u in _children(doc, "url"):
+        images = [(_text_of(im, "loc"), _text_of(im, "title")) for im in _children(u, "image")]
+        out.append((_text_of(u, "loc"), _text_of(u, "lastmod"), images))
+    return out
+
+
+def _walk(docs):
+    """{url: depth} of every sitemap reached from the roots, each visited once."""
+    edges = {}
+    for url, doc in docs.items():
+        if doc is not None and _local(doc.tag) == "sitemapindex":
+            edges[url] = {_text_of(s, "loc") for s in _children(doc, "sitemap")} - {None}
+    listed = {c for p, cs in edges.items() for c in cs if c != p}
+    roots = [u for u in edges if u not in listed]
+    # A site whose top index is listed back by a descendant has no unlisted index; its index
+    # with the shortest path (then the smallest url) is taken as the root.
+    site = lambda u: "{0.scheme}://{0.netloc}".format(urlsplit(u))
+    rooted = {site(u) for u in roots}
+    for s in sorted({site(u) for u in edges} - rooted):
+        roots.append(min((u for u in edges if site(u) == s), key=lambda u: (len(urlsplit(u).path.split("/")), u)))
+    depth = {u: 0 for u in roots}
+    frontier = list(roots)
+    d = 0
+    while frontier:
+        d += 1
+        nxt = sorted({c for p in frontier for c in edges.get(p, ()) if c not in depth})
+        for c in nxt:
+            depth[c] = d
+        frontier = [c for c in nxt if c in edges]
+    return depth
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_expand_sitemaps(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    docs = _stored_sitemaps(base)
+    depth = _walk(docs)
+    want = {}
+    for url, d in depth.items():
+        doc = docs.get(url)
+        if doc is None or _local(doc.tag) != "urlset":
+            continue
+        for loc, lastmod, _ in _url_entries(doc):
+            if loc is not None and (url, loc) not in want:
+                want[(url, loc)] = (lastmod, d, hashlib.md5(url.encode()).hexdigest())
+    got = {(r["sitemap_url"], r["loc"]): (r["lastmod"], r["depth"], r["sitemap_md5"]) for r in pages.expand_sitemaps(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sitemap_image_products_and_crawl(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    docs = _stored_sitemaps(base)
+
+    def entries(url):
+        out = {}
+        for loc, _, images in _url_entries(docs[url]):
+            if images and loc is not None and loc not in out:
+                title = images[0][1].strip() if images[0][1] is not None else None
+                out[loc] = (title, [i[0] for i in images])
+        return out
+
+    sets = [u for u, doc in docs.items() if doc is not None and _local(doc.tag) == "urlset"]
+    want = {(u, loc): v for u in sets for loc, v in entries(u).items()}
+    got = {(r["sitemap_url"], r["product_url"]): (r["display_name"], r["image_links"]) for r in pages.sitemap_image_products(spark, base).collect()}
+    assert got == want
+
+    reached = _walk(docs)
+    crawl = {}
+    for u in sorted(s for s in sets if s in reached):
+        for loc, (title, links) in entries(u).items():
+            crawl.setdefault(loc, (title, links, u))
+    got = {r["product_url"]: (r["display_name"], r["image_links"], r["source_sitemap"]) for r in pages.crawl_sitemaps(spark, base).collect()}
+    assert got == crawl
