@@ -495,3 +495,123 @@ def test_sitemap_image_products_and_crawl(spark, data_dir, scale):
             crawl.setdefault(loc, (title, links, u))
     got = {r["product_url"]: (r["display_name"], r["image_links"], r["source_sitemap"]) for r in pages.crawl_sitemaps(spark, base).collect()}
     assert got == crawl
+
+
+class _Elements(HTMLParser):
+    """Text of h1 and of elements with a ``data-metric`` attribute, and all class lists."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.classes, self.h1, self.metrics, self.open = [], None, [], []
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        self.classes.append((a.get("class") or "").split())
+        if tag == "h1" and self.h1 is None:
+            self.open.append(("h1", []))
+        elif "data-metric" in a:
+            self.open.append((("metric", a["data-metric"]), []))
+        elif tag not in VOID:
+            self.open.append((None, None))
+
+    def handle_endtag(self, tag):
+        if tag in VOID or not self.open:
+            return
+        kind, text = self.open.pop()
+        if kind == "h1":
+            self.h1 = "".join(text)
+        elif kind is not None:
+            self.metrics.append((kind[1], "".join(text)))
+
+    def handle_data(self, data):
+        for kind, text in self.open:
+            if text is not None:
+                text.append(data)
+
+
+def _number(text):
+    m = regex.search(r"MSI score: (.*?) points", text)
+    if not m:
+        return None
+    try:
+        return float(m.group(1))
+    except ValueError:
+        return None
+
+
+METRICS = ["global warming", "eutrophication", "water scarcity", "abiotic resource depletion", "chemistry"]
+
+
+def _impacts(page):
+    p = _Elements()
+    p.feed(page["body"])
+    p.close()
+    values = {}
+    for name, text in p.metrics:
+        values.setdefault(name, _number(text))
+    vals = [values.get(m) for m in METRICS]
+    total = None if any(v is None for v in vals) else sum(vals)
+    return ((p.h1 or "").strip() or None, *vals, total)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_material_impact_pages(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    fetches = _ok_pages(base, "material_index")
+    want = {p["page_id"]: _impacts(p) for p in fetches}
+    got = {r["page_id"]: tuple(r)[1:] for r in pages.index_material_impacts(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k]), k
+    latest = {}
+    for p in fetches:
+        if p["url"] not in latest or (p["fetched_at"], p["page_id"]) > (latest[p["url"]]["fetched_at"], latest[p["url"]]["page_id"]):
+            latest[p["url"]] = p
+    got = {r["url"]: tuple(r)[1:] for r in pages.impact_index_ingest(spark, base).collect()}
+    assert got.keys() == latest.keys()
+    for url, p in latest.items():
+        assert got[url] == pytest.approx(_impacts(p)), url
+
+
+def _embedded(body):
+    marker = "window.__PRODUCT__ = "
+    i = body.find(marker)
+    if i < 0:
+        return None
+    try:
+        obj, _ = json.JSONDecoder().raw_decode(body, i + len(marker))
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_embedded_product_json_and_flags(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = {}
+    for p in _ok_pages(base, "product"):
+        obj = _embedded(p["body"])
+        if obj is None:
+            continue
+        variants = obj.get("variants") or []
+        price = obj.get("price")
+        want[p["page_id"]] = (
+            obj.get("title"),
+            obj.get("vendor"),
+            price / 100 if isinstance(price, int) else None,
+            [v.get("color") for v in variants],
+            any(v.get("available") is True for v in variants),
+        )
+    got = {r["page_id"]: tuple(r)[1:] for r in pages.embedded_product_json(spark, base).collect()}
+    assert got == want
+    flags = {}
+    for p in _pages(base):
+        if p["body"] is None:
+            flags[p["page_id"]] = False
+            continue
+        e = _Elements()
+        e.feed(p["body"])
+        e.close()
+        flags[p["page_id"]] = any(any("product-detail" in c for c in cl) for cl in e.classes)
+    got = {r["page_id"]: r["is_product"] for r in pages.product_page_flags(spark, base).collect()}
+    assert got == flags
