@@ -615,3 +615,32 @@ def test_embedded_product_json_and_flags(spark, data_dir, scale):
         flags[p["page_id"]] = any(any("product-detail" in c for c in cl) for cl in e.classes)
     got = {r["page_id"]: r["is_product"] for r in pages.product_page_flags(spark, base).collect()}
     assert got == flags
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_feeds_and_availability(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want, avail = {}, {}
+    for page in _ok_pages(base, "feed"):
+        doc = _json(page["body"])
+        if not isinstance(doc, dict) or not isinstance(doc.get("products"), list):
+            continue
+        u = urlsplit(page["url"])
+        for i, p in enumerate(doc["products"]):
+            options = p.get("options") or []
+            sizes = next((o.get("values") or [] for o in options if (o.get("name") or "").lower() == "size"), [])
+            material = next(
+                ((o.get("values") or [None])[0] for o in options if (o.get("name") or "").lower() in ("fibre", "material", "fabric")),
+                None,
+            )
+            images = [s if s is None or not s.startswith("//") else "https:" + s for s in (im.get("src") for im in p.get("images") or [])]
+            available = any(v.get("available") is True for v in p.get("variants") or [])
+            url = f"{u.scheme}://{u.netloc}/products/{p.get('handle')}" if p.get("handle") is not None else None
+            want[(page["page_id"], url)] = (
+                p.get("title"), p.get("vendor"), sizes, material, 100.0 if material is not None else None, images, available
+            )
+            avail[(page["page_id"], i)] = available
+    got = {(r["page_id"], r["product_url"]): tuple(r)[2:] for r in pages.ingest_feeds(spark, base).collect()}
+    assert got == want
+    got = {(r["page_id"], r["position"]): r["available"] for r in pages.variant_availability(spark, base).collect()}
+    assert got == avail
