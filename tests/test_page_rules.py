@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import xml.etree.ElementTree as ET
 import unicodedata
@@ -644,3 +645,118 @@ def test_ingest_feeds_and_availability(spark, data_dir, scale):
     assert got == want
     got = {(r["page_id"], r["position"]): r["available"] for r in pages.variant_availability(spark, base).collect()}
     assert got == avail
+
+
+class _Blocks(HTMLParser):
+    """List items, composition sections and the process table of a page."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.stack, self.lis, self.sections, self.cells, self.materials, self.h1 = [], [], [], [], [], None
+        self.comp_depth = None
+
+    def _open(self, kind):
+        self.stack.append([kind, []])
+
+    def handle_starttag(self, tag, attrs):
+        if tag in VOID:
+            return
+        a = dict(attrs)
+        classes = (a.get("class") or "").split()
+        if "composition" in classes and self.comp_depth is None:
+            self.comp_depth = len(self.stack)
+        if tag == "ul" and "materials" in classes:
+            self._open("materials")
+        elif tag == "li":
+            self._open("li")
+        elif tag == "h4" and self.comp_depth is not None:
+            self._open("h4")
+        elif tag in ("th", "td"):
+            self._open(tag)
+        elif tag == "h1" and self.h1 is None:
+            self._open("h1")
+        else:
+            self._open(None)
+
+    def handle_endtag(self, tag):
+        if tag in VOID or not self.stack:
+            return
+        kind, text = self.stack.pop()
+        s = "".join(text)
+        if kind == "li":
+            self.lis.append(s)
+            if any(k == "materials" for k, _ in self.stack):
+                self.materials.append(s.strip())
+        elif kind == "h4":
+            self.sections.append([s.strip(), []])
+        elif kind in ("th", "td"):
+            self.cells.append((kind, s))
+        elif kind == "h1":
+            self.h1 = s
+        if self.comp_depth is not None and len(self.stack) == self.comp_depth:
+            self.comp_depth = None
+
+    def handle_data(self, data):
+        for _, text in self.stack:
+            text.append(data)
+        if self.comp_depth is not None and self.sections and not any(k == "h4" for k, _ in self.stack):
+            self.sections[-1][1].append(data)
+
+
+def _blocks(body):
+    p = _Blocks()
+    p.feed(body)
+    p.close()
+    return p
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_composition_sections_and_lines(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want, lines = {}, set()
+    for page in _ok_pages(base, "product"):
+        t = _Text()
+        t.feed(page["body"])
+        t.close()
+        text = unicodedata.normalize("NFKD", "".join(t.parts).replace("\n", " "))
+        i = text.find("OVERVIEW")
+        j = text.find("SPECS", i + len("OVERVIEW")) if i >= 0 else -1
+        overview = text[i + len("OVERVIEW") : j].strip() if i >= 0 and j >= 0 else None
+        b = _blocks(page["body"])
+        item = next((li for li in b.lis if "%" in li and ":" in li), None) or next((li for li in b.lis if "%" in li), None)
+        want[page["page_id"]] = (overview, item.strip() if item is not None else None)
+        for part, chunks in b.sections:
+            kept = [x.strip() for x in "".join(chunks).split("\n") if x.strip()]
+            lines |= {(page["page_id"], part, n, line) for n, line in enumerate(kept, 1)}
+    got = {r["page_id"]: (r["overview"], r["material_item"]) for r in pages.composition_sections(spark, base).collect()}
+    assert got == want
+    got = {tuple(r) for r in pages.part_section_lines(spark, base).collect()}
+    assert got == lines
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_index_process_impacts(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    names = ["Global Warming", "Eutrophication", "Water Scarcity", "Abiotic Resource Depletion"]
+    want = {}
+    for page in _ok_pages(base, "process_index"):
+        b = _blocks(page["body"])
+        values, key = {}, None
+        for kind, s in b.cells:
+            if kind == "th":
+                key = s.strip()
+            elif key is not None:
+                values.setdefault(key, s.strip())
+                key = None
+        try:
+            nums = [float(values[n]) for n in names]
+        except (KeyError, ValueError):
+            continue
+        if any(math.isnan(x) or math.isinf(x) for x in nums):
+            continue
+        want[page["page_id"]] = ((b.h1 or "").strip(), *nums, sum(nums), b.materials)
+    got = {r["page_id"]: tuple(r)[1:] for r in pages.index_process_impacts(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][-1] == want[k][-1], k
+        assert got[k][1:-1] == pytest.approx(want[k][1:-1]), k
