@@ -760,3 +760,47 @@ def test_index_process_impacts(spark, data_dir, scale):
     for k in want:
         assert got[k][0] == want[k][0] and got[k][-1] == want[k][-1], k
         assert got[k][1:-1] == pytest.approx(want[k][1:-1]), k
+
+
+class _Meta(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=False)
+        self.ld, self.og, self.in_ld = [], [], None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "script" and (a.get("type") or "").strip().lower() == "application/ld+json":
+            self.in_ld = []
+        elif tag == "meta" and (a.get("property") or "").startswith("og:"):
+            self.og.append((a["property"][3:], a.get("content")))
+
+    def handle_endtag(self, tag):
+        if tag == "script" and self.in_ld is not None:
+            self.ld.append("".join(self.in_ld))
+            self.in_ld = None
+
+    def handle_data(self, data):
+        if self.in_ld is not None:
+            self.in_ld.append(data)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_metadata(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = set()
+    for page in _pages(base):
+        if page["http_status"] != 200 or page["body"] is None:
+            continue
+        m = _Meta()
+        m.feed(page["body"])
+        m.close()
+        for text in m.ld:
+            doc = _json(text)
+            if not isinstance(doc, dict):
+                continue
+            for k, v in doc.items():
+                value = v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+                want.add((page["page_id"], "json-ld", k, value))
+        want |= {(page["page_id"], "opengraph", k, v) for k, v in m.og}
+    got = {tuple(r) for r in pages.page_metadata(spark, base).collect()}
+    assert got == want
