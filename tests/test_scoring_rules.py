@@ -148,3 +148,28 @@ def test_inferred_missing_materials(spark, data_dir, scale):
             want[k] = ("leather", 100.0)
     got = {r["record_id"]: (r["material"], r["pct"]) for r in classification.inferred_missing_materials(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_score_histograms(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    scaled = scoring.material_scaled_scores(spark, base).collect()
+    cols = [c for c in scaled[0].asDict() if c != "material_id"] if scaled else []
+    want = {}
+    for c in cols:
+        xs = [r[c] for r in scaled if r[c] is not None and not math.isnan(r[c])]
+        if not xs:
+            continue
+        lo, hi = min(xs), max(xs)
+        width = (hi - lo) / 11
+        counts = [0] * 11
+        for x in xs:
+            b = 10 if x == hi or width == 0 else min(int((x - lo) / width), 10)
+            counts[b] += 1
+        for b in range(11):
+            want[(c, b + 1)] = (lo + b * width, lo + (b + 1) * width, counts[b])
+    got = {(r["score"], r["bin"]): (r["lower"], r["upper"], r["n"]) for r in scoring.score_histograms(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][2] == want[k][2], k
+        assert got[k][:2] == pytest.approx(want[k][:2]), k
