@@ -153,3 +153,28 @@ def test_percent_scan_materials(spark, data_dir, scale):
     want = sorted((k, i, m, p) for k, t in _texts(base).items() for i, m, p in _scan(t))
     got = sorted(map(tuple, classification.percent_scan_materials(spark, base).collect()))
     assert got == want
+
+
+def _delimited(text):
+    pieces = regex.split(r" / | \+ |, | - |; | and ", text)
+    finer = []
+    for p in pieces:
+        if len(regex.findall(NUMBER, p)) > 1:
+            finer += regex.split(r"(?<=\p{L})\s+(?=\d)", p) if p.strip()[:1].isdigit() else regex.split(r"(?<=%)\s+(?=\p{L})", p)
+        else:
+            finer.append(p)
+    out = []
+    for p in finer:
+        nums = regex.findall(NUMBER, p)
+        name = _strip(regex.sub(r"\s+", " ", regex.sub(rf"{NUMBER}|%", " ", p))).lower()
+        if len(nums) == 1 and name:
+            out.append((name, float(nums[0].replace(",", "."))))
+    return [(i, n, p) for i, (n, p) in enumerate(out, 1)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delimited_material_split(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = sorted((k, i, n, p) for k, t in _texts(base).items() if t is not None and "\n" not in t for i, n, p in _delimited(t))
+    got = sorted(map(tuple, classification.delimited_material_split(spark, base).collect()))
+    assert got == want

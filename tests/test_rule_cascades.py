@@ -114,3 +114,31 @@ def test_shape_codes(spark, data_dir, scale):
         want[r["clothing_id"]] = (_first(name, coarse, _priority, 0), _first(name, fine, _priority, 0))
     got = {r["clothing_id"]: (r["coarse_code"], r["fine_code"]) for r in classification.shape_codes(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_validate_rules(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    rows = pq.read_table(os.path.join(base, "match_rules.parquet")).to_pylist()
+
+    def compiles(p):
+        try:
+            regex.compile(p)
+            return True
+        except regex.error:
+            return False
+
+    seen = {}
+    for r in rows:
+        seen[(r["rule_set"], r["priority"])] = seen.get((r["rule_set"], r["priority"]), 0) + 1
+    want = {
+        r["rule_id"]: (
+            r["rule_set"],
+            r["label"].strip(),
+            compiles(r["pattern"]) and (r["unless_pattern"] is None or compiles(r["unless_pattern"])),
+            seen[(r["rule_set"], r["priority"])] > 1,
+        )
+        for r in rows
+    }
+    got = {r["rule_id"]: tuple(r)[1:] for r in classification.validate_rules(spark, base).collect()}
+    assert got == want
