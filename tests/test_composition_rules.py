@@ -178,3 +178,27 @@ def test_delimited_material_split(spark, data_dir, scale):
     want = sorted((k, i, n, p) for k, t in _texts(base).items() if t is not None and "\n" not in t for i, n, p in _delimited(t))
     got = sorted(map(tuple, classification.delimited_material_split(spark, base).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_description_material_mining(spark, data_dir, scale):
+    from .test_rule_cascades import _rules
+
+    base = _base(data_dir, scale)
+    rules = _rules(base, "material")
+    rows = pq.read_table(os.path.join(base, "scraped_items.parquet"), columns=["record_id", "description"]).to_pylist()
+    want = {}
+    for r in rows:
+        desc = (r["description"] or "").lower()
+        if "%" not in desc:
+            continue
+        found = {}
+        for label, _, pat, _ in rules:
+            # A word is a run without white space or '%': a percentage never skips another.
+            m = regex.search(rf"({NUMBER})%\s*(?:[^\s%]+\s+){{0,2}}?(?:{pat.pattern})", desc)
+            if m:
+                found[label.strip()] = float(m.group(1).replace(",", "."))
+        for material, pct in found.items():
+            want[(r["record_id"], material)] = pct
+    got = {(r["record_id"], r["material_id"]): r["pct"] for r in classification.description_material_mining(spark, base).collect()}
+    assert got == want
