@@ -4,6 +4,7 @@ search responses, link indexes, sitemaps and impact-index pages."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ecoweave.operators import pages as P
 from ecoweave.session import side_path
@@ -14,9 +15,21 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base).shop_pages
 
 
+def split_fetch_status_job(spark: SparkSession, base: str, out_dir: str) -> dict[str, DataFrame]:
+    """Split product fetches into ok, unavailable and failed, written partitioned by status
+    (one folder per outcome), and store the failed urls as the retry list.  Returns both
+    tables, read back."""
+    status_dir, failed_dir = f"{out_dir}/fetch_status", f"{out_dir}/failed_urls"
+    P.fetch_status(_pages(spark, base)).write.partitionBy("status").parquet(status_dir)
+    written = spark.read.parquet(status_dir).select("page_id", "url", "status")
+    written.filter(F.col("status") == "failed").select("url").distinct().write.parquet(failed_dir)
+    return {"status": written, "failed_urls": spark.read.parquet(failed_dir)}
+
+
 def split_fetch_status(spark: SparkSession, base: str) -> DataFrame:
-    """Product fetches split into ok, unavailable and failed."""
-    return P.fetch_status(_pages(spark, base))
+    """Product fetches split into ok, unavailable and failed; the split and the failed urls
+    are written under the shared checkpoint folder."""
+    return split_fetch_status_job(spark, base, side_path(spark, "fetch-status"))["status"]
 
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
