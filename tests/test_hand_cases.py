@@ -145,3 +145,38 @@ def test_positions_in_a_hot_group_spread_over_partitions(spark):
     hot = sorted(u for b, u in got if b == "hot")
     assert [got[("hot", u)] for u in hot] == list(range(3000))
     assert sorted(got[("cold", f"v{i}")] for i in range(5)) == list(range(5))
+
+
+def test_rule_sheet_flattens_in_sheet_order(spark):
+    from ecoweave.functions.rules import first_match, flatten_rule_sheet, load_rule_set
+
+    # A made-up sheet: a label per line, pattern cells left to right, blanks and a display column.
+    sheet = spark.createDataFrame(
+        [(1, "Jackets", "Outerwear", "jacket", "", "blazer"), (2, "Jewelry", "Accessories", "ring", None, None), (3, "Shorts", "Bottoms", "short", "", "")],
+        "line int, label string, display string, c1 string, c2 string, c3 string",
+    )
+    rules = flatten_rule_sheet(sheet, "category", skip_cols=("display",))
+    got = [(r["label"], r["pattern"]) for r in rules.orderBy("priority").collect()]
+    assert got == [("Jackets", "jacket"), ("Jackets", "blazer"), ("Jewelry", "ring"), ("Shorts", "short")]
+    names = spark.createDataFrame([("Denim Jacket",), ("Drawstring Shorts",), ("Widget",)], "name string")
+    rs = load_rule_set(rules, "category")
+    labels = [r[0] for r in names.select(first_match(F.lower(F.col("name")), rs, default="other")).collect()]
+    # "drawstring" contains "ring", and the jewelry line comes first.
+    assert labels == ["Jackets", "Jewelry", "other"]
+
+
+def test_catalog_tsv_round_trip(spark, scratch_dir):
+    import os
+
+    from ecoweave.sources import csv as catalog_csv
+
+    # Made-up catalog rows with tabs, quotes and newlines inside fields.
+    g = spark.createDataFrame(
+        [("c1", 'Tee "Basic"', "soft\tcotton\nline two", "https://a.example/p/1", "9.99", "B", "R", ["Black"], ["S"], ["//img/1.jpg"])],
+        "clothing_id string, display_name string, description string, product_url string, price string, "
+        "brand_name string, retailer string, colors array<string>, sizes array<string>, image_urls array<string>",
+    ).withColumn("price", F.col("price").cast("decimal(12,2)"))
+    path = os.path.join(scratch_dir, "catalog-tsv")
+    catalog_csv.write_catalog_csv(g, path, sep="\t")
+    back = catalog_csv.read_catalog_csv(spark, path, sep="\t").collect()[0]
+    assert (back["display_name"], back["description"], str(back["price"])) == ('Tee "Basic"', "soft\tcotton\nline two", "9.99")
