@@ -225,6 +225,34 @@ def listing_page_plan(pages: DataFrame, per_page: int = LISTING_PAGE_SIZE) -> Da
     return ex.select("page_id", F.col("page_no").cast("int"), F.concat("url", sep, F.col("page_no").cast("string")).alias("page_url"))
 
 
+def listing_pager_plan(pages: DataFrame, pager_class: str = "pager") -> DataFrame:
+    """Page URLs to fetch per listing from its pager links, for listings that print no total.
+
+    The listing itself is page 1; every anchor inside an element of class ``pager`` adds its
+    href resolved against the listing url, numbered by its ``page`` query parameter (NULL when
+    the link carries none).  One row per (page_id, page_url).
+    """
+    p = fetched(pages, "listing")
+    hrefs = F.flatten(
+        F.transform(
+            H.elements_with_class(F.col("body"), pager_class),
+            lambda el: F.transform(H.elements(H.inner(el), "a"), lambda a: H.attr(a, "href")),
+        )
+    )
+    links = p.select("page_id", "url", F.explode(hrefs).alias("href")).filter(
+        F.col("href").isNotNull() & (F.trim("href") != "") & ~F.trim("href").startswith("#")
+    )
+    pager = links.select("page_id", H.resolve_url(F.col("url"), F.col("href")).alias("page_url"))
+    first = p.select("page_id", F.col("url").alias("page_url"))
+    page_no = F.regexp_extract("page_url", r"[?&]page=(\d+)", 1)
+    return (
+        first.withColumn("page_no", F.lit(1))
+        .unionByName(pager.withColumn("page_no", F.when(page_no != "", page_no.cast("int"))))
+        .dropDuplicates(["page_id", "page_url"])
+        .select("page_id", "page_no", "page_url")
+    )
+
+
 def product_page_flags(pages: DataFrame, marker: str = "product-detail") -> DataFrame:
     """Whether a page holds the product marker element (a class ``product-detail``)."""
     rx = rf"""(?is)<\w+\b[^>]*\sclass\s*=\s*["'](?:[^"']*\s)?{marker}(?:\s[^"']*)?["']"""

@@ -195,3 +195,8 @@ SELECT page_id, CAST(n AS INTEGER) AS page_no,
        url || CASE WHEN contains(url, '?') THEN '&page=' ELSE '?page=' END || CAST(n AS VARCHAR) AS page_url
 FROM l, range(1, greatest(CAST(ceil(total / 24.0) AS BIGINT), 1) + 1) t(n)
 """
+
+
+def listing_pager_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Page URLs per listing from its pager links."""
+    return P.listing_pager_plan(_pages(spark, base))

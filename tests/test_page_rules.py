@@ -804,3 +804,47 @@ def test_page_metadata(spark, data_dir, scale):
         want |= {(page["page_id"], "opengraph", k, v) for k, v in m.og}
     got = {tuple(r) for r in pages.page_metadata(spark, base).collect()}
     assert got == want
+
+
+class _Pager(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.depth, self.pager_depth, self.hrefs = 0, None, []
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag in VOID:
+            return
+        if self.pager_depth is None and "pager" in (a.get("class") or "").split():
+            self.pager_depth = self.depth
+        elif self.pager_depth is not None and tag == "a" and a.get("href") is not None:
+            self.hrefs.append(a["href"])
+        self.depth += 1
+
+    def handle_endtag(self, tag):
+        if tag in VOID:
+            return
+        self.depth -= 1
+        if self.pager_depth is not None and self.depth == self.pager_depth:
+            self.pager_depth = None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_listing_pager_plan(spark, data_dir, scale):
+    base = _base(data_dir, scale)
+    want = set()
+    for page in _ok_pages(base, "listing"):
+        want.add((page["page_id"], 1, page["url"]))
+        p = _Pager()
+        p.feed(page["body"])
+        p.close()
+        for h in p.hrefs:
+            if not h.strip() or h.strip().startswith("#"):
+                continue
+            url = urljoin(page["url"], h.strip())
+            if (page["page_id"], 1, url) in want:
+                continue
+            m = regex.search(r"[?&]page=(\d+)", url)
+            want.add((page["page_id"], int(m.group(1)) if m else None, url))
+    got = {tuple(r) for r in pages.listing_pager_plan(spark, base).collect()}
+    assert got == want
