@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from ecoweave.functions.dimensions import checked_broadcast
 from ecoweave.functions.text import lower_trim, round_half_up
-from ecoweave.operators.impact import material_score_table
 
 SCORE_COLS = ("score_globwarm", "score_eutrophication", "score_water", "score_resourcedepletion")
 
