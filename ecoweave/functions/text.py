@@ -33,7 +33,7 @@ def title_case(c: Column) -> Column:
     return F.when(
         c.isNotNull(),
         F.array_join(
-            F.transform(runs, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))),
+            F.transform(runs, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.regexp_extract(t, r"(?s)^.(.*)$", 1)))),
             "",
         ),
     )

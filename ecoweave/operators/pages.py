@@ -9,6 +9,7 @@ Python (entity decoding and NFKD), in Arrow batches.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -296,7 +297,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     og_rows = metas.filter(prop.startswith("og:")).select(
         "page_id",
         F.lit("opengraph").alias("syntax"),
-        F.substring(prop, 4, 1 << 20).alias("meta_key"),
+        F.regexp_replace(prop, "^og:", "").alias("meta_key"),
         H.decode_entities(H.attr(F.col("_m"), "content")).alias("meta_value"),
     )
     return ld_rows.unionByName(og_rows).distinct()
@@ -506,10 +507,10 @@ def search_hit_products(pages: DataFrame) -> DataFrame:
     ex = parsed.select("page_id", "url", F.posexplode("hits").alias("position", "h"))
     tags = F.coalesce(F.col("h.tags"), F.array().cast("array<string>"))
     after = lambda prefix: F.try_element_at(
-        F.transform(F.filter(tags, lambda t: t.startswith(prefix)), lambda t: F.substring(t, len(prefix) + 1, 1 << 20)),
+        F.transform(F.filter(tags, lambda t: t.startswith(prefix)), lambda t: F.regexp_replace(t, "^" + re.escape(prefix), "")),
         F.lit(1),
     )
-    cats = F.transform(F.filter(tags, lambda t: t.startswith("category:")), lambda t: F.lower(F.substring(t, 10, 1 << 20)))
+    cats = F.transform(F.filter(tags, lambda t: t.startswith("category:")), lambda t: F.lower(F.regexp_replace(t, "^category:", "")))
     gift = F.exists(cats, lambda c: (F.instr(c, "gift card") > 0) | (F.instr(c, "donation") > 0))
     return ex.select(
         "page_id",
