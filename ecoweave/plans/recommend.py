@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import images, recommend, similarity
-from ecoweave.plans.scoring import score_catalog_frame
+from ecoweave.plans.scoring import score_catalog_job
+from ecoweave.session import side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -19,7 +20,9 @@ def best_alternatives(spark: SparkSession, base: str) -> DataFrame:
 def rescored_best_alternatives(spark: SparkSession, base: str) -> DataFrame:
     """Score the catalog afresh, then each product's three best-scoring alternatives."""
     t = Tables(spark, base)
-    fresh = score_catalog_frame(t).select("clothing_id", F.col("overall_score").alias("fresh_score"))
+    # The fresh scores are published as a snapshot first; ranking reads the written table.
+    scores = score_catalog_job(spark, base, side_path(spark, "rescored-catalog"))["scores"]
+    fresh = scores.select("clothing_id", F.col("overall_score").alias("fresh_score"))
     g = t.garments.drop("overall_score").join(fresh, "clothing_id", "left")
     return recommend.best_alternatives(g, k=3, score_col="fresh_score")
 

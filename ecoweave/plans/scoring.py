@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import composition, impact, scoring
+from ecoweave.session import side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -117,9 +118,20 @@ def score_catalog_frame(t: Tables) -> DataFrame:
     )
 
 
+def score_catalog_job(spark: SparkSession, base: str, out_dir: str) -> dict[str, DataFrame]:
+    """Score the catalog and publish it: the scored snapshot and, for review, the products left
+    unscored with their reason.  Returns both tables, read back."""
+    scores_dir, unscored_dir = f"{out_dir}/scores", f"{out_dir}/unscored"
+    score_catalog_frame(Tables(spark, base)).write.parquet(scores_dir)
+    snapshot = spark.read.parquet(scores_dir)
+    snapshot.filter(F.col("reason").isNotNull()).select("clothing_id", "reason").write.parquet(unscored_dir)
+    return {"scores": snapshot, "unscored": spark.read.parquet(unscored_dir)}
+
+
 def score_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Score every catalog product; unscored products carry a reason."""
-    return score_catalog_frame(Tables(spark, base))
+    """Score every catalog product; unscored products carry a reason.  The snapshot and the
+    review list are written under the shared checkpoint folder."""
+    return score_catalog_job(spark, base, side_path(spark, "score-catalog"))["scores"]
 
 
 def garment_footprint(spark: SparkSession, base: str) -> DataFrame:

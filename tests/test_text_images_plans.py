@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ecoweave.operators import composition, images, recommend, similarity
 from ecoweave.plans import recommend as recommend_jobs
 from ecoweave.plans import scoring as scoring_jobs
+from ecoweave.sources.tables import Tables
 
 
 def _items(spark, texts):
@@ -237,7 +238,7 @@ def _plan(df) -> str:
 
 
 def test_scoring_runs_without_python(spark, data_dir):
-    plan = _plan(scoring_jobs.score_catalog(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(scoring_jobs.score_catalog_frame(Tables(spark, os.path.join(data_dir, "sf0.001"))))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
