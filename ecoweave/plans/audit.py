@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ecoweave.operators import audit
 from ecoweave.operators.classify import shape_codes as shape_codes_of
+from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -58,18 +59,20 @@ def distinct_records(spark: SparkSession, base: str) -> DataFrame:
 def scrape_batch_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Known product URLs with first record, first and last scrape and scrape count.
 
-    The raw records are folded into the stored scrape log (here: from empty) and the summary
-    is read from the merged log.
+    The raw records are folded into the scrape log (here: from empty), the merged log keyed
+    on product_url is stored, and the summary is read from the stored log.
     """
     log = audit.merge_scrape_log(None, Tables(spark, base).scraped_items)
-    return audit.scrape_summary(log)
+    stored = publish(spark, "scrape-log", {"log": log})["log"]
+    return audit.scrape_summary(stored)
 
 
 def publish_scores(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog with the newest computed score of every updated product."""
-    t = Tables(spark, base)
-    snap, _ = audit.apply_score_updates(t.garments, t.score_updates)
-    return snap.select("clothing_id", "overall_score", "updated")
+    """The catalog with the newest computed score of every updated product, published: keys
+    checked, staging table, snapshot and the report of updates that match no product are
+    written under the shared checkpoint folder."""
+    out = publish_scores_job(spark, base, side_path(spark, "publish-scores"))
+    return out["snapshot"].select("clothing_id", "overall_score", "updated")
 
 
 def warehouse_format(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ecoweave.functions import rules as R
 from ecoweave.functions.text import NULL_LIKE
 from ecoweave.operators import classify, composition
+from ecoweave.session import publish
 from ecoweave.sources.tables import Tables
 
 
@@ -83,9 +84,13 @@ def drop_ancillary_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def composition_rows(spark: SparkSession, base: str) -> DataFrame:
-    """One row per material item of each record's composition text."""
-    rows, _ = composition.composition_rows(Tables(spark, base).scraped_items)
-    return rows
+    """One row per material item of each record's composition text; records dropped whole are
+    written to a reject table with their reason."""
+    parsed = composition.parsed_compositions(Tables(spark, base).scraped_items)
+    # The parse feeds both outputs, so it is stored once and both are derived from it.
+    staged = publish(spark, "composition-parse", {"parsed": parsed})["parsed"]
+    rows, rejects = composition.composition_rows_from(staged), composition.composition_rejects_from(staged)
+    return publish(spark, "composition-rows", {"rows": rows, "rejects": rejects})["rows"]
 
 
 def percent_scan_materials(spark: SparkSession, base: str) -> DataFrame:
@@ -100,10 +105,11 @@ def inferred_missing_materials(spark: SparkSession, base: str) -> DataFrame:
 
 
 def description_material_mining(spark: SparkSession, base: str) -> DataFrame:
-    """Material percentages mined from product descriptions."""
+    """Material percentages mined from product descriptions; records without a hit are
+    written to a review table."""
     t = Tables(spark, base)
-    hits, _ = composition.description_material_mining(t.scraped_items, t.match_rules)
-    return hits
+    hits, misses = composition.description_material_mining(t.scraped_items, t.match_rules)
+    return publish(spark, "description-mining", {"hits": hits, "review": misses})["hits"]
 
 
 def delimited_material_split(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import pages as P
-from ecoweave.session import side_path
+from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -130,9 +130,9 @@ def variant_availability(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_feeds(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised product rows from storefront feeds."""
-    rows, _ = P.ingest_feeds(_pages(spark, base))
-    return rows
+    """Normalised product rows from storefront feeds; unparsable pages go to a reject table."""
+    rows, rejects = P.ingest_feeds(_pages(spark, base))
+    return publish(spark, "ingest-feeds", {"products": rows, "rejects": rejects})["products"]
 
 
 def search_hit_products(spark: SparkSession, base: str) -> DataFrame:
@@ -151,15 +151,17 @@ def sitemap_image_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expand_sitemaps(spark: SparkSession, base: str) -> DataFrame:
-    """Leaf url entries reachable from the root sitemap indexes."""
-    rows, _ = P.expand_sitemaps(_pages(spark, base))
-    return rows
+    """Leaf url entries reachable from the root sitemap indexes; listed sitemap urls without a
+    stored fetch are written beside them."""
+    rows, unstored = P.expand_sitemaps(_pages(spark, base))
+    return publish(spark, "expand-sitemaps", {"entries": rows, "unstored": unstored})["entries"]
 
 
 def crawl_sitemaps(spark: SparkSession, base: str) -> DataFrame:
-    """Reachable product URLs with images, from stored sitemaps."""
-    rows, _ = P.crawl_sitemaps(_pages(spark, base))
-    return rows
+    """Reachable product URLs with images, from stored sitemaps; unreachable, unstored and
+    failed sitemap urls are written beside them."""
+    rows, problems = P.crawl_sitemaps(_pages(spark, base))
+    return publish(spark, "crawl-sitemaps", {"products": rows, "problems": problems})["products"]
 
 
 def product_page_records(spark: SparkSession, base: str) -> DataFrame:

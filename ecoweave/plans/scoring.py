@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import composition, impact, scoring
-from ecoweave.session import side_path
+from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -34,8 +34,10 @@ def material_scaled_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def material_score_table(spark: SparkSession, base: str) -> DataFrame:
-    """The material dimension read by the product scorer."""
-    return impact.material_score_table(Tables(spark, base).material_impacts)
+    """The material dimension read by the product scorer, written as a table; rows that fail
+    scaling are kept and flagged (``matched`` false)."""
+    table = impact.material_score_table(Tables(spark, base).material_impacts)
+    return publish(spark, "material-score-table", {"materials": table})["materials"]
 
 
 def material_facts_join(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +46,9 @@ def material_facts_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_histograms(spark: SparkSession, base: str) -> DataFrame:
-    """Equal-width histograms of the scaled scores."""
-    hist, _ = impact.score_histograms(Tables(spark, base).material_impacts)
-    return hist
+    """Equal-width histograms of the scaled scores; the box statistics are written beside them."""
+    hist, box = impact.score_histograms(Tables(spark, base).material_impacts)
+    return publish(spark, "score-histograms", {"histograms": hist, "box": box})["histograms"]
 
 
 def _blend(t: Tables) -> DataFrame:

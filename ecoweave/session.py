@@ -65,3 +65,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and continue from it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def publish(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table of one job run to a fresh folder under the shared checkpoint folder and
+    return them read back, so side outputs (rejects, review lists) are stored, not just planned."""
+    root = side_path(spark, name)
+    out = {}
+    for key, df in tables.items():
+        path = os.path.join(root, key)
+        df.write.parquet(path)
+        out[key] = spark.read.parquet(path)
+    return out
