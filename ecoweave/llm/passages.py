@@ -19,6 +19,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ecoweave.llm.hashing import changes, inside, runs_of, slices, smallest, word_bounds, word_hashes
 from ecoweave.llm.recurrence import held, recurring_entries, recurring_filter
@@ -108,16 +110,20 @@ def locate(texts: list[list[str]], phrases: set[str]) -> list[np.ndarray]:
     return out
 
 
-def drop_recurring_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+def drop_recurring_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts anywhere else.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept`` (the remaining words joined by one
     space) and ``kept_sha256`` for every row with an id.  Windows are judged on the input.  Texts
     that are null, empty or shorter than a window lose nothing; null counts as empty; equal texts
-    lose all they share; an empty table gives no rows.  Other columns are not read.
+    lose all they share; an empty table gives no rows.  Columns named in ``carry`` come along
+    unchanged in the struct ``carried``; others are not read.
     """
-    docs = id_and_text(docs, id_col, text_col)
-    runs = recurring_windows(docs, window)
+    carried = F.struct(*carry) if carry else F.lit(None).cast("struct<none: int>")
+    whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), carried.alias("carried"))
+    runs = recurring_windows(id_and_text(docs, id_col, text_col), window)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +146,12 @@ def drop_recurring_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
                         pa.array([int(x.sum()) for x in covered], pa.int64()),
                         pa.array(kept, pa.string()),
                         pa.array([hashlib.sha256(x.encode()).hexdigest() for x in kept], pa.string()),
+                        part.column("carried"),
                     ],
-                    ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"],
+                    schema.names,
                 )
 
-    return docs.join(runs, "doc_id", "left").mapInArrow(stream, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
+    schema.add(whole.schema["carried"])
+    found = whole.where("doc_id is not null").join(runs, "doc_id", "left").mapInArrow(stream, schema)
+    return found if carry else found.drop("carried")

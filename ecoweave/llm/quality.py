@@ -26,7 +26,7 @@ _LEAST = 20
 FEATURES = (
     "log_bytes", "log_words", "word_length", "capitals", "digits", "sentence_marks", "exclamations",
     "other_symbols", "beyond_ascii", "distinct_words", "repeated_neighbours", "most_frequent_word", "lines",
-)
+)
 _RANGE = np.arange(256)
 _CLASSES = [
     (_RANGE >= 65) & (_RANGE <= 90),
