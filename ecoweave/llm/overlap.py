@@ -52,7 +52,7 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shared_counts(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_shingles``, and ``n_shared``, those that occur in another document too."""
+    """Per document: ``n_shingles``, and ``n_shared``, those that occur in another document too (or slightly more)."""
 
     def entries(batch: pa.RecordBatch):
         ids = np.asarray(batch.column(0).to_numpy(zero_copy_only=False), np.int64)
@@ -67,7 +67,7 @@ def shared_counts(docs: DataFrame) -> DataFrame:
         total = np.add.reduceat(vals, at) if len(at) else vals
         return pa.table({"doc_id": owners[at], "n_shingles": total >> 32, "n_shared": total & _LOW})
 
-    return recurring_entries(docs, entries, fold, "doc_id long, n_shingles long, n_shared long")
+    return recurring_entries(docs, entries, fold, "doc_id long, n_shingles long, n_shared long", totals=True)
 
 
 def _id_set(ids: DataFrame) -> np.ndarray:
@@ -84,7 +84,11 @@ def _id_set(ids: DataFrame) -> np.ndarray:
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The n-gram sets of the given documents, with a fingerprint and three smallest hashes each."""
+    """The n-gram sets of the given documents, with a fingerprint and three smallest hashes each.
+
+    Large ids may bring in a few other documents, which changes no result.  N-grams keep the upper 32
+    bits of their hash: two usual documents then seem to share a ten-thousandth n-gram too many.
+    """
     wanted = docs.sparkSession.sparkContext.broadcast(_id_set(ids))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +105,12 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     pa.array([len(g) for _, g in rows], pa.int64()),
                     pa.array(prints, pa.list_(pa.int64())),
                     pa.array(lows, pa.list_(pa.int64())),
-                    pa.array([g.view(np.int64) for _, g in rows], pa.list_(pa.int64())),
+                    pa.array([(g >> np.uint64(32)).astype(np.uint32).view(np.int32) for _, g in rows], pa.list_(pa.int32())),
                 ],
                 ["doc_id", "n", "print", "lows", "grams"],
             )
 
-    sets = docs.mapInArrow(read, "doc_id long, n long, print array<long>, lows array<long>, grams array<long>")
-    return sets.join(ids.select("doc_id"), "doc_id", "left_semi")
+    return docs.mapInArrow(read, "doc_id long, n long, print array<long>, lows array<long>, grams array<int>")
 
 
 def overlap_links(sizes: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -135,8 +138,8 @@ def overlap_links(sizes: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> Ite
 def _block_links(sets: DataFrame) -> DataFrame:
     """Links among documents with a smallest hash in common, a block at a time around the first."""
     lows = sets.select("doc_id", F.posexplode("lows").alias("k", "low"))
-    first = lows.groupBy("k", "low").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    near = lows.join(first, ["k", "low"]).where("doc_id != centre").groupBy("centre", "doc_id").agg(F.max("n").alias("n"))
+    first = lows.groupBy("k", "low").agg(F.min("doc_id").alias("centre"))
+    near = lows.join(first, ["k", "low"]).groupBy("doc_id").agg(F.min("centre").alias("centre")).where("doc_id != centre")
     parts = near.groupBy("centre").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
     near = near.join(parts, "centre").select("centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     centres = near.select("centre", F.col("centre").alias("doc_id"), "part").distinct()
@@ -173,11 +176,16 @@ def _links_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """
     sets = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "doc_id"))
-    held = sets.select("doc_id", "component", "n", F.explode("grams").alias("gram"))
+    # Sets are in order of hash, whose first n-grams by the same rule tell who can be concerned at all.
+    prefix = F.slice("grams", 1, (F.col("n") - F.ceil(ALIKE * F.col("n") / OF) + 1).cast("int"))
+    some = sets.select("doc_id", "component", F.explode(prefix).alias("gram"))
+    mixed = some.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    sets = stored(sets.join(some.join(mixed, "gram", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"), "concerned")
+    held = sets.select("doc_id", "component", F.explode("grams").alias("gram"))
     mixed = held.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("df")).where("x != y")
-    held = held.join(mixed.select("gram", "df"), "gram")
-    enough = held.groupBy("doc_id", "n").agg(F.count("*").alias("m")).where(OF * F.col("m") >= ALIKE * F.col("n"))
-    held = stored(held.join(enough.select("doc_id", "m"), "doc_id"), "mixed")
+    held = stored(held.join(mixed.select("gram", "df"), "gram"), "mixed")
+    enough = held.groupBy("doc_id").agg(F.count("*").alias("m")).join(sets.select("doc_id", "n"), "doc_id")
+    held = held.join(enough.where(OF * F.col("m") >= ALIKE * F.col("n")), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("df", "gram")
     # Missing n-grams count as the rarest: they use up places of the prefix.
     place = F.row_number().over(rarest) + F.col("n") - F.col("m")
@@ -207,7 +215,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Equal sets are represented by their first document from here on.
     first = sets.groupBy("print", "n").agg(F.min("doc_id").alias("first"))
     copies = stored(sets.select("doc_id", "print", "n").join(first, ["print", "n"]).select("doc_id", "first"), "copies")
-    sets = sets.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    sets = sets.select("doc_id", "n", "lows", "grams").join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    sets = stored(sets, "distinct-sets")
     inner = stored(_block_links(sets), "block-links")
     groups = connected_components(inner)
     links = inner.unionByName(_links_between(sets, groups)).unionByName(copies.where("doc_id != first").toDF("a", "b"))

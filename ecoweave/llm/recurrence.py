@@ -121,18 +121,31 @@ def by_owner(found: DataFrame, fold: Callable[[np.ndarray, np.ndarray], pa.Table
     return found.groupBy("block").applyInArrow(gather, schema)
 
 
+def _added_up(owners: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry for each document, with the sum of its values."""
+    order = np.argsort(owners, kind="stable")
+    at = changes(owners[order])
+    return owners[order][at], np.add.reduceat(vals[order], at) if len(at) else vals
+
+
 def recurring_entries(
     docs: DataFrame,
     entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]],
     fold: Callable[[np.ndarray, np.ndarray], pa.Table],
     schema: str,
+    totals: bool = False,
 ) -> DataFrame:
     """Entries (document, value) whose key occurs at least twice, brought together by document.
 
     ``entries_of`` gives keys, documents and values of a batch, then documents and values that
     count in any case.  ``fold`` gets documents in order with their values and makes the rows.
+
+    With ``totals``, only the sum of each document's values matters, and may be slightly high: values
+    are added up on the way, and keys travel as the 32 bits after those that choose the block.  As
+    blocks grow in number with the input, about one key in a thousand meets another at any size.
     """
     bits = block_bits(docs)
+    kind = np.uint32 if totals else np.uint64
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +153,10 @@ def recurring_entries(
             order = np.argsort(keys)
             keys, owners, vals = keys[order], owners[order], vals[order]
             twice = _repeated(keys)
-            yield known_rows(np.concatenate([sure, owners[twice]]), np.concatenate([sure_vals, vals[twice]]), int(keys[0] >> np.uint64(40)) if len(keys) else 0, bits)
+            sure, sure_vals = np.concatenate([sure, owners[twice]]), np.concatenate([sure_vals, vals[twice]])
+            if totals:
+                sure, sure_vals = _added_up(sure, sure_vals)
+            yield known_rows(sure, sure_vals, int(keys[0] >> np.uint64(40)) if len(keys) else 0, bits)
             first = np.zeros(len(keys), bool)
             first[changes(keys)] = True
             # Of a key that this batch holds twice, one entry without a document goes on.
@@ -148,17 +164,21 @@ def recurring_entries(
             keys, vals = keys[first], vals[first]
             at = _cuts(keys, bits)
             full = np.flatnonzero(np.diff(at))
-            yield _rows(full, keys, owners, vals, np.append(at[full], len(keys)))
+            # Documents in order within a block compress well.
+            order = np.lexsort((owners, np.repeat(np.arange(len(at) - 1), np.diff(at))))
+            keys = (keys[order] << np.uint64(bits) >> np.uint64(32)).astype(kind) if totals else keys[order]
+            yield _rows(full, keys, owners[order], vals[order], np.append(at[full], len(keys)))
 
     def match(table: pa.Table) -> pa.Table:
         keyed = table.filter(table.column("keys").is_valid())
         known = table.filter(table.column("keys").is_null())
-        keys = _joined(keyed, "keys", np.uint64)
+        keys = _joined(keyed, "keys", kind)
         order = np.argsort(keys)
         order = order[_repeated(keys[order])]
         owners, vals = _joined(keyed, "docs", np.int64)[order], _joined(keyed, "vals", np.int64)[order]
         real = owners != _NOBODY
         owners = np.concatenate([owners[real], _joined(known, "docs", np.int64)])
-        return pa.Table.from_batches([to_owners(owners, np.concatenate([vals[real], _joined(known, "vals", np.int64)]), bits)])
+        vals = np.concatenate([vals[real], _joined(known, "vals", np.int64)])
+        return pa.Table.from_batches([to_owners(*(_added_up(owners, vals) if totals else (owners, vals)), bits)])
 
     return by_owner(docs.mapInArrow(send, ENTRIES).groupBy("block").applyInArrow(match, ENTRIES), fold, schema)
