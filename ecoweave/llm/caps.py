@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecoweave.llm.components import connected_components
+from ecoweave.llm.components import connected_components, smallest_reached
 from ecoweave.llm.tables import stored
 from ecoweave.llm.vectors import usable_vectors
 
@@ -124,11 +124,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 new = (has @ has.T)[a, b] == 0
                 a, b = a[new], b[new]
         n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        low, before = np.arange(len(ids)), None
-        while before is None or (low != before).any():  # each takes the smallest row that its links reach
-            before, least = low.copy(), np.minimum(low[a], low[b])
-            np.minimum.at(low, a, least)
-            np.minimum.at(low, b, least)
+        low = smallest_reached(a, b, len(ids))
         linked = np.flatnonzero(n)
         return pa.table({"vec_id": ids[linked], "n": n[linked].astype(np.int64), "to": ids[low[linked]]})
 

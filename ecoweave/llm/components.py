@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecoweave.llm.tables import stored
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows, the smallest row that the links between ``a`` and ``b`` reach."""
+    low, before = np.arange(n), None
+    while before is None or (low != before).any():
+        before, least = low.copy(), np.minimum(low[a], low[b])
+        np.minimum.at(low, a, least)
+        np.minimum.at(low, b, least)
+        low = low[low]
+    return low
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id.
 

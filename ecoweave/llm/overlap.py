@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ecoweave.llm.components import connected_components
+from ecoweave.llm.components import connected_components, smallest_reached
 from ecoweave.llm.hashing import LOWER, mix, runs_of, slices, word_bounds, word_hashes
 from ecoweave.llm.recurrence import recurring_entries
 from ecoweave.llm.tables import id_and_text, stored
@@ -26,7 +26,7 @@ WORDS = 5
 #: Similarity as a fraction of whole numbers, so that the bound itself counts exactly.
 ALIKE, OF = 75, 100
 #: Documents multiplied at once: the block of overlap counts has this many rows and columns.
-BLOCK = 512
+BLOCK = 1024
 #: Ids fall into a bit set of this many bits (8 MB).
 ID_BITS = 1 << 26
 _LOW = 0xFFFFFFFF
@@ -113,8 +113,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, n long, print array<long>, lows array<long>, grams array<int>")
 
 
-def overlap_links(sizes: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Multiply a block of the incidence matrix with its transpose; yield the pairs alike enough.
+def overlap_links(sizes: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multiply a block of the incidence matrix with its transpose; return the pairs alike enough.
 
     ``rows`` and ``grams`` are the entries of the matrix.  Counts add up n-gram by n-gram.
     """
@@ -132,7 +132,20 @@ def overlap_links(sizes: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> Ite
         counts += dense @ dense.T
     counts = np.rint(counts).astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - counts
-    yield from zip(*(x.tolist() for x in np.nonzero(np.triu(OF * counts >= ALIKE * union, 1))), strict=True)
+    return np.nonzero(np.triu(OF * counts >= ALIKE * union, 1))
+
+
+def _multiplied(members: DataFrame, *keys: str) -> DataFrame:
+    """Multiply each group of documents (``doc_id``, ``n``, ``grams``); a link joins each to the first it reaches."""
+
+    def multiply(table: pa.Table) -> pa.Table:
+        ids, sizes = (table.column(c).to_numpy() for c in ("doc_id", "n"))
+        a, b = overlap_links(sizes, np.repeat(np.arange(len(ids)), sizes), table.column("grams").combine_chunks().flatten().to_numpy())
+        low = smallest_reached(a, b, len(ids))
+        linked = np.flatnonzero(low != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[low[linked]]})
+
+    return members.groupBy(*keys).applyInArrow(multiply, "a long, b long")
 
 
 def _block_links(sets: DataFrame) -> DataFrame:
@@ -140,39 +153,20 @@ def _block_links(sets: DataFrame) -> DataFrame:
     lows = sets.select("doc_id", F.posexplode("lows").alias("k", "low"))
     first = lows.groupBy("k", "low").agg(F.min("doc_id").alias("centre"))
     near = lows.join(first, ["k", "low"]).groupBy("doc_id").agg(F.min("centre").alias("centre")).where("doc_id != centre")
-    parts = near.groupBy("centre").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
+    parts = near.groupBy("centre").agg(F.ceil(F.count("*") / (BLOCK // 4)).alias("parts"))
     near = near.join(parts, "centre").select("centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     centres = near.select("centre", F.col("centre").alias("doc_id"), "part").distinct()
     members = near.unionByName(centres).join(sets.select("doc_id", "n", "grams"), "doc_id")
-
-    def multiply(table: pa.Table) -> pa.Table:
-        ids, sizes = (table.column(c).to_numpy() for c in ("doc_id", "n"))
-        grams = table.column("grams").combine_chunks()
-        found = []
-        for lo in range(0, len(ids), BLOCK):  # a part is larger than a block only by chance
-            own = np.unique(np.concatenate([np.flatnonzero(ids == table.column("centre")[0].as_py()), np.arange(lo, min(len(ids), lo + BLOCK))]))
-            lists = grams.take(pa.array(own))
-            rows = np.repeat(np.arange(len(own)), sizes[own])
-            group = np.arange(len(own))
-            for a, b in overlap_links(sizes[own], rows, lists.flatten().to_numpy()):
-                while group[a] != a:
-                    a = group[a]
-                while group[b] != b:
-                    b = group[b]
-                if a != b:
-                    group[max(a, b)] = min(a, b)
-                    found.append((ids[own[a]], ids[own[b]]))
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
-
-    return members.groupBy("centre", "part").applyInArrow(multiply, "a long, b long")
+    return _multiplied(members, "centre", "part")
 
 
 def _links_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between different groups, complete.
 
     All that such a pair has in common are n-grams held by several groups.  Documents with fewer
-    of them than the bound drop out.  The others meet on their rarest such n-grams: of ``n``, the
-    first ``n - ceil(t n) + 1`` must hold one of any similar document.
+    of them than the bound drop out.  The others are similar only if they share one of their rarest
+    such n-grams: of ``n``, the first ``n - ceil(t n) + 1``.  Documents joined by those are a family,
+    whose blocks are multiplied two by two.
     """
     sets = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "doc_id"))
@@ -190,14 +184,15 @@ def _links_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     # Missing n-grams count as the rarest: they use up places of the prefix.
     place = F.row_number().over(rarest) + F.col("n") - F.col("m")
     prefix = held.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(ALIKE * F.col("n") / OF) + 1)
-    a = prefix.select("gram", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = prefix.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    alike = (F.col("ca") < F.col("cb")) & (OF * F.least("na", "nb") >= ALIKE * F.greatest("na", "nb"))
-    pairs = a.join(b, "gram").where(alike).select("a", "b", "na", "nb").distinct()
-    own = sets.select("doc_id", "grams")
-    pairs = pairs.join(own.toDF("a", "ga"), "a").join(own.toDF("b", "gb"), "b")
-    common = F.size(F.array_intersect("ga", "gb"))
-    return pairs.where(OF * common >= ALIKE * (F.col("na") + F.col("nb") - common)).select("a", "b")
+    first = prefix.groupBy("gram").agg(F.min("doc_id").alias("first"))
+    families = connected_components(prefix.join(first, "gram").select("doc_id", "first")).toDF("doc_id", "family")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / (BLOCK // 2)).cast("int").alias("blocks"))
+    own = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    # Every two blocks of a family are multiplied together, which covers each block by itself too.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
+    met = own.select("doc_id", "family", "own", F.explode(others).alias("other"))
+    met = met.select("doc_id", "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    return _multiplied(met.join(sets.select("doc_id", "n", "grams"), "doc_id"), "family", "x", "y")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

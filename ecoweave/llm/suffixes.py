@@ -1,6 +1,6 @@
 """Removal of byte strings that recur anywhere in a corpus, by column-wise suffix sorting.
 
-Equal 200-byte windows choose the same 16-byte gram, their anchor, in the same place, so it is
+Equal 200-byte windows choose the same 64-byte gram, their anchor, in the same place, so it is
 enough to compare windows around equal anchors:
 
 1. Anchors that occur once in the corpus drop out with all windows they stand for.
@@ -30,7 +30,7 @@ from ecoweave.llm.recurrence import ENTRIES, block_bits, by_owner, held, known_r
 from ecoweave.llm.tables import id_and_text
 
 WINDOW = 200
-GRAM = 16
+GRAM = 64
 _SLICE = 1 << 20
 _NOBODY = np.int64(np.iinfo(np.int64).min)
 _HEAD = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i4"), ("left", "<i4")])
@@ -39,11 +39,13 @@ _RUN_BITS = 12
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """Hash of the 16 bytes from each place on."""
+    """Hash of the 64 bytes from each place on: too many to recur by chance, as common phrases do."""
     if len(data) < GRAM:
         return np.empty(0, np.uint64)
-    eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    return mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + (eight[8:] ^ (eight[8:] >> np.uint64(29))))
+    out = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    for size in (8, 16, 32):
+        out = out[:-size] * np.uint64(0x9E3779B97F4A7C15) + (out[size:] ^ (out[size:] >> np.uint64(29)))
+    return mix(out)
 
 
 def recurring_columns(text: np.ndarray, sizes: np.ndarray, left: np.ndarray, window: int) -> np.ndarray:
