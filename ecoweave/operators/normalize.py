@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from ecoweave.functions.composition import NUMBER, strip_ws
 from ecoweave.functions.text import NULL_LIKE, clean_name, is_null_like, null_if_null_like, title_case
 from ecoweave.operators.classify import category_column, distinct_records
+from ecoweave.session import cut_lineage
 
 # Brand aliases: lower-cased printed name -> canonical brand.
 DEFAULT_BRAND_ALIASES = {"fenwick": "Fenwick Lane"}
@@ -243,6 +244,8 @@ def ranked_within_groups(df: DataFrame, keys: list[str], order: str, partitions:
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn("_pid", F.spark_partition_id())
+    # Both uses below must see the same partitions, which a second sampling of the ranges may change.
+    ranged = cut_lineage(ranged)
     local = F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(order)) - 1
     ranked = ranged.withColumn("_local", local)
     counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))

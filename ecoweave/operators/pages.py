@@ -93,7 +93,7 @@ def first_where(arr: Column, key: str, value, field: str) -> Column:
 def fetch_status(pages: DataFrame) -> DataFrame:
     """Product fetches as ok, unavailable (sold out) or failed (error status or empty body)."""
     p = pages.filter(F.col("kind") == "product")
-    failed = (F.col("http_status") != OK) | F.col("body").isNull() | (F.trim("body") == "")
+    failed = (F.col("http_status") != OK) | F.col("body").isNull() | ~F.col("body").rlike(r"\S")
     low = F.lower("body")
     status = (
         F.when(failed, "failed")

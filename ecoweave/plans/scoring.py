@@ -126,7 +126,8 @@ def score_catalog_job(spark: SparkSession, base: str, out_dir: str) -> dict[str,
     scores_dir, unscored_dir = f"{out_dir}/scores", f"{out_dir}/unscored"
     score_catalog_frame(Tables(spark, base)).write.parquet(scores_dir)
     snapshot = spark.read.parquet(scores_dir)
-    snapshot.filter(F.col("reason").isNotNull()).select("clothing_id", "reason").write.parquet(unscored_dir)
+    reason = F.coalesce("reason", F.lit("no circularity score"))
+    snapshot.filter(F.col("overall_score").isNull()).select("clothing_id", reason.alias("reason")).write.parquet(unscored_dir)
     return {"scores": snapshot, "unscored": spark.read.parquet(unscored_dir)}
 
 

@@ -29,7 +29,7 @@ from ecoweave.sources.tables import SHOP_PAGES_SCHEMA
 
 def usable_fetch(df: DataFrame) -> DataFrame:
     """The bookkeeping columns of product fetches, with ``usable`` for a 200 with a body."""
-    usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & (F.trim("body") != "")
+    usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & F.col("body").rlike(r"\S")
     return df.filter(F.col("kind") == "product").select("page_id", "url", "fetched_at", usable.alias("usable"))
 
 
