@@ -18,7 +18,7 @@ from ecoweave.llm.hashing import changes
 #: Bits of the filter of recurring keys: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 26
 #: Bound on the number of hot keys, and the least places of one.
-HOT_KEYS, HOT_LEAST = 100_000, 500
+HOT_KEYS, HOT_LEAST = 1_000_000, 50_000
 _NOBODY = np.int64(np.iinfo(np.int64).min)
 _ENTRIES = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()), ("vals", pa.binary())])
 ENTRIES = "block int, keys binary, docs binary, vals binary"

@@ -98,8 +98,9 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return np.concatenate([np.empty(0, np.uint64), *(grams[least[changes(least)]] for *_, grams, least in least_of(batch))])
 
     bit_set, hot = recurring_filter(docs, keys)
-    is_hot = np.zeros(1 << 20, bool)
-    is_hot[(hot >> np.uint64(44)).astype(np.int64)] = True
+    is_hot = np.zeros(1 << 24, bool)
+    is_hot[(hot >> np.uint64(40)).astype(np.int64)] = True
+    any_hot = len(hot) > 0
     shared = docs.sparkSession.sparkContext.broadcast((bit_set, is_hot))
     bits = block_bits(docs)
 
@@ -114,8 +115,8 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             at, least = at[keep], least[keep]
             if not len(at):
                 continue
-            if is_hot.any():
-                ranked = (grams >> np.uint64(1)) | (is_hot[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
+            if any_hot:
+                ranked = (grams >> np.uint64(1)) | (is_hot[(grams >> np.uint64(40)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
                 least = smallest(ranked, width)[at]
             new = np.concatenate([[True], (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)])
             lo = at[new]
@@ -140,7 +141,7 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             block = (mix(anchors) >> np.uint64(64 - bits)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             at = changes(block[order])
-            cut = [order[a:b] for a, b in zip(at, np.append(at[1:], len(order)), strict=True)]
+            cut = [order[a:b] for a, b in zip(at, np.append(at[1:], len(order)), strict=len(at) > 0)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(block[order][at], pa.int32()),
@@ -170,7 +171,7 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def fold(owners: np.ndarray, vals: np.ndarray) -> pa.Table:
         ids, begins, ends = [], [], []
         at = changes(owners)
-        for lo, hi in zip(at, np.append(at[1:], len(owners)), strict=True):
+        for lo, hi in zip(at, np.append(at[1:], len(owners)), strict=len(at) > 0):
             start = vals[lo:hi] >> _RUN_BITS
             stop = np.maximum.accumulate(start + (vals[lo:hi] & ((1 << _RUN_BITS) - 1)) + window)
             new = np.flatnonzero(np.concatenate([[True], start[1:] > stop[:-1]]))
