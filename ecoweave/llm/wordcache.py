@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Words remembered at once (about 200 MB); beyond that the cache starts anew.
-LIMIT = 1 << 20
+#: Words remembered at once (about 120 MB); beyond that the cache starts anew.
+LIMIT = 1 << 19
 
 
 class WordCache:
