@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ecoweave.llm.hashing import changes
+from ecoweave.llm.hashing import changes, mix
 
 #: Bits of the filter of recurring keys: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 26
@@ -40,7 +40,7 @@ def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 def recurring_filter(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A bit set of fixed size that holds every key occurring twice, and few others; and the hot keys.
+    """A bit set of fixed size that holds every key occurring twice, and few others; and the hot keys, mixed.
 
     ``keys_of`` gives the keys of a batch, one for each place.  Each block of the hash space fills
     its own part of the bit set, so the parts are only put side by side here.  A key is hot if it
@@ -51,7 +51,8 @@ def recurring_filter(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.nda
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, n = np.unique(keys_of(batch), return_counts=True)
+            # Keys chosen for being small would crowd into a few blocks and bits.
+            keys, n = np.unique(mix(keys_of(batch)), return_counts=True)
             at = _cuts(keys, bits)
             full = np.flatnonzero(np.diff(at))
             yield pa.RecordBatch.from_arrays(
@@ -80,7 +81,7 @@ def recurring_filter(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.nda
 
 def held(bit_set: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the filter holds each key."""
-    at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    at = (mix(keys) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
     return (bit_set[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
 
 

@@ -116,7 +116,7 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if not len(at):
                 continue
             if any_hot:
-                ranked = (grams >> np.uint64(1)) | (is_hot[(grams >> np.uint64(40)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
+                ranked = (grams >> np.uint64(1)) | (is_hot[(mix(grams) >> np.uint64(40)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
                 least = smallest(ranked, width)[at]
             new = np.concatenate([[True], (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)])
             lo = at[new]
