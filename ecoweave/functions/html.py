@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Character references that generated pages use, decoded JVM-side in short texts.
-BASIC_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
+BASIC_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
 
 SCHEME_RE = r"^[a-zA-Z][a-zA-Z0-9+.\-]*:"
 
@@ -44,10 +44,11 @@ def has_attr(elem: Column, name: str) -> Column:
 
 
 def attr(elem: Column, name: str) -> Column:
-    """Value of attribute ``name`` of the element's start tag, or NULL when it has none."""
+    """Value of attribute ``name`` of the element's start tag, common character references
+    decoded, or NULL when it has none."""
     dq = F.regexp_extract(elem, rf'(?is)^<\w+\b[^>]*?\s{name}\s*=\s*"([^"]*)"', 1)
     sq = F.regexp_extract(elem, rf"(?is)^<\w+\b[^>]*?\s{name}\s*=\s*'([^']*)'", 1)
-    return F.when(has_attr(elem, name), F.when(elem.rlike(rf'(?is)^<\w+\b[^>]*?\s{name}\s*=\s*"'), dq).otherwise(sq))
+    return F.when(has_attr(elem, name), decode_entities(F.when(elem.rlike(rf'(?is)^<\w+\b[^>]*?\s{name}\s*=\s*"'), dq).otherwise(sq)))
 
 
 def inner(elem: Column) -> Column:
@@ -157,6 +158,7 @@ def https_url(c: Column) -> Column:
 
 
 def xml_values(doc: Column, tag: str) -> Column:
-    """Text of every ``<tag>`` element of an XML document, in order (tag may carry a prefix)."""
+    """Text of every ``<tag>`` element of an XML document, in order, common character references
+    decoded (tag may carry a prefix)."""
     t = tag.replace(":", r"\:")
-    return F.transform(F.regexp_extract_all(doc, F.lit(rf"(?s)<{t}>(.*?)</{t}>"), 1), lambda x: F.trim(x))
+    return F.transform(F.regexp_extract_all(doc, F.lit(rf"(?s)<{t}>(.*?)</{t}>"), 1), lambda x: F.trim(decode_entities(x)))

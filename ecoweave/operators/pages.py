@@ -9,14 +9,19 @@ Python (entity decoding and NFKD), in Arrow batches.
 
 from __future__ import annotations
 
+import ast
+import html
 import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.window import Window
 
 from ecoweave.functions import html as H
+from ecoweave.functions.composition import strip_ws
 from ecoweave.session import cut_lineage
 
 OK = 200
@@ -90,17 +95,20 @@ def first_where(arr: Column, key: str, value, field: str) -> Column:
 # ---------------------------------------------------------------- fetch status and links
 
 
-def fetch_status(pages: DataFrame) -> DataFrame:
-    """Product fetches as ok, unavailable (sold out) or failed (error status or empty body)."""
-    p = pages.filter(F.col("kind") == "product")
+def fetch_outcome() -> Column:
+    """ok, unavailable (sold out) or failed (error status or blank body) for a fetch."""
     failed = (F.col("http_status") != OK) | F.col("body").isNull() | ~F.col("body").rlike(r"\S")
     low = F.lower("body")
-    status = (
+    return (
         F.when(failed, "failed")
         .when((F.instr(low, "sold out") > 0) | (F.instr(low, "out of stock") > 0), "unavailable")
         .otherwise("ok")
     )
-    return p.select("page_id", "url", status.alias("status"))
+
+
+def fetch_status(pages: DataFrame) -> DataFrame:
+    """The outcome of every product fetch."""
+    return pages.filter(F.col("kind") == "product").select("page_id", "url", fetch_outcome().alias("status"))
 
 
 def page_links(pages: DataFrame, kinds=("listing", "product")) -> DataFrame:
@@ -181,6 +189,35 @@ def unreconciled_urls(links: DataFrame, pages: DataFrame) -> DataFrame:
     return only_disc.unionByName(only_handled)
 
 
+def crawl_ledger(pages: DataFrame) -> DataFrame:
+    """Every product url that a stored source names, with its sources and its last fetch.
+
+    Sources are listings, sitemaps, feeds, search responses, link indexes and product fetches
+    themselves.  A url that was never fetched has the status ``new``.  All sources meet in one
+    aggregation by url, which keeps at most six source names and one fetch for each.
+    """
+    sitemaps = sitemap_url_entries(fetched(pages, "sitemap"))
+    found = {
+        "listing": discovered_product_urls(page_links(pages, kinds=("listing",))),
+        "sitemap": sitemaps.select(F.col("loc").alias("url")),
+        "feed": ingest_feeds(pages)[0].select(F.col("product_url").alias("url")),
+        "search": search_hit_products(pages).select("url"),
+        "link_index": link_index_rows(pages).select("url"),
+    }
+    fetch = F.struct("fetched_at", "page_id", fetch_outcome().alias("status"))
+    rows = pages.filter(F.col("kind") == "product").select("url", F.lit("fetch").alias("source"), fetch.alias("fetch"))
+    for source, urls in found.items():
+        rows = rows.unionByName(urls.select("url", F.lit(source).alias("source")), allowMissingColumns=True)
+    rows = rows.withColumn("url", strip_ws(F.col("url"))).filter(F.col("url") != "")
+    last = F.max("fetch")
+    return rows.groupBy("url").agg(
+        F.sort_array(F.collect_set("source")).alias("sources"),
+        F.coalesce(last["status"], F.lit("new")).alias("last_status"),
+        last["fetched_at"].alias("last_fetched"),
+        F.count("fetch").alias("fetches"),
+    )
+
+
 # ---------------------------------------------------------------- listings
 
 
@@ -200,7 +237,7 @@ def listing_tiles(pages: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         link.alias("link"),
         F.nullif(F.trim(H.text_of(H.inner(a))), F.lit("")).alias("_text"),
-        F.nullif(F.trim(H.decode_entities(H.attr(img, "alt"))), F.lit("")).alias("_alt"),
+        F.nullif(F.trim(H.attr(img, "alt")), F.lit("")).alias("_alt"),
     )
     slug = F.regexp_extract(H.url_path(F.col("link")), r"([^/]*)/?$", 1)
     named = t.withColumn("_name", F.coalesce("_text", "_alt", F.nullif(slug, F.lit(""))))
@@ -298,11 +335,46 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         "page_id",
         F.lit("opengraph").alias("syntax"),
         F.regexp_replace(prop, "^og:", "").alias("meta_key"),
-        H.decode_entities(H.attr(F.col("_m"), "content")).alias("meta_value"),
+        H.attr(F.col("_m"), "content").alias("meta_value"),
     )
     return ld_rows.unionByName(og_rows).distinct()
 
 
+@F.pandas_udf(ArrayType(StructType().add("color", "string").add("url", "string")))
+def _printed_map(printed: pd.Series) -> pd.Series:
+    """Pairs of a printed map of text to text, in written order; no pairs if it is anything else."""
+
+    def pairs(text):
+        try:
+            found = ast.literal_eval(html.unescape(text or "").strip())
+        except (ValueError, SyntaxError, MemoryError, RecursionError):
+            return []
+        if not isinstance(found, dict) or not all(isinstance(x, str) for pair in found.items() for x in pair):
+            return []
+        last = {}
+        for color, url in found.items():
+            last[color.strip()] = url
+        return [{"color": color, "url": url} for color, url in last.items()]
+
+    return printed.map(pairs)
+
+
+def color_image_maps(pages: DataFrame, attribute: str = "data-looks") -> DataFrame:
+    """The printed colour-to-image map of each page that has one, as ordered pairs.
+
+    The first element with the attribute counts.  Urls are resolved against the page's; a colour
+    written twice keeps its first place and its last url; a malformed map gives no pairs.
+    """
+    value = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+    rx = rf"""(?is)<[a-z][^\s/>]*(?:[\s/]+(?!{attribute}[\s=/>])[^\s=/>]+(?:\s*=\s*{value})?)*+[\s/]+{attribute}\s*=\s*({value})"""
+    found = pages.filter((F.col("http_status") == OK) & F.col("body").rlike(rx))
+    written = F.regexp_replace(F.regexp_extract("body", rx, 1), r"""(?s)^(["'])(.*)\1$""", "$2")
+    # Pairs are used twice below, so they are decoded in a step of their own.
+    maps = found.select("page_id", "url", _printed_map(written).alias("_map"))
+    images = F.transform("_map", lambda x: F.struct(x["color"].alias("color"), H.resolve_url(F.col("url"), x["url"]).alias("url")))
+    return maps.select("page_id", images.alias("color_images")).withColumn("main_image", F.try_element_at("color_images", F.lit(1))["url"])
+
+
 def page_text(pages: DataFrame, kinds=("listing", "product")) -> DataFrame:
     """Plain text of every page body of the given kinds ('' for a missing body)."""
     p = pages.filter(F.col("kind").isin(list(kinds)))
@@ -440,18 +512,17 @@ def index_process_impacts(pages: DataFrame) -> DataFrame:
 
 
 def parsed_feeds(pages: DataFrame) -> DataFrame:
-    """Feed pages with the body parsed under the declared feed schema; ``ok`` marks bodies that
-    are JSON objects with a products array."""
-    p = fetched(pages, "feed")
+    """Every feed fetch with the body parsed under the declared feed schema; ``reason`` says why a
+    fetch has no products array to read and is NULL for those that have one."""
+    p = fetched(pages, "feed", ok_only=False, with_body=False)
     parsed = F.from_json("body", FEED_SCHEMA)
-    return p.select("page_id", "url", parsed.alias("feed")).withColumn(
-        "ok", F.coalesce(F.col("feed.products").isNotNull(), F.lit(False))
-    )
+    reason = F.when(~F.col("http_status").eqNullSafe(OK), "fetch failed").when(F.col("feed.products").isNull(), "body is not a feed object")
+    return p.select("page_id", "url", "http_status", parsed.alias("feed")).select("page_id", "url", "feed", reason.alias("reason"))
 
 
 def feed_products(pages: DataFrame) -> DataFrame:
     """One row per product of every feed page, with option names and image sources."""
-    f = parsed_feeds(pages).filter("ok")
+    f = parsed_feeds(pages).filter("reason is null")
     ex = f.select("page_id", "url", F.posexplode("feed.products").alias("position", "p"))
     return ex.select(
         "page_id",
@@ -463,6 +534,7 @@ def feed_products(pages: DataFrame) -> DataFrame:
         F.coalesce(F.transform("p.images", lambda i: i["src"]), F.array().cast("array<string>")).alias("image_srcs"),
         F.coalesce(F.size("p.variants"), F.lit(0)).cast("int").alias("variant_count"),
         F.coalesce(F.exists("p.variants", lambda v: F.coalesce(v["available"], F.lit(False))), F.lit(False)).alias("available"),
+        "url",
         "p",
     )
 
@@ -477,14 +549,13 @@ def _option_values(options: Column, names) -> Column:
 
 
 def ingest_feeds(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(products, rejects): normalised feed products, and feed pages whose body did not parse."""
-    f = parsed_feeds(pages)
-    rejects = f.filter(~F.col("ok")).select("page_id", "url", F.lit("body is not a feed object").alias("reason"))
+    """(products, rejects): normalised feed products, and feed fetches that failed or whose body
+    did not parse, with the reason."""
+    rejects = parsed_feeds(pages).filter("reason is not null").select("page_id", "url", "reason")
     fp = feed_products(pages)
     sizes = F.coalesce(_option_values(F.col("p.options"), ("size",)), F.array().cast("array<string>"))
     material = F.try_element_at(_option_values(F.col("p.options"), FEED_MATERIAL_OPTIONS), F.lit(1))
-    f_urls = f.select("page_id", "url")
-    rows = fp.join(f_urls, "page_id").select(
+    rows = fp.select(
         "page_id",
         F.concat(H.url_origin(F.col("url")), F.lit("/products/"), F.col("handle")).alias("product_url"),
         "title",
@@ -744,9 +815,7 @@ def product_page_records(pages: DataFrame, site_selectors: dict | None = None, d
     (listed in ``missing``).
     """
     site_selectors = site_selectors or {}
-    p = fetch_status(pages).filter(F.col("status") != "failed").join(
-        pages.select("page_id", "retailer", "body"), "page_id"
-    )
+    p = pages.filter(F.col("kind") == "product").withColumn("status", fetch_outcome()).filter(F.col("status") != "failed")
     fields: dict[str, Column] = {}
     required: dict[str, Column] = {}
     for s in default:

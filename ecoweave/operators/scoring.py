@@ -19,6 +19,9 @@ SCORE_COLS = ("score_globwarm", "score_eutrophication", "score_water", "score_re
 # Overall score weights: material impact, brand conduct, circularity.
 OVERALL_WEIGHTS = (0.25, 0.5, 0.25)
 
+# Characters that a text and a name inside it must share to be compared.
+RUN = 4
+
 # Regenerative labels and their factors.
 REGENERATIVE = (("Non-Regenerative", 1.0), ("Semi-Regenerative", 3.0), ("Regenerative", 5.0))
 
@@ -119,6 +122,47 @@ def product_scores(blend_status: DataFrame, material_table: DataFrame) -> DataFr
     return agg.select("clothing_id", "has_blend", *_impact_columns(valid), *_circularity_columns(valid))
 
 
+def brand_scorecard(garments: DataFrame, scores: DataFrame, blend: DataFrame) -> DataFrame:
+    """Per brand: products, how many are scored, mean scores, main materials and place.
+
+    ``main_materials`` are the three with the largest total weight, rounded to two places, ties by
+    name.  Brands are placed by mean score, rounded to three places; equal brands share a place.
+    """
+    brands = garments.filter(F.col("brand_name").isNotNull()).select("clothing_id", "brand_name")
+    means = brands.join(scores, "clothing_id", "left").groupBy("brand_name").agg(
+        F.count("*").alias("products"),
+        F.count("overall_score").alias("scored"),
+        F.avg("overall_score").alias("mean_score"),
+        F.avg("higg_score").alias("mean_higg"),
+        F.avg("circularity_score").alias("mean_circularity"),
+    )
+    weights = brands.join(blend, "clothing_id").groupBy("brand_name", "material_id").agg(round_half_up(F.sum("weight"), 2).alias("weight"))
+    place = F.row_number().over(Window.partitionBy("brand_name").orderBy(F.desc("weight"), "material_id"))
+    main = weights.withColumn("n", place).filter("n <= 3").groupBy("brand_name").agg(F.sort_array(F.collect_list(F.struct("n", "material_id"))).alias("main"))
+    # Rounded means take few values, so these are ranked, not the brands.
+    means = means.withColumn("rounded", round_half_up(F.col("mean_score"), 3))
+    levels = means.filter("rounded is not null").groupBy("rounded").agg(F.count("*").alias("brands"))
+    better = F.sum("brands").over(Window.orderBy(F.desc("rounded")).rowsBetween(Window.unboundedPreceding, -1))
+    levels = levels.select("rounded", (F.coalesce(better, F.lit(0)) + 1).cast("int").alias("place"))
+    return means.join(levels, "rounded", "left").join(main, "brand_name", "left").select(
+        "brand_name",
+        "products",
+        "scored",
+        "mean_score",
+        "mean_higg",
+        "mean_circularity",
+        F.coalesce(F.col("main.material_id"), F.array().cast("array<string>")).alias("main_materials"),
+        "place",
+    )
+
+
+def short_runs(text: Column, longest: int = RUN) -> Column:
+    """Distinct runs of up to ``longest`` characters of a text, the empty one included."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    runs = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in range(longest + 1)])))
+    return F.coalesce(F.array_distinct(runs), F.array().cast("array<string>"))
+
+
 def _rating_digit(c):
     first = F.substring(c, 1, 1)
     return F.when(first.rlike("^[0-9]$"), first.cast("double"))
@@ -130,24 +174,22 @@ def brand_rating_lookup(garments: DataFrame, ratings: DataFrame) -> DataFrame:
     A brand's rows are those whose brand name contains it (ignoring case, literal text) and
     they count only when there are exactly three; with no such row, rows whose description
     contains the brand are used instead.  The rating is the leading digit of the first row
-    (by sheet order) of each domain.  The rating sheet is a bounded dimension, broadcast into
-    a nested-loop join against the distinct catalog brands.
+    (by sheet order) of each domain.  A text can only contain a brand if it holds the brand's
+    first characters, so sheet rows meet brands on those before the exact test.
     """
     brands = garments.select("brand_name").filter(F.col("brand_name").isNotNull()).distinct()
-    r = checked_broadcast(
-        ratings.select(
-            "row_order",
-            F.lower("frontend_brandname").alias("_fb"),
-            F.lower("description").alias("_d"),
-            "domain",
-            "rating",
-        ),
-        what="brand_ratings",
+    r = ratings.select(
+        "row_order",
+        F.lower("frontend_brandname").alias("_fb"),
+        F.lower("description").alias("_d"),
+        "domain",
+        "rating",
     )
+    r = r.withColumn("_run", F.explode(F.array_union(short_runs(F.col("_fb")), short_runs(F.col("_d")))))
     lb = F.lower(F.col("brand_name"))
     by_name = F.instr(F.col("_fb"), lb) > 0
     by_desc = F.instr(F.col("_d"), lb) > 0
-    j = brands.join(r, by_name | by_desc, "left").withColumn("_name", F.coalesce(by_name, F.lit(False))).withColumn(
+    j = brands.join(r, (F.col("_run") == F.left(lb, F.lit(RUN))) & (by_name | by_desc), "left").withColumn("_name", F.coalesce(by_name, F.lit(False))).withColumn(
         "_desc", F.coalesce(by_desc, F.lit(False))
     )
 
@@ -244,39 +286,43 @@ def simple_scores(impact: DataFrame, garments: DataFrame, brands: DataFrame) ->
     return j.withColumn("overall", round_half_up(overall, 1))
 
 
+def _after_all(words: Column, wanted: Column) -> Column:
+    """What is left of ``words`` after ``wanted`` words were found in it one after the other; NULL if one is not."""
+
+    def step(rest, word):
+        at = F.array_position(rest, word)
+        return F.when(at > 0, F.slice(rest, at.cast("int") + 1, F.size(rest)))
+
+    return F.aggregate(wanted, words, step)
+
+
 def dimension_search_matches(parts: DataFrame, materials: DataFrame) -> DataFrame:
     """Match free-text material requests to material ids by containment or word order.
 
     A material matches a request when either contains the other, or when the material's two
-    or three words all occur in the request in forward or reverse order (gaps allowed).  The
-    material list is broadcast into a nested-loop join against the distinct requests.
+    or three words all occur in the request in forward or reverse order (gaps allowed).
+    Candidates meet on the first characters of the contained text or on the material's first
+    word, and then take the exact test.
     """
     req = parts.select(lower_trim(F.col("material_id")).alias("request")).filter(F.col("request").isNotNull()).distinct()
-    words = F.split(F.lower("material_id"), r"\s+")
-    m = checked_broadcast(
-        materials.select("material_id", F.lower("material_id").alias("_m"), words.alias("_w"), F.size(words).alias("_nw")),
-        what="material_impacts",
-    )
-
-    fwd2 = F.expr("locate(_w[1], request, locate(_w[0], request) + length(_w[0])) > 0 and locate(_w[0], request) > 0")
-    rev2 = F.expr("locate(_w[0], request, locate(_w[1], request) + length(_w[1])) > 0 and locate(_w[1], request) > 0")
-    fwd3 = F.expr(
-        "locate(_w[0], request) > 0 and locate(_w[1], request, locate(_w[0], request) + length(_w[0])) > 0 and "
-        "locate(_w[2], request, locate(_w[1], request, locate(_w[0], request) + length(_w[0])) + length(_w[1])) > 0"
-    )
-    rev3 = F.expr(
-        "locate(_w[2], request) > 0 and locate(_w[1], request, locate(_w[2], request) + length(_w[2])) > 0 and "
-        "locate(_w[0], request, locate(_w[1], request, locate(_w[2], request) + length(_w[2])) + length(_w[1])) > 0"
-    )
-    cond = (
-        (F.instr(F.col("request"), F.col("_m")) > 0)
-        | (F.instr(F.col("_m"), F.col("request")) > 0)
-        | ((F.col("_nw") == 2) & (fwd2 | rev2))
-        | ((F.col("_nw") == 3) & (fwd3 | rev3))
+    m = materials.select("material_id", F.lower("material_id").alias("_m"))
+    words = lambda c: F.split(c, r"\s+")
+    start = lambda c: F.left(c, F.lit(RUN))
+
+    within = req.withColumn("_run", F.explode(short_runs(F.col("request")))).join(m.withColumn("_run", start(F.col("_m"))), "_run")
+    around = req.withColumn("_run", start(F.col("request"))).join(m.withColumn("_run", F.explode(short_runs(F.col("_m")))), "_run")
+    named = m.withColumn("_w", words(F.col("_m"))).filter(F.size("_w").isin(2, 3)).withColumn("_word", F.col("_w")[0])
+    spread = req.withColumn("_word", F.explode(F.array_distinct(words(F.col("request"))))).join(named, "_word")
+    in_order = lambda w: _after_all(words(F.col("request")), w).isNotNull()
+    pairs = (
+        within.filter(F.instr("request", F.col("_m")) > 0)
+        .select("request", "material_id")
+        .union(around.filter(F.instr("_m", F.col("request")) > 0).select("request", "material_id"))
+        .union(spread.filter(in_order(F.col("_w")) | in_order(F.reverse("_w"))).select("request", "material_id"))
+        .distinct()
     )
-    j = req.join(m, cond, "left")
     n = F.count("material_id").over(Window.partitionBy("request"))
-    return j.select(
+    return req.join(pairs, "request", "left").select(
         "request",
         "material_id",
         n.alias("n_matches"),

@@ -68,6 +68,11 @@ def validate_rules(spark: SparkSession, base: str) -> DataFrame:
     return R.validate_rules(Tables(spark, base).match_rules)
 
 
+def rule_sheet_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Hand-kept rule sheets, one line per label, as ordered rules."""
+    return R.flatten_rule_sheets(Tables(spark, base).ragged_rule_sheet)
+
+
 def joined_part_segments(spark: SparkSession, base: str) -> DataFrame:
     """Run-together composition text split into part segments."""
     return composition.joined_part_segments(Tables(spark, base).scraped_items)

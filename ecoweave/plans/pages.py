@@ -59,6 +59,16 @@ def unreconciled_urls(spark: SparkSession, base: str) -> DataFrame:
     return P.unreconciled_urls(P.page_links(pages), pages)
 
 
+def crawl_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """All product urls known from any stored source, with how the last fetch of each went."""
+    return P.crawl_ledger(_pages(spark, base))
+
+
+def color_image_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Colour-to-image maps printed in shops' product pages, as ordered pairs."""
+    return P.color_image_maps(Tables(spark, base).site_pages)
+
+
 def listing_tiles(spark: SparkSession, base: str) -> DataFrame:
     """Product tiles of listing pages with unique names."""
     return P.listing_tiles(_pages(spark, base))
@@ -121,7 +131,7 @@ def index_process_impacts(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_products(spark: SparkSession, base: str) -> DataFrame:
     """One row per product of every storefront feed page."""
-    return P.feed_products(_pages(spark, base)).drop("available", "p")
+    return P.feed_products(_pages(spark, base)).drop("available", "url", "p")
 
 
 def variant_availability(spark: SparkSession, base: str) -> DataFrame:

@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoweave.operators import images, recommend, similarity
+from ecoweave.operators import groups, images, recommend, similarity
 from ecoweave.plans.scoring import score_catalog_job
 from ecoweave.session import side_path
 from ecoweave.sources.tables import Tables
 
 
+def duplicate_products(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog products that show an equal image and so are one article under several ids."""
+    return groups.duplicate_products(Tables(spark, base).garment_images)
+
+
 def best_alternatives(spark: SparkSession, base: str) -> DataFrame:
     """Each product's three best-scoring alternatives in its category (published scores)."""
     return recommend.best_alternatives(Tables(spark, base).garments, k=3)

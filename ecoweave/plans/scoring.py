@@ -137,6 +137,12 @@ def score_catalog(spark: SparkSession, base: str) -> DataFrame:
     return score_catalog_job(spark, base, side_path(spark, "score-catalog"))["scores"]
 
 
+def brand_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Brands compared by the scores and main materials of their products."""
+    t = Tables(spark, base)
+    return scoring.brand_scorecard(t.garments, score_catalog_frame(t), _blend(t))
+
+
 def garment_footprint(spark: SparkSession, base: str) -> DataFrame:
     """CO2 and water footprint per product."""
     t = Tables(spark, base)
