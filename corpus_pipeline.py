@@ -15,7 +15,8 @@ from ecoweave.llm.overlap import near_duplicate_groups
 from ecoweave.llm.packing import pack_documents
 from ecoweave.llm.passages import drop_recurring_passages
 from ecoweave.llm.quality import feature_table, text_features
-from ecoweave.llm.tables import keep_rows, stored
+from ecoweave.llm.tables import keep_rows
+from ecoweave.session import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

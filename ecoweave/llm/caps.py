@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecoweave.llm.components import connected_components, smallest_reached
-from ecoweave.llm.tables import stored
+from ecoweave.llm.components import smallest_reached
 from ecoweave.llm.vectors import usable_vectors
+from ecoweave.operators.groups import connected_components
+from ecoweave.session import stored
 
 ALIKE = 0.9
 #: Independent sets of codebooks: a vector that fits few filters of one fits more of another.

@@ -1,12 +1,8 @@
-"""Connected components of a table of links."""
+"""Groups of linked rows within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ecoweave.llm.tables import stored
 
 
 def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -18,33 +14,3 @@ def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         np.minimum.at(low, b, least)
         low = low[low]
     return low
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest id reachable from each linked id.
-
-    ``links`` has two id columns.  Returns ``id`` and ``component`` for every id in a link; an
-    empty table gives no rows.  Links are turned into stars by joining each id's larger, then its
-    smaller neighbours to the smallest, until nothing changes.  No id's neighbours are collected:
-    every step is an aggregation with partial sums and a join that Spark may split.
-    """
-    a, b = links.columns[:2]
-    links = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).where("id != to").distinct()
-    links = stored(links, "links")
-    while True:
-        both = links.unionByName(links.select(F.col("to").alias("id"), F.col("id").alias("to")))
-        low = both.groupBy("id").agg(F.least("id", F.min("to")).alias("low"))
-        large = both.join(low, "id").where("to > id").select(F.col("to").alias("id"), F.col("low").alias("to"))
-        large = large.unionByName(low.where("low < id").select("id", F.col("low").alias("to"))).distinct()
-        low = large.groupBy("id").agg(F.min("to").alias("low"))
-        small = large.join(low, "id")
-        small = small.where("to != low").select(F.col("to").alias("id"), F.col("low").alias("to"))
-        after = stored(small.unionByName(low.select("id", F.col("low").alias("to"))).distinct(), "links")
-        # Stars only: every id has one link, and nothing that is linked to links on.
-        ends = after.groupBy("id").agg(F.count("*").alias("n"))
-        open_ids = ends.where("n > 1").select("id").unionByName(after.join(ends.select(F.col("id").alias("to")), "to", "left_semi").select("id"))
-        links = after
-        if open_ids.isEmpty():
-            break
-    centres = links.select(F.col("to").alias("id"), F.col("to").alias("component")).distinct()
-    return links.select("id", F.col("to").alias("component")).unionByName(centres)

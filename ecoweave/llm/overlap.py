@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ecoweave.llm.components import connected_components, smallest_reached
+from ecoweave.llm.components import smallest_reached
 from ecoweave.llm.hashing import LOWER, mix, runs_of, slices, word_bounds, word_hashes
 from ecoweave.llm.recurrence import recurring_entries
-from ecoweave.llm.tables import id_and_text, stored
+from ecoweave.llm.tables import id_and_text
+from ecoweave.operators.groups import connected_components
+from ecoweave.session import stored
 
 WORDS = 5
 #: Similarity as a fraction of whole numbers, so that the bound itself counts exactly.

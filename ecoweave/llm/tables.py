@@ -9,18 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecoweave.session import side_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared checkpoint folder and read it from there.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = side_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id`` and ``text`` of every row that has an id; no other column is read."""
