@@ -1,16 +1,12 @@
-"""Near-duplicate vectors by spherical caps.
+"""Near-duplicate vectors by comparing every pair.
 
-A filter is a random direction; it holds the vectors whose product with it exceeds a threshold.
-Directions are concatenations of one word from each of three small random codebooks, so the filters
-of a vector are decoded from three short lists of partial products instead of being tried one by one.
-Similar vectors share filters; those of one filter are compared exactly.
+Vectors are compared in matrix products: one part of the table at a time goes to all tasks, which
+multiply it with the rows they hold.  No vector is shuffled, and no link can be missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,58 +16,85 @@ from pyspark.sql import functions as F
 from ecoweave.llm.components import smallest_reached
 from ecoweave.llm.vectors import usable_vectors
 from ecoweave.operators.groups import connected_components
-from ecoweave.session import stored
+from ecoweave.session import side_path, stored
 
 ALIKE = 0.9
-#: Independent sets of codebooks: a vector that fits few filters of one fits more of another.
-SETS = 6
-#: Filters of a set that two vectors at the bound are expected to share, and vectors of a usual filter.
-SHARED, LOAD = 5, 20
-#: Vectors compared at once; a filter with more is split into pairs of blocks.
-BLOCK = 1024
-
-
-def plan_filters(vectors: int, alike: float = ALIKE) -> tuple[float, int]:
-    """Threshold, and words in each codebook, so that filters stay small while neighbours share enough."""
-    normal = NormalDist()
-    threshold = -normal.inv_cdf(min(0.05, LOAD / max(vectors, 1)))
-    x = np.linspace(threshold, threshold + 8, 2001)
-    beyond = np.array([1 - normal.cdf((threshold - alike * v) / (1 - alike**2) ** 0.5) for v in x])
-    both = float((np.exp(-(x**2) / 2) / (2 * np.pi) ** 0.5 * beyond).sum() * (x[1] - x[0]))
-    return threshold, int(np.ceil((SHARED / both) ** (1 / 3)))
-
-
-@cache
-def _codebooks(dimension: int, words: int, number: int) -> list[np.ndarray]:
-    """Words for each third of the components, as columns of random normal numbers."""
-    draw = np.random.default_rng([20_240_607, number])
-    return [draw.standard_normal((len(part), words)) for part in np.array_split(np.arange(dimension), 3)]
-
-
-def decode_filters(vectors: np.ndarray, threshold: float, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and number of every filter that a unit vector exceeds."""
-    rows, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for number in range(SETS):
-        books = _codebooks(vectors.shape[1], words, number)
-        cuts = np.cumsum([len(x) for x in books])[:-1]
-        a, b, c = (part @ book for part, book in zip(np.split(vectors, cuts, axis=1), books, strict=True))
-        for lo in range(0, len(vectors), 512):
-            pair = a[lo : lo + 512, :, None] + b[lo : lo + 512, None, :]
-            # Only pairs that the best third word can still lift over the threshold go on.
-            row, i, j = np.nonzero(pair + c[lo : lo + 512].max(axis=1)[:, None, None] >= threshold)
-            at, last = np.nonzero(pair[row, i, j][:, None] + c[lo + row] >= threshold)
-            rows.append(lo + row[at])
-            numbers.append(((number * words + i[at]) * words + j[at]) * words + last)
-    return np.concatenate(rows), np.concatenate(numbers)
+#: Components of the vectors that go to all tasks at once, and products that a task holds at once.
+PART, PRODUCTS = 1 << 21, 1 << 22
+#: Vectors in each stored file, so that also small tables are compared by several tasks.
+FILE = 2048
+
+
+def _matrix(column: pa.Array, rows: int, width: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(rows, width)
+
+
+def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not len(batch):
+            continue
+        x = _matrix(batch.column(1), len(batch), -1)
+        # Scaling first keeps squares of very large or small components finite.
+        x = x / np.abs(x).max(axis=1, keepdims=True)
+        x = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(x), pa.list_(pa.float64())), batch.column(2)], ["vec_id", "unit", "copies"])
+
+
+def _links(units: DataFrame, count: int, width: int) -> DataFrame:
+    """Links of unit vectors: ``vec_id``, ``n`` of them, and ``to``, one of the vectors they reach.
+
+    A vector has a row for each task that found links of it; the ``to`` of all rows join whole groups.
+    """
+    spark = units.sparkSession
+    parts = 1 + count * width // PART
+    units = units.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    units = stored(units.repartition(1 + count // FILE), "units")
+    path = side_path(spark, "links")
+    for part in range(parts):
+        table = units.where(F.col("part") == part).toArrow().combine_chunks()
+        others = _matrix(table.column("unit").combine_chunks(), len(table), width)
+        shared = spark.sparkContext.broadcast((part, table.column("vec_id").to_numpy(), others, table.column("copies").to_numpy()))
+
+        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            part, ids, others, copies = shared.value
+            size = len(ids)
+            n, joined = np.zeros(size, np.int64), [np.empty((2, 0), np.int64)]
+
+            def found(vec_id: np.ndarray, n: np.ndarray, to: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(vec_id), pa.array(n.astype(np.int64)), pa.array(ids[to])], ["vec_id", "n", "to"])
+
+            step = max(1, PRODUCTS // max(size, 1))
+            for batch in batches:
+                own, own_copies, own_part = (batch.column(c).to_numpy() for c in ("vec_id", "copies", "part"))
+                x = _matrix(batch.column("unit"), len(batch), width)
+                for lo in range(0, len(own), step):
+                    row, other = np.nonzero(x[lo : lo + step] @ others.T >= ALIKE)
+                    # Two vectors of one part meet twice, and each meets itself.
+                    once = (own_part[lo + row] != part) | (own[lo + row] < ids[other])
+                    row, other = row[once], other[once]
+                    if not len(row):
+                        continue
+                    low = smallest_reached(other, size + row, size + step)
+                    linked = np.unique(row)
+                    yield found(own[lo + linked], np.bincount(row, copies[other])[linked], low[size + linked])
+                    n += np.bincount(other, own_copies[lo + row], size).astype(np.int64)
+                    moved = np.flatnonzero(low[:size] != np.arange(size))
+                    joined.append(np.stack([moved, low[moved]]))
+            linked = np.flatnonzero(n)
+            yield found(ids[linked], n[linked], smallest_reached(*np.concatenate(joined, axis=1), size)[linked])
+
+        units.where(F.col("part") <= part).mapInArrow(compare, "vec_id long, n long, to long").write.mode("append").parquet(path)
+        shared.destroy()
+    return spark.read.schema("vec_id long, n long, to long").parquet(path)
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of 0.9 or more: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id reachable
-    by links, and ``kept`` marks that one.  Filters are random, with a fixed seed: about one link in a
-    thousand at the very bound is missed, fewer above it, and none below it is made.  Vectors that are
-    null, zero or hold null or non-finite components link with nothing (see ``usable_vectors``).
+    by links, and ``kept`` marks that one.  All pairs are compared, so every link is found; the work
+    grows with the square of the number of different vectors.  Vectors that are null, zero or hold
+    null or non-finite components link with nothing (see ``usable_vectors``).
     Equal vectors are compared once and counted each.  An empty table gives no rows.
     """
     everything = vectors.select(F.col(id_col).cast("long").alias("vec_id")).where("vec_id is not null")
@@ -81,56 +104,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     first = rows.groupBy("p", "q").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     copies = stored(rows.select("vec_id", "p", "q").join(first, ["p", "q"]).select("vec_id", "first", "copies"), "copies")
     single = rows.select("vec_id", "vector").join(copies.where("vec_id = first").select("vec_id", "copies"), "vec_id")
-    threshold, words = plan_filters(copies.where("vec_id = first").count())
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            x = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            # Scaling first keeps squares of very large or small components finite.
-            x = x / np.abs(x).max(axis=1, keepdims=True)
-            x = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
-            row, number = decode_filters(x, threshold, words)
-            own = np.split(number[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row, minlength=len(x)))[:-1])
-            vector = pa.array(list(x), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), vector, pa.array([np.sort(f) for f in own], pa.list_(pa.int64()))],
-                ["vec_id", "copies", "unit", "filters"],
-            )
-
-    decoded = stored(single.select("vec_id", "vector", "copies").mapInArrow(decode, "vec_id long, copies long, unit array<double>, filters array<long>"), "filters")
-    held = decoded.select("vec_id", F.explode("filters").alias("filter"))
-    sizes = held.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    held = held.join(sizes, "filter").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    # A vector meets its own block and, once, every other block of the filter.
-    held = held.select("vec_id", "filter", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    held = held.select("vec_id", "filter", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, copies, own = (table.column(c).to_numpy() for c in ("vec_id", "copies", "own"))
-        x = table.column("unit").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        a, b = np.nonzero(np.triu(x @ x.T >= ALIKE, 1))
-        across = (own[a] != own[b]) | (table.column("a")[0].as_py() == table.column("b")[0].as_py())
-        a, b = a[across], b[across]
-        if len(a):  # a pair counts in the first filter that both have
-            number, filters = table.column("filter")[0].as_py(), table.column("filters").combine_chunks()
-            flat, size = filters.flatten().to_numpy(), np.diff(filters.offsets.to_numpy())
-            row = np.repeat(np.arange(len(ids)), size)
-            earlier = flat < number
-            flat, row = np.unique(flat[earlier], return_inverse=True)[1], row[earlier]
-            if len(row):
-                has = np.zeros((len(ids), int(flat.max()) + 1), np.float32)
-                has[row, flat] = 1
-                new = (has @ has.T)[a, b] == 0
-                a, b = a[new], b[new]
-        n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        low = smallest_reached(a, b, len(ids))
-        linked = np.flatnonzero(n)
-        return pa.table({"vec_id": ids[linked], "n": n[linked].astype(np.int64), "to": ids[low[linked]]})
-
-    near = held.join(decoded, "vec_id").groupBy("filter", "a", "b").applyInArrow(compare, "vec_id long, n long, to long")
-    near = stored(near, "near")
+    size = single.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
+    units = single.select("vec_id", "vector", "copies").mapInArrow(_unit, "vec_id long, unit array<double>, copies long")
+    near = _links(units, size["n"], size["width"] or 1)
     links = near.groupBy("vec_id").agg(F.sum("n").alias("n"))
     groups = connected_components(near.select("vec_id", "to").unionByName(copies.select("vec_id", F.col("first").alias("to"))))
     out = everything.join(copies, "vec_id", "left").join(links.withColumnRenamed("vec_id", "first"), "first", "left")
