@@ -24,7 +24,10 @@ UNKNOWN = "und"
 #: Texts are parsed in blocks of so many characters, all blocks of a batch at once.
 BLOCK = 512
 _SYMBOLS = 64
-_OTHER, _PAD = 62, 63
+#: The most frequent letters are one symbol each, from 1 on.  Others of the samples are spelled with the
+#: hexadecimal digits of their code points, so that any number of letters is told apart.
+_LETTERS, _DIGITS = 44, 5
+_ZERO, _SPELLED, _OTHER, _PAD = 45, 61, 62, 63
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -83,26 +86,37 @@ class CrossParser:
         self.codes = np.zeros(0x110000, np.uint8)  # all that is no letter is one symbol
         letters = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
         self.codes[letters] = _OTHER
-        for i, (letter, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[: _OTHER - 1], 1):
-            self.codes[ord(letter)] = i
+        for i, (letter, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0])), 1):
+            self.codes[ord(letter)] = i if i <= _LETTERS else _SPELLED
         self.parsers, self.bits = [], []
         for language in self.languages:
-            codes = self.symbols(" ".join(samples[language]).lower()).tolist()
+            codes = self.symbols([" ".join(samples[language]).lower()])[0].tolist()
             self.parsers.append(_parser([c for c in codes if c != _OTHER]))
             self.bits.append(np.log2(len(codes) + 2))
 
-    def symbols(self, text: str) -> np.ndarray:
-        return self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
+    def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of all texts in a row, and how many each text has."""
+        points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), "<u4")
+        codes, sizes = self.codes[points], np.fromiter(map(len, texts), np.int64, len(texts))
+        spelled = np.flatnonzero(codes == _SPELLED)
+        if len(spelled):
+            length = np.ones(len(codes), np.int64)
+            length[spelled] = _DIGITS
+            begin = np.concatenate([[0], np.cumsum(length)])
+            codes = np.repeat(codes, length)
+            digit = np.arange(_DIGITS)
+            codes[begin[spelled][:, None] + digit] = _ZERO + (points[spelled][:, None] >> (4 * digit[::-1]) & 15)
+            sizes = np.diff(begin[np.concatenate([[0], np.cumsum(sizes)])])
+        return codes, sizes
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases of each text in each language."""
-        texts = [x.lower() for x in texts]
-        blocks = np.array([-(-len(x) // BLOCK) for x in texts], np.int64)
+        codes, sizes = self.symbols([x.lower() for x in texts])
+        blocks = -(-sizes // BLOCK)
         symbols = np.full(int(blocks.sum()) * BLOCK, _PAD, np.uint8)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         begin = (np.cumsum(blocks) - blocks) * BLOCK
         flat = np.arange(int(sizes.sum())) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
-        symbols[flat] = self.symbols("".join(texts))
+        symbols[flat] = codes
         columns = np.ascontiguousarray(symbols.reshape(-1, BLOCK).T)
         out = np.zeros((len(texts), len(self.languages)))
         owner = np.repeat(np.arange(len(texts)), blocks)

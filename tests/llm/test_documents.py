@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from ecoweave.llm.language import UNKNOWN, identify_language, learn_languages
+from ecoweave.llm.language import UNKNOWN, CrossParser, identify_language, learn_languages
 from ecoweave.llm.overlap import near_duplicate_groups
 from ecoweave.llm.packing import pack_documents, plan_sequences
 from ecoweave.llm.passages import drop_recurring_passages
@@ -146,6 +146,16 @@ def test_texts_without_letters_have_no_language(spark):
     assert [r.lang_pred for r in identify_language(rows, learn_languages(known)).orderBy("doc_id").collect()] == [UNKNOWN] * 3 + ["de"]
 
 
+def test_languages_of_several_scripts_are_told_apart():
+    """Made-up languages: random words over their own letters, far more letters than any one alphabet has."""
+    draw = random.Random(5)
+    letters = {"a": "abcdefghijklmnopqrstuvwxyz", "b": "бвгджзиклмнпрстуфхцчшщ", "c": [chr(0x4E00 + i) for i in range(300)], "d": [chr(0x6E00 + i) for i in range(300)]}
+    text = lambda name, n: " ".join("".join(draw.choices(letters[name], k=4)) for _ in range(n))
+    parser = CrossParser({name: [text(name, 100 + 100 * i)] for i, name in enumerate(letters)})
+    names = list(letters) * 5
+    assert parser.identify([text(name, 20) for name in names])[0] == names
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert drop_recurring_strings(none).count() == 0
