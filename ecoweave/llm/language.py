@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from ecoweave.llm.tables import id_and_text
 
-#: Sample of each language: so many characters of each of so many texts.
+#: Sample of each language: so many characters in a row, from a hashed place, of each of so many texts.
 SAMPLE_TEXTS, SAMPLE_CHARS = 60, 400
 UNKNOWN = "und"
 #: Texts are parsed in blocks of so many characters, all blocks of a batch at once.
@@ -141,10 +141,15 @@ class CrossParser:
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> CrossParser:
-    """Learn from a sample of fixed size: ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of the id."""
+    """Learn from a sample of fixed size: a piece of each of ``SAMPLE_TEXTS`` texts of each language.
+
+    Texts and the places of the pieces are chosen by hashes of the id, so that what many texts open
+    with does not stand for their language.
+    """
     labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
+    begin = F.pmod(F.xxhash64(F.lit("piece"), "id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    labelled = labelled.withColumn("text", F.substring("text", (begin + 1).cast("int"), SAMPLE_CHARS))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     samples: dict[str, list[str]] = {}
     for row in labelled.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS).collect():

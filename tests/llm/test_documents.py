@@ -156,6 +156,16 @@ def test_languages_of_several_scripts_are_told_apart():
     assert parser.identify([text(name, 20) for name in names])[0] == names
 
 
+def test_languages_are_learned_beyond_a_common_opening(spark):
+    """Made-up German texts that all open with the same English notice."""
+    notice = "this text may be copied and shared by all who keep this notice with it " * 6
+    german = "der hund und die katze schlafen heute nicht weil sie hunger haben " * 40
+    english = "the dog and the cat do not sleep today because they are hungry " * 40
+    known = spark.createDataFrame([(i, *((notice + german, "de") if i % 2 else (english, "en"))) for i in range(40)], "doc_id long, text string, lang string")
+    rows = spark.createDataFrame([(1, "die katze schlafen nicht weil sie hunger haben"), (2, "the cat and the dog are hungry today")], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_language(rows, learn_languages(known)).orderBy("doc_id").collect()] == ["de", "en"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert drop_recurring_strings(none).count() == 0
