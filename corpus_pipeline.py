@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.llm.jobs import QUALITY, language_model, quality_model, table, tokenizer_file
-from ecoweave.llm.language import UNKNOWN
 from ecoweave.llm.overlap import near_duplicate_groups
 from ecoweave.llm.packing import pack_documents
 from ecoweave.llm.passages import drop_recurring_passages
@@ -27,11 +26,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; those without a letter go."""
+    """Documents that one of the learned languages explains; those without a letter go."""
     parser = spark.sparkContext.broadcast(language_model(docs))
 
     def known(batch):
-        return [name != UNKNOWN for name in parser.value.identify([x or "" for x in batch.column(1).to_pylist()])[0]]
+        return parser.value.explained([x or "" for x in batch.column(1).to_pylist()])
 
     return keep_rows(docs, "doc_id", "text", known)
 

@@ -21,6 +21,9 @@ from ecoweave.llm.tables import id_and_text
 #: Sample of each language: so many characters in a row, from a hashed place, of each of so many texts.
 SAMPLE_TEXTS, SAMPLE_CHARS = 60, 400
 UNKNOWN = "und"
+#: Text of a learned language takes about 0.2 to 0.35 phrases per letter, other text mostly 0.45 to 0.75, and
+#: 1 in an unknown script.  Texts with fewer letters than ``FEW_LETTERS`` are too short to tell and pass.
+EXPLAINED, FEW_LETTERS = 0.45, 40
 #: Texts are parsed in blocks of so many characters, all blocks of a batch at once.
 BLOCK = 512
 _SYMBOLS = 64
@@ -132,6 +135,8 @@ class CrossParser:
 
     def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text; the first language in order among equals."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         need = self.phrases(texts)
         best = need.argmin(axis=1)
         # Bits beyond the best language's, tempered because neighbouring phrases depend on each other.
@@ -139,6 +144,14 @@ class CrossParser:
         known = np.fromiter((any(map(str.isalpha, x)) for x in texts), bool, len(texts))
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)], np.where(known, 1 / share, 0.0)
 
+    def explained(self, texts: list[str]) -> np.ndarray:
+        """Whether a learned language explains each text: it has letters, and few enough phrases for them."""
+        if not self.languages:
+            return np.zeros(len(texts), bool)
+        letters = np.fromiter((sum(map(str.isalpha, x)) for x in texts), np.int64, len(texts))
+        fewest = (self.phrases(texts) / self.bits).min(axis=1)
+        return (letters > 0) & ((letters < FEW_LETTERS) | (fewest <= EXPLAINED * letters))
+
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> CrossParser:
     """Learn from a sample of fixed size: a piece of each of ``SAMPLE_TEXTS`` texts of each language.
@@ -171,7 +184,7 @@ def identify_language(docs: DataFrame, parser: CrossParser, id_col: str = "doc_i
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
                 texts = [x or "" for x in part.column(1).to_pylist()]
-                names, scores = shared.value.identify(texts) if shared.value.languages else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
+                names, scores = shared.value.identify(texts)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, lang_pred string, score double")
