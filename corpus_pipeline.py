@@ -42,9 +42,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_recurring_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that recur; texts without any stay as they are."""
+    """All documents, without the passages that recur; all other text stays as it was written."""
     found = drop_recurring_passages(docs, carry=tuple(docs.columns))
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
+    text = F.coalesce("rest", "carried.text")
     changed = {"text": text, "n_chars": F.length(text)}
     return found.select(*(changed.get(x.name, F.col(f"carried.`{x.name}`")).cast(x.dataType).alias(x.name) for x in docs.schema))
 

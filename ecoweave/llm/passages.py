@@ -13,6 +13,7 @@ Three reads of the texts, none of which sends a row per word:
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -110,6 +111,20 @@ def locate(texts: list[list[str]], phrases: set[str]) -> list[np.ndarray]:
     return out
 
 
+def cut_words(text: bytes, gone: np.ndarray) -> str:
+    """The text without the marked words; all other words keep their line breaks and indentation.
+
+    One space after each run of marked words goes with it.
+    """
+    spans = [word.span() for word in re.finditer(rb"\S+", text)]
+    kept, at = [], 0
+    for first, end in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist():
+        kept.append(text[at : spans[first][0]])
+        at = spans[end - 1][1]
+        at += text[at : at + 1] == b" "
+    return b"".join([*kept, text[at:]]).decode()
+
+
 def drop_recurring_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -119,7 +134,8 @@ def drop_recurring_passages(
     space) and ``kept_sha256`` for every row with an id.  Windows are judged on the input.  Texts
     that are null, empty or shorter than a window lose nothing; null counts as empty; equal texts
     lose all they share; an empty table gives no rows.  Columns named in ``carry`` come along
-    unchanged in the struct ``carried``; others are not read.
+    unchanged in the struct ``carried``, and with them ``rest``, the text as it was written without
+    the removed words (null if none was removed); others are not read.
     """
     carried = F.struct(*carry) if carry else F.lit(None).cast("struct<none: int>")
     whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), carried.alias("carried"))
@@ -139,6 +155,8 @@ def drop_recurring_passages(
                 }
                 covered = locate(texts, phrases)
                 kept = [" ".join([w for w, x in zip(words, hit.tolist(), strict=True) if not x] if hit.any() else words) for words, hit in zip(texts, covered, strict=True)]
+                written = zip(offsets[:-1].tolist(), offsets[1:].tolist(), covered, strict=True)
+                rest = [cut_words(data[lo:hi], hit) if carry and hit.any() else None for lo, hi, hit in written]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
@@ -146,12 +164,13 @@ def drop_recurring_passages(
                         pa.array([int(x.sum()) for x in covered], pa.int64()),
                         pa.array(kept, pa.string()),
                         pa.array([hashlib.sha256(x.encode()).hexdigest() for x in kept], pa.string()),
+                        pa.array(rest, pa.string()),
                         part.column("carried"),
                     ],
                     schema.names,
                 )
 
-    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string, kept_sha256 string, rest string")
     schema.add(whole.schema["carried"])
     found = whole.where("doc_id is not null").join(runs, "doc_id", "left").mapInArrow(stream, schema)
-    return found if carry else found.drop("carried")
+    return found if carry else found.drop("rest", "carried")

@@ -16,3 +16,17 @@ def test_texts_of_unlearned_languages_go(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
     assert corpus_pipeline.keep_known_languages(spark, docs.where("lang is null"), "").count() == 0
+
+
+def test_text_around_passages_keeps_its_lines(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    texts = [
+        f"def f(x):\n    if x:\n        return 1\n\n{passage}\n\n    # end\n",
+        f"one {passage} two\n\tthree",
+        "a\n  b  c\n",
+        passage,
+    ]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.cut_recurring_passages(spark, docs, "").orderBy("doc_id").collect()
+    want = ["def f(x):\n    if x:\n        return 1\n\n\n\n    # end\n", "one two\n\tthree", "a\n  b  c\n", ""]
+    assert [(r.text, r.n_chars) for r in got] == [(x, len(x)) for x in want]
