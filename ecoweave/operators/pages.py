@@ -618,9 +618,11 @@ def stored_sitemaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def sitemap_url_entries(sets: DataFrame) -> DataFrame:
-    """Every ``<url>`` entry of url-set documents: loc, lastmod and images, in document order."""
-    ex = sets.select("url", F.posexplode(H.elements(F.col("body"), "url")).alias("_pos", "_u"))
+def sitemap_url_entries(sets: DataFrame, *keep: str) -> DataFrame:
+    """Every ``<url>`` entry of url-set documents: loc, lastmod and images, in document order.
+
+    Columns of ``sets`` named in ``keep`` come along."""
+    ex = sets.select("url", *keep, F.posexplode(H.elements(F.col("body"), "url")).alias("_pos", "_u"))
     images = F.transform(
         H.elements(F.col("_u"), "image:image"),
         lambda im: F.struct(
@@ -634,14 +636,17 @@ def sitemap_url_entries(sets: DataFrame) -> DataFrame:
         F.try_element_at(H.xml_values(F.col("_u"), "loc"), F.lit(1)).alias("loc"),
         F.try_element_at(H.xml_values(F.col("_u"), "lastmod"), F.lit(1)).alias("lastmod"),
         images.alias("images"),
+        *keep,
     )
 
 
 def sitemap_image_products(pages: DataFrame) -> DataFrame:
-    """Url-set entries that carry images, named by their first image title."""
-    sets = stored_sitemaps(pages).filter(~F.col("is_index"))
-    e = sitemap_url_entries(sets).filter(F.size("images") > 0)
-    w = Window.partitionBy("sitemap_url", "loc").orderBy("doc_pos")
+    """Url-set entries that carry images, named by their first image title.
+
+    All fetches of a sitemap count; an entry that several have is taken from the latest."""
+    sets = fetched(pages, "sitemap").filter(~F.col("body").rlike(r"(?is)<sitemapindex\b"))
+    e = sitemap_url_entries(sets, "fetched_at", "page_id").filter(F.size("images") > 0)
+    w = Window.partitionBy("sitemap_url", "loc").orderBy(F.desc("fetched_at"), F.desc("page_id"), "doc_pos")
     e = e.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     return e.select(
         "sitemap_url",

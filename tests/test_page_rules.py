@@ -848,3 +848,15 @@ def test_listing_pager_plan(spark, data_dir, scale):
             want.add((page["page_id"], int(m.group(1)) if m else None, url))
     got = {tuple(r) for r in pages.listing_pager_plan(spark, base).collect()}
     assert got == want
+
+
+def test_products_of_earlier_sitemap_fetches_stay(spark):
+    """Made-up sitemap that was fetched twice."""
+    from ecoweave.operators.pages import sitemap_image_products
+
+    entry = "<url><loc>http://a.com/{0}</loc><image:image><image:loc>http://a.com/{0}.jpg</image:loc><image:title>{1}</image:title></image:image></url>"
+    body = lambda *products: "<urlset>" + "".join(entry.format(*p) for p in products) + "</urlset>"
+    rows = [(1, "http://a.com/map.xml", 1, body(("x", "old x"), ("y", "old y"))), (2, "http://a.com/map.xml", 2, body(("y", "new y")))]
+    stored = spark.createDataFrame(rows, "page_id long, url string, fetched_at int, body string").selectExpr("*", "'sitemap' AS kind", "200 AS http_status")
+    got = {r["product_url"]: r["display_name"] for r in sitemap_image_products(stored).collect()}
+    assert got == {"http://a.com/x": "old x", "http://a.com/y": "new y"}
