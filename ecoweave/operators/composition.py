@@ -143,6 +143,12 @@ def description_material_mining(items: DataFrame, rules: DataFrame) -> tuple[Dat
     return hits, misses
 
 
+def mining_coverage(hits: DataFrame, misses: DataFrame) -> DataFrame:
+    """One row: the share of records with at least one mined material, null without records."""
+    records = hits.select("record_id", F.lit(1.0).alias("hit")).distinct().unionByName(misses.select("record_id", F.lit(0.0).alias("hit")))
+    return records.agg(F.avg("hit").alias("coverage"))
+
+
 def delimited_material_split(items: DataFrame) -> DataFrame:
     """Material lists split at ``/ + , - ; and`` into (position, name, pct)."""
     recs = distinct_records(items, "material_text").filter(

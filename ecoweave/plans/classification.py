@@ -111,10 +111,12 @@ def inferred_missing_materials(spark: SparkSession, base: str) -> DataFrame:
 
 def description_material_mining(spark: SparkSession, base: str) -> DataFrame:
     """Material percentages mined from product descriptions; records without a hit are
-    written to a review table."""
+    written to a review table, and the share of records with one to a coverage table."""
     t = Tables(spark, base)
     hits, misses = composition.description_material_mining(t.scraped_items, t.match_rules)
-    return publish(spark, "description-mining", {"hits": hits, "review": misses})["hits"]
+    mined = publish(spark, "description-mining", {"hits": hits, "review": misses})
+    publish(spark, "description-mining-coverage", {"coverage": composition.mining_coverage(mined["hits"], mined["review"])})
+    return mined["hits"]
 
 
 def delimited_material_split(spark: SparkSession, base: str) -> DataFrame:

@@ -202,3 +202,15 @@ def test_description_material_mining(spark, data_dir, scale):
             want[(r["record_id"], material)] = pct
     got = {(r["record_id"], r["material_id"]): r["pct"] for r in classification.description_material_mining(spark, base).collect()}
     assert got == want
+
+
+def test_mining_coverage_is_written(spark, monkeypatch):
+    """Three made-up records, one of them with two materials."""
+    written = {}
+    hits = spark.createDataFrame([("a", "Wool", 60.0), ("a", "Silk", 40.0)], "record_id string, material_id string, pct double")
+    misses = spark.createDataFrame([("b", "none"), ("c", "none")], "record_id string, reason string")
+    monkeypatch.setattr(classification, "Tables", lambda spark, base: type("T", (), {"scraped_items": None, "match_rules": None}))
+    monkeypatch.setattr(classification.composition, "description_material_mining", lambda items, rules: (hits, misses))
+    monkeypatch.setattr(classification, "publish", lambda spark, name, tables: written.update(tables) or tables)
+    assert classification.description_material_mining(spark, "").count() == 2
+    assert written["coverage"].first()["coverage"] == pytest.approx(1 / 3)
