@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ecoweave.llm.caps import near_duplicate_vectors
 from ecoweave.llm.language import CrossParser, identify_language, learn_languages
+from ecoweave.llm.maintext import extract_main_text
 from ecoweave.llm.nearest import top_inner_products
 from ecoweave.llm.overlap import near_duplicate_groups
 from ecoweave.llm.packing import pack_documents
@@ -108,3 +109,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose word 5-grams have a Jaccard similarity of 0.75 or more."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, folder, "pages"))
