@@ -13,6 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+#: Bytes of text whose hashes are held at once where a batch is taken up in portions.
+PORTION_BYTES = 1 << 22
+#: Bytes hashed with one table of powers (a power of two).
+_SPAN_BITS = 21
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -34,7 +38,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@cache
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``2 ** bits`` powers of the base, and of its inverse, modulo 2^64."""
     out = []
@@ -46,6 +49,11 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_SPAN_BITS)
+
+
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut the second column (texts; null counts as empty) into slices of whole documents.
 
@@ -64,6 +72,13 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size; only a text that is longer by itself exceeds it."""
+    for batch in batches:
+        for row, end, *_ in slices(batch, PORTION_BYTES):
+            yield batch.slice(row, end - row)
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each document's first word."""
     gap = SEPARATOR[data]
@@ -78,10 +93,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    power, inverse = _powers(max(21, len(data).bit_length()))
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LETTER[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    """Hash of each stretch of bytes, given in the order of their starts; place and length don't matter."""
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        # Stretches that begin in half a table's span, and usually end in the other half.
+        first = int(starts[at])
+        stop = int(np.searchsorted(starts, first + (1 << (_SPAN_BITS - 1))))
+        size = int(ends[at:stop].max()) - first
+        power, inverse = _usual_powers() if size < 1 << _SPAN_BITS else _powers(size.bit_length())
+        total = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_LETTER[data[first : first + size]] * power[:size], out=total[1:])
+        lo, hi = starts[at:stop] - first, ends[at:stop] - first
+        out[at:stop] = (total[hi] - total[lo]) * inverse[lo]
+        at = stop
+    return mix(out)
 
 
 def runs_of(values: np.ndarray, width: int) -> np.ndarray:

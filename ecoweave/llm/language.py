@@ -145,10 +145,13 @@ class CrossParser:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)], np.where(known, 1 / share, 0.0)
 
     def explained(self, texts: list[str]) -> np.ndarray:
-        """Whether a learned language explains each text: it has letters, and few enough phrases for them."""
-        if not self.languages:
-            return np.zeros(len(texts), bool)
+        """Whether a learned language explains each text: it has letters, and few enough phrases for them.
+
+        Without a learned language, letters are enough.
+        """
         letters = np.fromiter((sum(map(str.isalpha, x)) for x in texts), np.int64, len(texts))
+        if not self.languages:
+            return letters > 0
         fewest = (self.phrases(texts) / self.bits).min(axis=1)
         return (letters > 0) & ((letters < FEW_LETTERS) | (fewest <= EXPLAINED * letters))
 

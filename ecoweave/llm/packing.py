@@ -43,28 +43,33 @@ def _letters() -> dict[str, int]:
 
 
 @cache
-def word_encoder(model: str) -> WordCache:
-    """Encoder of a byte-level BPE vocabulary file's text.
+def word_encoder(model: str) -> tuple[WordCache, re.Pattern[str]]:
+    """Encoder of words by a byte-level BPE vocabulary file's text, and the pattern of its special tokens.
 
     A vocabulary that numbers its pieces in the order of merges needs no list of merges; such words
     are encoded by tiktoken, which gives the same ids sooner.  Others go to the tokenizers library.
     """
     spec = json.loads(model)
-    vocab, special = spec["model"]["vocab"], {x["content"] for x in spec["added_tokens"]}
+    vocab, special = spec["model"]["vocab"], {x["content"]: x["id"] for x in spec["added_tokens"]}
+    apart = re.compile(f"({'|'.join(map(re.escape, sorted(special, reverse=True)))})" if special else r"(?!)")
     pairs = [x if isinstance(x, list) else x.split(" ") for x in spec["model"]["merges"]]
     merged = [vocab["".join(x)] for x in pairs]
     if merged == sorted(set(merged)) and spec["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True} and not spec["normalizer"]:
         letters = _letters()
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items() if piece not in special}
-        encode = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        return WordCache(lambda words: (np.array(encode(x), "<u4").tobytes() for x in words))
-    library = tokenizers.Tokenizer.from_str(model)
-    library.encode_special_tokens = True
-    return WordCache(lambda words: (np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in words))
-
-
-def words_of(text: str) -> list[str]:
-    """Cut a text before its spaces, where the cut does not change any token."""
+        plain = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = lambda word: [special[word]] if word in special else plain(word)
+    else:
+        library = tokenizers.Tokenizer.from_str(model)
+        encode = lambda word: library.encode(word, add_special_tokens=False).ids
+    return WordCache(lambda words: (np.array(encode(x), "<u4").tobytes() for x in words)), apart
+
+
+def words_of(text: str, special: re.Pattern[str]) -> list[str]:
+    """Cut a text around special tokens and before its spaces, where the cut does not change any token."""
+    if special.search(text):
+        # The parts at odd places are the special tokens themselves.
+        return [word for i, part in enumerate(special.split(text)) if part for word in ([part] if i % 2 else words_of(part, special))]
     if not text or _JOINED.search(text):
         return [text]
     first, *rest = text.split(" ")
@@ -119,13 +124,13 @@ def tokenised_pieces(docs: DataFrame, model_path: str, size: int) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, part = word_encoder(model.value), np.zeros(size + 1, np.int64).tolist(), TaskContext.get().partitionId()
+        (encoder, special), ranks, part = word_encoder(model.value), np.zeros(size + 1, np.int64).tolist(), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for lo in range(0, len(ids), 500):
                 rows = []
-                texts = [words_of(x or "") for x in batch.column(1)[lo : lo + 500].to_pylist()]
+                texts = [words_of(x or "", special) for x in batch.column(1)[lo : lo + 500].to_pylist()]
                 for doc, tokens in zip(ids[lo : lo + 500], encoder.encode(texts), strict=True):
                     tokens += end
                     total, start = len(tokens) // 4, 0

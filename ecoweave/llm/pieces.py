@@ -91,7 +91,7 @@ class PieceCodec:
         words = []
         for text in texts:
             text = text.replace(MARK, " ")
-            if "  " in text or text.endswith(" "):
+            if "  " in text or text.startswith(" ") or text.endswith(" "):
                 words.append([x[1:] for x in re.findall(" +[^ ]*", " " + text)])
             else:
                 words.append(text.split(" ") if text else [])

@@ -1,8 +1,8 @@
 """Find hash keys that occur at least twice in a corpus, without a row per key.
 
 Keys travel as packed arrays, one row for each block of the hash space, so the JVM moves few rows.
-Each task first combines its own keys: a key that it holds twice is known to recur, so only one
-marker of it is sent on.  A key held by a third of all documents thus adds one entry a batch.
+Each task first combines the keys of a few megabytes of text: a key held twice there is known to recur, so only one
+marker of it is sent on.  A key held by a third of all documents thus adds one entry for each such portion.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ecoweave.llm.hashing import changes, mix
+from ecoweave.llm.hashing import changes, mix, portions
 
 #: Bits of the filter of recurring keys: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 26
@@ -50,7 +50,7 @@ def recurring_filter(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.nda
     bits = block_bits(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             # Keys chosen for being small would crowd into a few blocks and bits.
             keys, n = np.unique(mix(keys_of(batch)), return_counts=True)
             at = _cuts(keys, bits)
@@ -149,7 +149,7 @@ def recurring_entries(
     kind = np.uint32 if totals else np.uint64
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keys, owners, vals, sure, sure_vals = entries_of(batch)
             order = np.argsort(keys)
             keys, owners, vals = keys[order], owners[order], vals[order]

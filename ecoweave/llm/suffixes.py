@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ecoweave.llm.hashing import changes, inside, mix, slices, smallest, word_hashes
+from ecoweave.llm.hashing import changes, inside, mix, portions, slices, smallest, word_hashes
 from ecoweave.llm.recurrence import ENTRIES, block_bits, by_owner, held, known_rows, recurring_filter, to_owners
 from ecoweave.llm.tables import id_and_text
 
@@ -130,7 +130,7 @@ def recurring_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return *(np.concatenate(x) for x in zip(*parts, strict=True)), texts
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             anchors, prints, heads, texts = collect(batch)
             _, first, group, n = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
             again = heads[n[group] > 1]

@@ -9,10 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
+from ecoweave.llm.hashing import portions, word_bounds, word_hashes
 from ecoweave.llm.language import UNKNOWN, CrossParser, identify_language, learn_languages
 from ecoweave.llm.overlap import near_duplicate_groups
 from ecoweave.llm.packing import pack_documents, plan_sequences
@@ -37,7 +39,7 @@ def made_up_texts() -> list[str | None]:
         for _ in range(changes):
             copy[draw.randrange(len(copy))] = word()
         texts.append(" ".join(copy))
-    return texts + [prose(draw.randint(1, 120)) for _ in range(30)] + ["don't  <|endoftext|> ▁ </s> \r\n   y ", "🙂" * 80]
+    return texts + [prose(draw.randint(1, 120)) for _ in range(30)] + ["don't  <|endoftext|> ▁ </s> \r\n   y ", "🙂" * 80, " 你", " \tone", "a  <|endoftext|><|endoftext|> b"]
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +109,6 @@ def test_pieces_equal_the_library(docs, texts):
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     rows = sorted(pack_documents(docs, path, size=512).collect(), key=lambda r: (r.doc_id, r.piece))
     ends: dict[int, int] = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
@@ -166,6 +167,24 @@ def test_languages_are_learned_beyond_a_common_opening(spark):
     assert [r.lang_pred for r in identify_language(rows, learn_languages(known)).orderBy("doc_id").collect()] == ["de", "en"]
 
 
+def test_hashes_do_not_depend_on_the_place():
+    """One text of several megabytes, far beyond what is hashed at once, and one word longer than that."""
+    text = np.frombuffer(b"same words " * 500_000 + b"x" * 3_000_000 + b" same words", np.uint8)
+    starts, ends, first = word_bounds(text, np.array([0, len(text)]))
+    found = word_hashes(text, starts, ends)
+    assert first.tolist() == [0, 1_000_003] == [0, len(found)]
+    assert len(np.unique(found[:1_000_000:2])) == 1 and len(np.unique(found)) == 3
+    assert found[0] == found[-2] == word_hashes(text[:4], np.array([0]), np.array([4]))[0]
+
+
+def test_portions_keep_all_rows():
+    texts = ["a" * 3_000_000, None, "b" * 3_000_000, "", "c" * 9_000_000, "d"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(portions(iter([batch, batch.slice(3, 0)])))
+    assert [x.column(0).to_pylist() for x in parts] == [[0, 1], [2, 3], [4], [5]]
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == texts
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert drop_recurring_strings(none).count() == 0

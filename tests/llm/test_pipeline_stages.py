@@ -15,7 +15,8 @@ def test_texts_of_unlearned_languages_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
-    assert corpus_pipeline.keep_known_languages(spark, docs.where("lang is null"), "").count() == 0
+    # Where nothing tells the languages, every text with a letter stays.
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.where("lang is null"), "").orderBy("doc_id").collect()] == [50, 51]
 
 
 def test_text_around_passages_keeps_its_lines(spark):
