@@ -12,6 +12,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from ecoweave.llm.wordcache import release_memory
+
 SLICE_BYTES = 1 << 21
 #: Bytes of text whose hashes are held at once where a batch is taken up in portions.
 PORTION_BYTES = 1 << 22
@@ -73,10 +75,15 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded size; only a text that is longer by itself exceeds it."""
+    """The same rows in batches of bounded size; only a text that is longer by itself exceeds it.
+
+    Memory that this and earlier tasks no longer need is given back before the first and after the last.
+    """
+    release_memory()
     for batch in batches:
         for row, end, *_ in slices(batch, PORTION_BYTES):
             yield batch.slice(row, end - row)
+    release_memory()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecoweave.llm.components import smallest_reached
-from ecoweave.llm.hashing import LOWER, mix, runs_of, slices, word_bounds, word_hashes
+from ecoweave.llm.hashing import LOWER, mix, portions, runs_of, slices, word_bounds, word_hashes
 from ecoweave.llm.recurrence import recurring_entries
 from ecoweave.llm.tables import id_and_text
 from ecoweave.operators.groups import connected_components
@@ -95,7 +95,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
-        for batch in batches:
+        for batch in portions(batches):
             at = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) % ID_BITS
             batch = batch.filter(pa.array((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0))
             rows = [(r, g) for r, g in shingle_sets(batch) if len(g)]

@@ -14,7 +14,6 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecoweave.llm.tables import id_and_text
-from ecoweave.llm.wordcache import WordCache
+from ecoweave.llm.wordcache import WordCache, kept
 from ecoweave.session import stored
 
 SEQUENCE = 2048
@@ -42,7 +41,7 @@ def _letters() -> dict[str, int]:
     return {chr(x): x for x in seen} | {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in seen)}
 
 
-@cache
+@kept
 def word_encoder(model: str) -> tuple[WordCache, re.Pattern[str]]:
     """Encoder of words by a byte-level BPE vocabulary file's text, and the pattern of its special tokens.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ecoweave.llm.hashing import changes, inside, runs_of, slices, smallest, word_bounds, word_hashes
+from ecoweave.llm.hashing import changes, inside, portions, runs_of, slices, smallest, word_bounds, word_hashes
 from ecoweave.llm.recurrence import held, recurring_entries, recurring_filter
 from ecoweave.llm.tables import id_and_text
 
@@ -142,7 +142,7 @@ def drop_recurring_passages(
     runs = recurring_windows(id_and_text(docs, id_col, text_col), window)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             for row, end, data, offsets in slices(batch.select(["doc_id", "text"])):
                 data = data.tobytes()
                 texts = [[w.decode() for w in data[lo:hi].split()] for lo, hi in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]

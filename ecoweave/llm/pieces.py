@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from ecoweave.llm.tables import id_and_text
-from ecoweave.llm.wordcache import WordCache
+from ecoweave.llm.wordcache import WordCache, kept
 
 MARK = "▁"
 #: Documents encoded at once.
@@ -102,7 +101,7 @@ class PieceCodec:
         return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).removeprefix(b" ")
 
 
-@cache
+@kept
 def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 

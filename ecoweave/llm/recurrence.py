@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ecoweave.llm.hashing import changes, mix, portions
+from ecoweave.llm.wordcache import release_memory
 
 #: Bits of the filter of recurring keys: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 26
@@ -65,6 +66,7 @@ def recurring_filter(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.nda
         order = np.argsort(keys)
         at = changes(keys[order])
         keys, n = keys[order][at], np.add.reduceat(n[order], at)
+        release_memory()
         found, hot = keys[n > 1], keys[n > max(HOT_LEAST, int(n.sum()) * (1 << bits) // HOT_KEYS)]
         own = np.zeros(1 << (FILTER_BITS - bits), np.uint8)
         own[((found >> np.uint64(64 - FILTER_BITS)) & np.uint64(len(own) - 1)).astype(np.int64)] = 1
@@ -177,6 +179,7 @@ def recurring_entries(
         order = np.argsort(keys)
         order = order[_repeated(keys[order])]
         owners, vals = _joined(keyed, "docs", np.int64)[order], _joined(keyed, "vals", np.int64)[order]
+        release_memory()
         real = owners != _NOBODY
         owners = np.concatenate([owners[real], _joined(known, "docs", np.int64)])
         vals = np.concatenate([vals[real], _joined(known, "vals", np.int64)])

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoweave.llm.wordcache import release_memory
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id`` and ``text`` of every row that has an id; no other column is read."""
@@ -21,10 +23,12 @@ def keep_rows(docs: DataFrame, id_col: str, text_col: str, judge: Callable[[pa.R
     at = [names.index(id_col), names.index(text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
                 seen = pa.RecordBatch.from_arrays([part.column(i) for i in at], ["id", "text"])
                 yield part.filter(pa.array(judge(seen), pa.bool_()))
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable
+from functools import cache
+
+import pyarrow as pa
 
 #: Words remembered at once (about 120 MB); beyond that the cache starts anew.
 LIMIT = 1 << 19
+_kept: list[Callable] = []
+
+
+def kept(make: Callable) -> Callable:
+    """Make each encoder once in a Python worker and keep it for later tasks, until ``release_memory``."""
+    out = cache(make)
+    _kept.append(out)
+    return out
 
 
 class WordCache:
@@ -24,3 +36,15 @@ class WordCache:
         new = list(new)
         self.known.update(zip(new, self.encode_words(new), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+
+def release_memory() -> None:
+    """Give back what tasks have left in this Python worker, which Spark uses again for later stages.
+
+    That is encoders with the words they remember, and freed memory that the allocators hold.
+    """
+    for encoders in _kept:
+        encoders.cache_clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
