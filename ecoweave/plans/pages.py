@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import pages as P
+from ecoweave.operators import site_pages as S
 from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
@@ -212,3 +213,26 @@ FROM l, range(1, greatest(CAST(ceil(total / 24.0) AS BIGINT), 1) + 1) t(n)
 def listing_pager_plan(spark: SparkSession, base: str) -> DataFrame:
     """Page URLs per listing from its pager links."""
     return P.listing_pager_plan(_pages(spark, base))
+
+
+def _selector_values(spark: SparkSession, t: Tables) -> DataFrame:
+    return publish(spark, "selector-values", {"values": S.selector_values(t.site_pages, t.site_selectors)})["values"]
+
+
+def site_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Product records of all shops by their own selectors; failed fetches and pages without a
+    required field are written beside them with a reason."""
+    t = Tables(spark, base)
+    values = _selector_values(spark, t)
+    return publish(spark, "site-catalog", {"records": S.site_records(values), "rejects": S.site_rejects(t.site_pages, values)})["records"]
+
+
+def selector_health(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each stored selector still finds its field, month by month."""
+    t = Tables(spark, base)
+    return S.selector_health(_selector_values(spark, t), t.site_selectors)
+
+
+def microformat_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Metadata that shops' pages carry in markup attributes."""
+    return S.microformat_metadata(Tables(spark, base).site_pages)
