@@ -194,8 +194,9 @@ QUALIFIER_WORDS = ("organic", "recycled", "tencel™")
 def scan_percent_tokens(text: Column) -> Column:
     """``NN% word`` tokens of free text, kept while their running total stays at most 100.
 
-    Returns ``struct(total decimal, materials array<struct<position, material, pct>>)``; a
-    repeated material adds to the total but is listed once, at its first position.  Totals use
+    Returns ``struct(total, met, materials array<struct<position, material, pct>>)``; a repeated
+    material adds to the total but is listed once, at its first position.  ``met`` also adds up the
+    tokens that are not kept.  Totals use
     decimal arithmetic so that 33.3 + 33.3 + 33.4 is exactly 100.
     """
     t = F.lower(text)
@@ -230,17 +231,20 @@ def scan_percent_tokens(text: Column) -> Column:
     cands = F.coalesce(let(tokens, candidates), F.array().cast("array<struct<material:string,pct:decimal(12,4)>>"))
     init = F.struct(
         F.lit(0).cast("decimal(14,4)").alias("total"),
+        F.lit(0).cast("decimal(14,4)").alias("met"),
         F.lit(False).alias("stop"),
         F.array().cast("array<struct<material:string,pct:decimal(12,4)>>").alias("out"),
     )
 
     def step(acc, c):
         new_total = (acc["total"] + c["pct"]).cast("decimal(14,4)")
+        met = (acc["met"] + c["pct"]).cast("decimal(14,4)").alias("met")
         stop = acc["stop"] | (new_total > 100)
         seen = F.exists(acc["out"], lambda o: o["material"] == c["material"])
-        return F.when(stop, F.struct(acc["total"].alias("total"), F.lit(True).alias("stop"), acc["out"].alias("out"))).otherwise(
+        return F.when(stop, F.struct(acc["total"].alias("total"), met, F.lit(True).alias("stop"), acc["out"].alias("out"))).otherwise(
             F.struct(
                 new_total.alias("total"),
+                met,
                 F.lit(False).alias("stop"),
                 F.when(seen, acc["out"]).otherwise(F.concat(acc["out"], F.array(c))).alias("out"),
             )
@@ -249,6 +253,7 @@ def scan_percent_tokens(text: Column) -> Column:
     res = F.aggregate(cands, init, step)
     return F.struct(
         res["total"].cast("double").alias("total"),
+        res["met"].cast("double").alias("met"),
         F.transform(
             res["out"],
             lambda o, i: F.struct((i + 1).alias("position"), o["material"].alias("material"), o["pct"].cast("double").alias("pct")),

@@ -1,22 +1,14 @@
-"""Small lookup tables used as literals or broadcast sides, always behind a size check."""
+"""Small lookup tables used as broadcast sides, always behind a size check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that may be read to the driver or broadcast.
+# Largest lookup table that may be broadcast.
 MAX_DIMENSION_ROWS = 100_000
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS, what: str = "lookup table") -> list[Row]:
-    """All rows of a small table, or an error when it holds more than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it cannot be used as a literal list")
-    return rows
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS, what: str = "lookup table") -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows; otherwise ``df`` as is.
 

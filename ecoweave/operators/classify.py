@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ecoweave.functions.dimensions import bounded_rows, checked_broadcast
+from ecoweave.functions.dimensions import checked_broadcast
 from ecoweave.functions.rules import first_match, load_rule_set
-from ecoweave.functions.text import lower_trim, padded_lower
+from ecoweave.functions.text import RUN, lower_trim, padded_lower, short_runs
 
 
 def distinct_records(items: DataFrame, *cols: str) -> DataFrame:
@@ -83,31 +83,26 @@ def category_rollup(garments: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def blocked_names(policy: DataFrame) -> list[str]:
-    rows = bounded_rows(
-        policy.filter(F.col("action") == "Do Not Add").select(F.lower("raw_name").alias("n")).distinct(), what="material_policy"
-    )
-    return sorted(r["n"] for r in rows if r["n"] is not None)
+def blocked_materials(names: DataFrame, policy: DataFrame) -> DataFrame:
+    """Material names that contain a ``Do Not Add`` name (ignoring case), with the smallest such name.
 
+    ``names`` has one column; distinct names meet the policy on a few characters that a name must hold
+    to contain a blocked one, so neither table has a size limit and none is compared with all of the other.
+    Returns ``material`` (lower-cased) and ``blocked_name``.
+    """
+    blocked = policy.filter(F.col("action") == "Do Not Add").select(F.lower("raw_name").alias("blocked_name")).distinct()
+    blocked = blocked.withColumn("run", F.left("blocked_name", F.lit(RUN)))
+    material = names.select(F.lower(names[names.columns[0]]).alias("material")).distinct()
+    found = material.withColumn("run", F.explode(short_runs(F.col("material")))).join(blocked, "run")
+    found = found.filter(F.instr("material", F.col("blocked_name")) > 0)
+    return found.groupBy("material").agg(F.min("blocked_name").alias("blocked_name"))
 
-def blocked_material_products(parts: DataFrame, policy: DataFrame) -> DataFrame:
-    """Products whose composition names any ``Do Not Add`` material (substring, ignoring case).
 
-    The blocked list is a small policy table, held as a literal array; each composition row
-    keeps the smallest blocked name it contains, then a per-product ``min`` (with map-side
-    partial aggregation) gives one row per product.
-    """
-    names = blocked_names(policy)
-    if not names:
-        return parts.sparkSession.createDataFrame([], "clothing_id string, blocked_name string")
-    lit = F.array(*[F.lit(n) for n in names])
-    hit = F.array_min(F.filter(lit, lambda b: F.instr(F.lower(F.col("material_id")), b) > 0))
-    return (
-        parts.select("clothing_id", hit.alias("blocked_name"))
-        .filter(F.col("blocked_name").isNotNull())
-        .groupBy("clothing_id")
-        .agg(F.min("blocked_name").alias("blocked_name"))
-    )
+def blocked_material_products(parts: DataFrame, policy: DataFrame) -> DataFrame:
+    """Products whose composition names any ``Do Not Add`` material, with the smallest such name."""
+    found = blocked_materials(parts.select("material_id"), policy)
+    rows = parts.select("clothing_id", F.lower("material_id").alias("material")).join(found, "material")
+    return rows.groupBy("clothing_id").agg(F.min("blocked_name").alias("blocked_name"))
 
 
 def material_alias_blend(parts: DataFrame, policy: DataFrame) -> DataFrame:

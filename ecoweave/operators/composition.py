@@ -90,7 +90,7 @@ PREFERRED_WHEN_SEVERAL = (("organic cotton", "cotton"), ("leather", None))
 
 
 def inferred_missing_materials(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """Infer a 100% material when the percentage scan totals under 100 or finds nothing.
+    """Infer a 100% material when all percentages that the scan meets total under 100, or it keeps none.
 
     The material rules are matched against description, name and material text; one hit is
     taken as is; of several, only organic cotton (alongside cotton) or leather is taken.
@@ -98,7 +98,7 @@ def inferred_missing_materials(items: DataFrame, rules: DataFrame) -> DataFrame:
     rs = load_rule_set(rules, "material")
     recs = distinct_records(items, "material_text", "description", "display_name")
     scan = C.scan_percent_tokens(F.col("material_text"))
-    need = let(scan, lambda s: (F.size(s["materials"]) == 0) | (s["total"] < 100))
+    need = let(scan, lambda s: (F.size(s["materials"]) == 0) | (s["met"] < 100))
     text = F.lower(
         F.concat_ws(
             " ", F.coalesce("description", F.lit("")), F.coalesce("display_name", F.lit("")), F.coalesce("material_text", F.lit(""))

@@ -662,23 +662,32 @@ def sitemap_edges(indexes: DataFrame) -> DataFrame:
     return indexes.select(F.col("url").alias("parent"), F.explode(locs).alias("child")).distinct()
 
 
+def _passed_down(labels: DataFrame, edges: DataFrame, pick) -> DataFrame:
+    """The label that ``pick`` chooses among an index's own and those of all indexes that lead to it."""
+    while True:
+        sent = labels.withColumnRenamed("url", "parent").join(edges, "parent").select(F.col("child").alias("url"), "label")
+        after = cut_lineage(labels.unionByName(sent).groupBy("url").agg(pick("label").alias("label")))
+        if after.join(labels, ["url", "label"], "left_anti").isEmpty():
+            return after
+        labels = after
+
+
 def sitemap_roots(indexes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Indexes that no other stored index lists.
+    """Indexes that no other stored index lists, and one index of each circle that nothing outside it lists.
 
-    A site whose top index is listed back by one of its own descendants (a cycle) has no such
-    index; there the index with the shortest URL path is taken as the root (ties: smallest URL).
+    A circle's root is its index with the shortest url (then the smallest).  Ranked so, every index
+    learns the first of all indexes that lead to it; those that find themselves are candidates.  A
+    candidate that another one leads to is no root.
     """
-    listed = edges.filter(F.col("parent") != F.col("child")).select(F.col("child").alias("url")).distinct()
-    idx = indexes.select("url", H.url_origin(F.col("url")).alias("site"))
-    free = idx.join(listed, "url", "left_anti")
-    depth = F.size(F.split(H.url_path(F.col("url")), "/"))
-    fallback = (
-        idx.join(free.select("site").distinct(), "site", "left_anti")
-        .withColumn("_d", depth)
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("site").orderBy("_d", "url")))
-        .filter("_rn = 1")
-    )
-    return free.select("url").unionByName(fallback.select("url"))
+    rank = F.struct(F.length("url").alias("length"), F.col("url").alias("by"))
+    indexes = indexes.select("url").distinct()
+    links = edges.filter(F.col("parent") != F.col("child")).join(indexes.select(F.col("url").alias("child")), "child", "left_semi")
+    free = indexes.join(links.select(F.col("child").alias("url")), "url", "left_anti")
+    if links.isEmpty():
+        return free
+    itself = F.col("label.by") == F.col("url")
+    candidates = _passed_down(indexes.withColumn("label", rank), links, F.min).filter(itself)
+    return _passed_down(candidates, links, F.max).filter(itself).join(candidates.select("url"), "url", "left_semi").select("url")
 
 
 def walk_sitemaps(pages: DataFrame, max_depth: int | None = None) -> dict[str, DataFrame]:

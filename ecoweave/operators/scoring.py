@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecoweave.functions.dimensions import checked_broadcast
-from ecoweave.functions.text import lower_trim, round_half_up
+from ecoweave.functions.text import RUN, lower_trim, round_half_up, short_runs
 
 SCORE_COLS = ("score_globwarm", "score_eutrophication", "score_water", "score_resourcedepletion")
 
 # Overall score weights: material impact, brand conduct, circularity.
 OVERALL_WEIGHTS = (0.25, 0.5, 0.25)
 
-# Characters that a text and a name inside it must share to be compared.
-RUN = 4
-
 # Regenerative labels and their factors.
 REGENERATIVE = (("Non-Regenerative", 1.0), ("Semi-Regenerative", 3.0), ("Regenerative", 5.0))
 
@@ -156,13 +153,6 @@ def brand_scorecard(garments: DataFrame, scores: DataFrame, blend: DataFrame) ->
     )
 
 
-def short_runs(text: Column, longest: int = RUN) -> Column:
-    """Distinct runs of up to ``longest`` characters of a text, the empty one included."""
-    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    runs = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in range(longest + 1)])))
-    return F.coalesce(F.array_distinct(runs), F.array().cast("array<string>"))
-
-
 def _rating_digit(c):
     first = F.substring(c, 1, 1)
     return F.when(first.rlike("^[0-9]$"), first.cast("double"))

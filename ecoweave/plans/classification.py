@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ecoweave.functions import rules as R
 from ecoweave.functions.text import NULL_LIKE
-from ecoweave.operators import classify, composition
-from ecoweave.session import publish
+from ecoweave.operators import classify, composition, suggest
+from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -124,6 +124,20 @@ def delimited_material_split(spark: SparkSession, base: str) -> DataFrame:
     return composition.delimited_material_split(Tables(spark, base).scraped_items)
 
 
+def suggested_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Categories suggested for products without a usable label, learned from the labelled ones.
+
+    The learned model and the share of right suggestions among held-out products are written
+    under the shared checkpoint folder."""
+    rows = publish(spark, "labelled-words", {"rows": suggest.labelled_words(Tables(spark, base).garments)})["rows"]
+    model = suggest.learn_categories(rows)
+    if model is not None:
+        model.write().save(side_path(spark, "category-model"))
+    out = publish(spark, "suggested-categories", {"suggestions": suggest.suggest_categories(rows, model)})["suggestions"]
+    publish(spark, "suggestion-accuracy", {"accuracy": suggest.suggestion_accuracy(rows, out)})
+    return out
+
+
 def eligible_records(spark: SparkSession, base: str) -> DataFrame:
     """Records kept for the catalog: clothing with a usable composition text."""
     t = Tables(spark, base)

@@ -95,10 +95,15 @@ def score_catalog_frame(t: Tables) -> DataFrame:
     composition from products whose composition cannot be blended.
     """
     status = composition.part_blend_status(t.garments, t.garment_parts, t.part_weights)
-    per = scoring.product_scores(status, impact.material_score_table(t.material_impacts))
     brands = scoring.brand_rating_lookup(t.garments, t.brand_ratings)
+    return score_products(t.garments, status, brands, impact.material_score_table(t.material_impacts))
+
+
+def score_products(garments: DataFrame, status: DataFrame, brands: DataFrame, materials: DataFrame) -> DataFrame:
+    """Scores of products from their blend, their brands' ratings and a material score table."""
+    per = scoring.product_scores(status, materials)
     g = (
-        t.garments.select("clothing_id", "brand_name")
+        garments.select("clothing_id", "brand_name")
         .join(per.select("clothing_id", "has_blend", "higg_score", "circularity_score"), "clothing_id", "left")
         .join(brands.select("brand_name", "brand_score"), "brand_name", "left")
     )
