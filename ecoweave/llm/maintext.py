@@ -207,8 +207,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
     labelled = pages.where((F.length("html") <= SAMPLE_LENGTH) & F.col("html").rlike("(?i)<(article|main)\\b"))
-    sample = labelled.orderBy(F.xxhash64("page_id"), "page_id", "html").limit(SAMPLE_PAGES).select("html").collect()
-    costs = learn_costs([row["html"] for row in sample])
+    # Only ids are compared between tasks; the pages themselves are read for the chosen ones.
+    chosen = [row["page_id"] for row in labelled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()]
+    sample = labelled.where(F.col("page_id").isin(chosen)).limit(SAMPLE_PAGES).select("html").collect() if chosen else []
+    costs = learn_costs(sorted(row["html"] for row in sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
