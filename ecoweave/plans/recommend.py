@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoweave.operators import groups, images, recommend, similarity
-from ecoweave.plans.scoring import score_catalog_job
-from ecoweave.session import side_path
+from ecoweave.plans import audit
+from ecoweave.plans.pages import site_catalog
+from ecoweave.plans.scoring import product_material_impact, score_catalog_job, scored_page_products
+from ecoweave.session import publish, side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -32,6 +34,46 @@ def rescored_best_alternatives(spark: SparkSession, base: str) -> DataFrame:
     return recommend.best_alternatives(g, k=3, score_col="fresh_score")
 
 
+def page_alternatives(spark: SparkSession, base: str) -> DataFrame:
+    """For every product on shops' own pages, the three best-scoring alternatives in the catalog.
+
+    The scored page products, and those without alternatives with a reason, are written beside them."""
+    t = Tables(spark, base)
+    products = publish(spark, "scored-page-products", {"products": scored_page_products(t, site_catalog(spark, base))})["products"]
+    scored = products.filter(F.col("score").isNotNull())
+    found = publish(spark, "page-alternatives", {"alternatives": recommend.catalog_alternatives(scored, t.garments)})["alternatives"]
+    without = products.join(found.select("page_id"), "page_id", "left_anti")
+    publish(spark, "pages-without-alternatives", {"review": without.select("page_id", "url", F.coalesce("reason", F.lit("no candidates")).alias("reason"))})
+    return found
+
+
+def changed_alternatives(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose best alternatives change when newly computed scores are applied.
+
+    The recommendations to publish again are written beside the list."""
+    t = Tables(spark, base)
+    after = t.garments.drop("overall_score").join(audit.publish_scores(spark, base).select("clothing_id", "overall_score"), "clothing_id")
+    old, new = (recommend.best_alternatives(g, k=3) for g in (t.garments, after))
+    new = publish(spark, "new-alternatives", {"alternatives": new})["alternatives"]
+    ids = lambda df, name: df.groupBy("target_id").agg(F.sort_array(F.collect_list(F.struct("rank", "candidate_id")))["candidate_id"].alias(name))
+    none = F.array().cast("array<string>")
+    both = ids(old, "old_ids").join(ids(new, "new_ids"), "target_id", "full")
+    both = both.select("target_id", F.coalesce("old_ids", none).alias("old_ids"), F.coalesce("new_ids", none).alias("new_ids"))
+    changed = publish(spark, "changed-alternatives", {"changed": both.filter(F.col("old_ids") != F.col("new_ids"))})["changed"]
+    publish(spark, "alternatives-to-publish", {"alternatives": new.join(changed.select("target_id"), "target_id", "left_semi")})
+    return changed
+
+
+def alternative_footprints(spark: SparkSession, base: str) -> DataFrame:
+    """How much CO2 and water each recommended alternative causes, as a share of the product's own."""
+    own = product_material_impact(spark, base).select("clothing_id", "co2e_kg", "water_m3")
+    side = lambda name: own.select(*[F.col(x).alias(f"{name}_{y}") for x, y in (("clothing_id", "id"), ("co2e_kg", "co2"), ("water_m3", "water"))])
+    rows = best_alternatives(spark, base).select("target_id", "rank", "candidate_id")
+    rows = rows.join(side("target"), "target_id", "left").join(side("candidate"), "candidate_id", "left")
+    ratio = lambda x: F.when(F.col(f"target_{x}") > 0, F.col(f"candidate_{x}") / F.col(f"target_{x}"))
+    return rows.select("target_id", "rank", "candidate_id", ratio("co2").alias("co2_ratio"), ratio("water").alias("water_ratio"))
+
+
 def alternative_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Every (product, candidate) pair: same category, score at least as good, gender fits."""
     return recommend.candidate_pairs(Tables(spark, base).garments).select("target_id", "candidate_id")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoweave.operators import composition, impact, scoring
-from ecoweave.session import publish, side_path
+from ecoweave.functions.composition import delimited_pieces
+from ecoweave.functions.rules import first_match, load_rule_set
+from ecoweave.functions.text import padded_lower
+from ecoweave.operators import classify, composition, impact, refresh, scoring
+from ecoweave.session import publish, side_path, stored
 from ecoweave.sources.tables import Tables
 
 
@@ -142,6 +145,56 @@ def score_catalog(spark: SparkSession, base: str) -> DataFrame:
     return score_catalog_job(spark, base, side_path(spark, "score-catalog"))["scores"]
 
 
+def rescored_products(t: Tables, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Products whose overall score differs between two versions of the material score table.
+
+    Only products that contain a material with a changed row are scored."""
+    touched = t.garment_parts.join(refresh.changed_materials(old, new), "material_id", "left_semi").select("clothing_id")
+    garments = t.garments.join(touched, "clothing_id", "left_semi")
+    status = stored(composition.part_blend_status(garments, t.garment_parts, t.part_weights), "blend")
+    brands = scoring.brand_rating_lookup(garments, t.brand_ratings)
+    before, after = (score_products(garments, status, brands, x).select("clothing_id", F.col("overall_score").alias(name)) for x, name in ((old, "old_score"), (new, "new_score")))
+    return before.join(after, "clothing_id").where(~F.col("old_score").eqNullSafe(F.col("new_score")))
+
+
+def impact_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring newly stored impact-index pages into the material table and list every product whose
+    score changes.
+
+    Written under the shared checkpoint folder: the refreshed material table and its scores, index
+    materials that match no stored one, and the new scores for publishing."""
+    t = Tables(spark, base)
+    readings = stored(refresh.latest_readings(t.shop_pages), "impact-readings")
+    materials = publish(
+        spark,
+        "refreshed-materials",
+        {"materials": refresh.refreshed_materials(t.material_impacts, readings), "unknown": refresh.unknown_materials(t.material_impacts, readings)},
+    )["materials"]
+    tables = {"stored": impact.material_score_table(t.material_impacts), "refreshed": impact.material_score_table(materials)}
+    tables = publish(spark, "refreshed-material-scores", tables)
+    changed = publish(spark, "rescored-products", {"changed": rescored_products(t, tables["stored"], tables["refreshed"])})["changed"]
+    publish(spark, "score-updates", {"scores": changed.select("clothing_id", "new_score")})
+    return changed
+
+
+def scored_page_products(t: Tables, records: DataFrame) -> DataFrame:
+    """Category and score of product records read from shops' pages, as if they were in the catalog.
+
+    ``records`` has ``page_id``, ``site``, ``url``, ``name`` and ``material``.  The site counts as the brand,
+    and all materials as one part.  Returns ``page_id``, ``url``, ``category``, ``score`` and ``reason``."""
+    category = classify.category_column(F.col("name"), t.match_rules)
+    products = records.select(F.col("page_id").cast("string").alias("clothing_id"), "page_id", "url", F.col("site").alias("brand_name"), category.alias("low_level"), "material")
+    products = stored(products, "page-products")
+    pieces = products.select("clothing_id", F.inline(delimited_pieces(F.col("material"))))
+    material = first_match(padded_lower(F.col("name")), load_rule_set(t.match_rules, "material"), default="other")
+    parts = pieces.select("clothing_id", F.lit("All").alias("part"), material.alias("material_id"), F.col("pct").alias("percentage"))
+    status = composition.part_blend_status(products, parts, t.part_weights)
+    scores = score_products(products, status, scoring.brand_rating_lookup(products, t.brand_ratings), impact.material_score_table(t.material_impacts))
+    reason = F.when(F.col("overall_score").isNull(), F.coalesce("reason", F.lit("no circularity score")))
+    scores = scores.select("clothing_id", F.col("overall_score").alias("score"), reason.alias("reason"))
+    return products.join(scores, "clothing_id").select("page_id", "url", F.col("low_level").alias("category"), "score", "reason")
+
+
 def brand_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Brands compared by the scores and main materials of their products."""
     t = Tables(spark, base)
