@@ -114,8 +114,8 @@ def inferred_missing_materials(items: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.select("record_id", chosen.alias("material"), F.lit(100.0).alias("pct")).filter(F.col("material").isNotNull())
 
 
-def description_material_mining(items: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(hits, misses): ``N% ... material`` phrases of descriptions per material rule.
+def mined_descriptions(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """``record_id`` and ``found``: the ``N% ... material`` phrases of its description, by material rule.
 
     For each rule in order, the first ``N%`` followed by up to two words and the rule's
     pattern gives the rule's label that percentage; a later rule for the same label wins.
@@ -135,9 +135,11 @@ def description_material_mining(items: DataFrame, rules: DataFrame) -> tuple[Dat
             a, lambda x, i: ~F.exists(F.slice(a, i + 2, F.greatest(F.size(a), F.lit(1))), lambda y: y["material_id"] == x["material_id"])
         ),
     )
-    mined = recs.select(
-        "record_id", F.when(F.instr(desc, "%") > 0, last_per_label).otherwise(F.array()).alias("found")
-    )
+    return recs.select("record_id", F.when(F.instr(desc, "%") > 0, last_per_label).otherwise(F.array()).alias("found"))
+
+
+def mining_results(mined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hits, misses) of ``mined_descriptions``: one row per material, and the records without any."""
     hits = mined.select("record_id", F.explode("found").alias("_f")).select("record_id", "_f.material_id", "_f.pct")
     misses = mined.filter(F.size("found") == 0).select("record_id", F.lit("no material phrase in description").alias("reason"))
     return hits, misses

@@ -113,7 +113,8 @@ def description_material_mining(spark: SparkSession, base: str) -> DataFrame:
     """Material percentages mined from product descriptions; records without a hit are
     written to a review table, and the share of records with one to a coverage table."""
     t = Tables(spark, base)
-    hits, misses = composition.description_material_mining(t.scraped_items, t.match_rules)
+    # Both outputs come from one stored pass: every rule's pattern is searched once in each description.
+    hits, misses = composition.mining_results(publish(spark, "mined-descriptions", {"found": composition.mined_descriptions(t.scraped_items, t.match_rules)})["found"])
     mined = publish(spark, "description-mining", {"hits": hits, "review": misses})
     publish(spark, "description-mining-coverage", {"coverage": composition.mining_coverage(mined["hits"], mined["review"])})
     return mined["hits"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoweave.operators import groups, images, recommend, similarity
+from ecoweave.operators import groups, images, recommend, similarity, textrank
 from ecoweave.plans import audit
 from ecoweave.plans.pages import site_catalog
 from ecoweave.plans.scoring import product_material_impact, score_catalog_job, scored_page_products
@@ -92,16 +92,13 @@ def normalized_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 def recommend_by_text(spark: SparkSession, base: str) -> DataFrame:
     """Five most text-similar alternatives per product (candidates ignore gender)."""
-    g = Tables(spark, base).garments
-    sims = similarity.pair_similarity(recommend.candidate_pairs(g, use_gender=False), g)
-    return similarity.top_by_text(sims, k=5)
+    return textrank.most_similar_alternatives(Tables(spark, base).garments, k=5)
 
 
 def recommend_by_text_category_idf(spark: SparkSession, base: str) -> DataFrame:
     """As ``recommend_by_text`` with the idf fitted once per category (whole-catalog form)."""
-    g = Tables(spark, base).garments
-    sims = similarity.category_idf_similarity(recommend.candidate_pairs(g, use_gender=False), g)
-    return similarity.top_by_text(sims, k=5).select("target_id", "rank", "candidate_id")
+    found = textrank.most_similar_alternatives(Tables(spark, base).garments, k=5, whole_category=True)
+    return found.select("target_id", "rank", "candidate_id")
 
 
 def _image_pairs(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -89,27 +89,27 @@ def _scan(text):
 
 
 def _scan_with_total(text):
-    """(kept materials, running total of the kept tokens, repeats included)."""
+    """(kept materials, total of all tokens met: repeated ones and those beyond 100 included)."""
     t = (text or "").lower().replace("organically", "organic")
     t = regex.sub(r"\b(?:solvent|grown)\b", "", t)
     t = regex.sub(r"[\p{P}--[%.,]]", "", t, flags=regex.V1)
     t = regex.sub(r"(?<!\d)[.,]|[.,](?!\d)", "", t)
     toks = [x for x in regex.split(r"\s+", _strip(t)) if x]
     pct = regex.compile(rf"^{NUMBER}%$")
-    total, out, seen = Decimal(0), [], set()
+    met, out, seen = Decimal(0), [], set()
     for i, tok in enumerate(toks):
         nxt = toks[i + 1] if i + 1 < len(toks) else None
         if not pct.match(tok) or nxt is None or pct.match(nxt):
             continue
         nxt2 = toks[i + 2] if i + 2 < len(toks) else None
         material = f"{nxt} {nxt2}" if nxt in QUALIFIERS and nxt2 is not None else nxt
-        if total + Decimal(tok[:-1].replace(",", ".")) > 100:
-            break
-        total += Decimal(tok[:-1].replace(",", "."))
+        met += Decimal(tok[:-1].replace(",", "."))
+        if met > 100:
+            continue
         if material not in seen:
             seen.add(material)
             out.append((material, float(Decimal(tok[:-1].replace(",", ".")))))
-    return [(i, m, p) for i, (m, p) in enumerate(out, 1)], total
+    return [(i, m, p) for i, (m, p) in enumerate(out, 1)], met
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -210,7 +210,8 @@ def test_mining_coverage_is_written(spark, monkeypatch):
     hits = spark.createDataFrame([("a", "Wool", 60.0), ("a", "Silk", 40.0)], "record_id string, material_id string, pct double")
     misses = spark.createDataFrame([("b", "none"), ("c", "none")], "record_id string, reason string")
     monkeypatch.setattr(classification, "Tables", lambda spark, base: type("T", (), {"scraped_items": None, "match_rules": None}))
-    monkeypatch.setattr(classification.composition, "description_material_mining", lambda items, rules: (hits, misses))
+    monkeypatch.setattr(classification.composition, "mined_descriptions", lambda items, rules: hits)
+    monkeypatch.setattr(classification.composition, "mining_results", lambda mined: (hits, misses))
     monkeypatch.setattr(classification, "publish", lambda spark, name, tables: written.update(tables) or tables)
     assert classification.description_material_mining(spark, "").count() == 2
     assert written["coverage"].first()["coverage"] == pytest.approx(1 / 3)
