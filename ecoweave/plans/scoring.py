@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ecoweave.functions.composition import delimited_pieces
 from ecoweave.functions.rules import first_match, load_rule_set
 from ecoweave.functions.text import padded_lower
-from ecoweave.operators import classify, composition, impact, refresh, scoring
+from ecoweave.operators import classify, composition, impact, progress, refresh, scoring
 from ecoweave.session import publish, side_path, stored
 from ecoweave.sources.tables import Tables
 
@@ -201,6 +201,19 @@ def brand_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return scoring.brand_scorecard(t.garments, score_catalog_frame(t), _blend(t))
 
 
+def brand_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each brand's products become more ethical, month by month."""
+    t = Tables(spark, base)
+    return progress.brand_progress(t.garments, t.score_updates)
+
+
+def scoring_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Missing materials, part weights, ratings and compositions, with the products that each keeps unscored."""
+    t = Tables(spark, base)
+    brands = scoring.brand_rating_lookup(t.garments, t.brand_ratings)
+    return progress.scoring_gaps(t.garments, t.garment_parts, impact.material_score_table(t.material_impacts), t.part_weights, brands)
+
+
 def garment_footprint(spark: SparkSession, base: str) -> DataFrame:
     """CO2 and water footprint per product."""
     t = Tables(spark, base)
