@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ecoweave.functions.html import squash
 from ecoweave.functions.text import round_half_up
 
 # The five impact columns of the material table, in their usual order.
@@ -131,27 +132,19 @@ def material_score_table(materials: DataFrame) -> DataFrame:
     )
 
 
-def material_facts_join(materials: DataFrame) -> DataFrame:
-    """Full outer join of material scores (by id) to the facts sheet (by display name).
+def material_facts_join(materials: DataFrame, facts: DataFrame) -> DataFrame:
+    """Full outer join of material scores to a hand-kept facts sheet by the material's display name.
 
-    The facts sheet is the factual part of the material table: footprint factors and
-    circularity flags keyed by the material's display name.  Names are compared trimmed and
-    ignoring case; ``side`` flags rows found on one side only instead of dropping them.
+    Names are compared ignoring case and extra spaces.  Where the sheet has a name twice, its last line
+    counts.  ``side`` tells whether a row stands in both tables, in ``scores_only`` or in ``facts_only``.
     """
-    scores = material_scaled_scores(materials).withColumn("_k", F.lower(F.trim("material_id")))
-    facts = materials.select(
-        F.col("display_name").alias("material_name"),
-        "co2_kg_per_kg",
-        "water_l_per_kg",
-        *FLAGS,
-    ).withColumn("_k", F.lower(F.trim("material_name")))
-    j = scores.join(facts, "_k", "full")
-    side = (
-        F.when(F.col("material_id").isNotNull() & F.col("material_name").isNotNull(), "both")
-        .when(F.col("material_id").isNotNull(), "scores_only")
-        .otherwise("facts_only")
-    )
-    return j.drop("_k").withColumn("side", side)
+    name = lambda c: F.lower(squash(F.col(c))).alias("name")
+    scores = material_scaled_scores(materials).join(materials.select("material_id", name("display_name")), "material_id")
+    columns = [x for x in facts.columns if x != "fact_id"]
+    last = facts.groupBy(name("material_name")).agg(F.max_by(F.struct(*columns), "fact_id").alias("fact")).select("name", "fact.*")
+    joined = scores.join(last, "name", "full")
+    side = F.when(F.col("material_name").isNull(), "scores_only").when(F.col("material_id").isNull(), "facts_only").otherwise("both")
+    return joined.withColumn("side", side).drop("name")
 
 
 def score_histograms(materials: DataFrame, bins: int = 11) -> tuple[DataFrame, DataFrame]:

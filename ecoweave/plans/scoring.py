@@ -45,7 +45,8 @@ def material_score_table(spark: SparkSession, base: str) -> DataFrame:
 
 def material_facts_join(spark: SparkSession, base: str) -> DataFrame:
     """Material scores next to the facts sheet, unmatched rows flagged."""
-    return impact.material_facts_join(Tables(spark, base).material_impacts)
+    t = Tables(spark, base)
+    return impact.material_facts_join(t.material_impacts, t.material_facts)
 
 
 def score_histograms(spark: SparkSession, base: str) -> DataFrame:

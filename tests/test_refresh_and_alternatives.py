@@ -166,3 +166,16 @@ def test_changed_alternatives_and_footprints(spark, data_dir):
         for ratio, name in ((r.co2_ratio, "co2e_kg"), (r.water_ratio, "water_m3")):
             a, b = (own[i][name] if i in own else None for i in (r.candidate_id, r.target_id))
             assert ratio == (a / b if a is not None and b else None)
+
+
+def test_material_facts(spark, data_dir):
+    """Every material and every name of the facts sheet comes once, joined where the names agree."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    key = lambda x: " ".join(x.split()).lower()
+    facts = {key(r.material_name): r for r in t.material_facts.orderBy("fact_id").collect()}
+    materials = {r.material_id: key(r.display_name) for r in t.material_impacts.collect()}
+    rows = scoring_jobs.material_facts_join(spark, t.base).collect()
+    sides = {(r.material_id, r.material_name and key(r.material_name)): (r.side, r.comments) for r in rows}
+    wanted = {(i, name if name in facts else None): ("both", facts[name].comments) if name in facts else ("scores_only", None) for i, name in materials.items()}
+    wanted |= {(None, name): ("facts_only", r.comments) for name, r in facts.items() if name not in materials.values()}
+    assert sides == wanted and len(rows) == len(wanted) and len({side for side, _ in sides.values()}) == 3
