@@ -21,11 +21,19 @@ NO_LABEL = ("", "other")
 FEATURES, HELD_OUT, ITERATIONS, PENALTY = 1 << 13, 0.2, 30, 0.001
 
 
-def _words(text: Column, prefix: str) -> Column:
+def marked_words(text: Column, prefix: str) -> Column:
+    """Lower-cased words of ``text``, each behind ``prefix``."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"), 1)
     return F.transform(found, lambda x: F.concat(F.lit(prefix), x))
 
 
+def kept_out(rows: DataFrame, known: Column) -> Column:
+    """Condition for the rows to keep out of learning: of those that are ``known``, the fifth with the
+    lowest ``place``; of fewer than four, none."""
+    limit = rows.where(known).agg(F.percentile_approx("place", HELD_OUT, 10_000).alias("limit"), F.count("*").alias("n")).first()
+    return F.lit(False) if limit["n"] < 1 / HELD_OUT - 1 else known & (F.col("place") <= limit["limit"])
+
+
 def labelled_words(garments: DataFrame) -> DataFrame:
     """``clothing_id``, ``label`` (null if unlabelled), ``words`` and ``held_out`` of every product.
 
@@ -36,12 +44,10 @@ def labelled_words(garments: DataFrame) -> DataFrame:
     rows = garments.select(
         "clothing_id",
         F.when(~label.isin(*NO_LABEL), label).alias("label"),
-        F.concat(_words(F.col("display_name"), "title "), _words(F.col("description"), "text ")).alias("words"),
+        F.concat(marked_words(F.col("display_name"), "title "), marked_words(F.col("description"), "text ")).alias("words"),
         F.xxhash64("clothing_id").alias("place"),
     )
-    limit = rows.where("label is not null").agg(F.percentile_approx("place", HELD_OUT, 10_000).alias("limit"), F.count("*").alias("n")).first()
-    held_out = F.lit(False) if limit["n"] < 1 / HELD_OUT - 1 else F.col("label").isNotNull() & (F.col("place") <= limit["limit"])
-    return rows.withColumn("held_out", held_out).drop("place")
+    return rows.withColumn("held_out", kept_out(rows, F.col("label").isNotNull())).drop("place")
 
 
 def learn_categories(rows: DataFrame) -> PipelineModel | None:

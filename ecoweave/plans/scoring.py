@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ecoweave.functions.composition import delimited_pieces
 from ecoweave.functions.rules import first_match, load_rule_set
 from ecoweave.functions.text import padded_lower
-from ecoweave.operators import classify, composition, impact, progress, refresh, scoring
+from ecoweave.operators import classify, composition, estimate, impact, progress, refresh, scoring
 from ecoweave.session import publish, side_path, stored
 from ecoweave.sources.tables import Tables
 
@@ -91,16 +91,18 @@ def overall_scores(spark: SparkSession, base: str) -> DataFrame:
     return score_parts(Tables(spark, base))["overall"]
 
 
-def score_catalog_frame(t: Tables) -> DataFrame:
+def score_catalog_frame(t: Tables, materials: DataFrame | None = None) -> DataFrame:
     """Scores of every catalog product with the first reason a score is missing.
 
+    ``materials`` is a stored material score table; without one it is worked out from the impacts.
+
     The composition table is read once: one blend pass (one shuffle by product) feeds a single
     per-product aggregation of impact and circularity, which also tells products without
     composition from products whose composition cannot be blended.
     """
     status = composition.part_blend_status(t.garments, t.garment_parts, t.part_weights)
     brands = scoring.brand_rating_lookup(t.garments, t.brand_ratings)
-    return score_products(t.garments, status, brands, impact.material_score_table(t.material_impacts))
+    return score_products(t.garments, status, brands, materials or impact.material_score_table(t.material_impacts))
 
 
 def score_products(garments: DataFrame, status: DataFrame, brands: DataFrame, materials: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def score_catalog_job(spark: SparkSession, base: str, out_dir: str) -> dict[str,
     """Score the catalog and publish it: the scored snapshot and, for review, the products left
     unscored with their reason.  Returns both tables, read back."""
     scores_dir, unscored_dir = f"{out_dir}/scores", f"{out_dir}/unscored"
-    score_catalog_frame(Tables(spark, base)).write.parquet(scores_dir)
+    score_catalog_frame(Tables(spark, base), material_score_table(spark, base)).write.parquet(scores_dir)
     snapshot = spark.read.parquet(scores_dir)
     reason = F.coalesce("reason", F.lit("no circularity score"))
     snapshot.filter(F.col("overall_score").isNull()).select("clothing_id", reason.alias("reason")).write.parquet(unscored_dir)
@@ -146,6 +148,21 @@ def score_catalog(spark: SparkSession, base: str) -> DataFrame:
     return score_catalog_job(spark, base, side_path(spark, "score-catalog"))["scores"]
 
 
+def estimated_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated scores for products that cannot be scored, learned from the scored ones.
+
+    The learned model and its mean error over held-out products are written under the shared
+    checkpoint folder."""
+    t = Tables(spark, base)
+    rows = publish(spark, "product-traits", {"rows": estimate.product_traits(t.garments, score_catalog(spark, base))})["rows"]
+    model = estimate.learn_scores(rows)
+    if model is not None:
+        model.write().save(side_path(spark, "score-model"))
+    out = publish(spark, "estimated-scores", {"estimates": estimate.estimate_scores(rows, model)})["estimates"]
+    publish(spark, "estimate-error", {"error": estimate.estimate_error(rows, out)})
+    return out
+
+
 def rescored_products(t: Tables, old: DataFrame, new: DataFrame) -> DataFrame:
     """Products whose overall score differs between two versions of the material score table.
 
