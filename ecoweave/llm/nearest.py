@@ -77,9 +77,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     pivots = np.column_stack([points, np.sqrt(np.maximum(length - (points**2).sum(axis=1), 0))])
 
     step = max(1.0, 2 * length**0.5 / RINGS)
-    salts = 1 + stats["n"] // (PIVOTS * BLOCK)
     ring = F.floor(F.col("far") / step).cast("int")
-    index = stored(_keyed(items, pivots, length).select("vec_id", "vector", "pivot", "far", ring.alias("ring"), F.pmod(F.xxhash64("vec_id"), F.lit(salts)).alias("salt")), "index")
+    keyed = stored(_keyed(items, pivots, length).withColumn("ring", ring), "index")
+    # Each ring is split by its own size, so that a dense one fills no task.
+    sizes = keyed.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / BLOCK).alias("salts"))
+    index = keyed.join(F.broadcast(sizes), ["pivot", "ring"]).withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.col("salts")))
     rings = index.groupBy("pivot", "ring", "salt").agg(F.min("far").alias("nearest"), F.max("far").alias("farthest"))
     asked = queries.count()
     parts = 1 + asked // QUERIES
