@@ -166,6 +166,27 @@ def test_area_resize_keeps_block_means():
     assert small[1, 2] == pytest.approx(img[2:4, 4:6].reshape(-1, 3).mean(axis=0))
 
 
+def test_images_in_several_blocks(spark, monkeypatch):
+    """Made-up images of two sizes: blocks of three products and few pairs at once give every pair's own metrics."""
+    monkeypatch.setattr(images, "BLOCK", 3)
+    monkeypatch.setattr(images, "COMPARED", 500)
+    rng = np.random.default_rng(5)
+    shown = {f"p{i}": rng.integers(0, 256, (8 + i % 2, 8, 3), dtype=np.uint8) for i in range(10)}
+    rows = [(i, [f"u-{i}"], "Tops " if n % 3 else "tops", None, 3.0) for n, i in enumerate(shown)]
+    garments = spark.createDataFrame(rows, "clothing_id string, image_urls array<string>, low_level string, gender string, overall_score double")
+    stored = [(f"u-{i}", i, *x.shape, bytearray(x.tobytes())) for i, x in shown.items()]
+    stored += [("extra", "p1", 8, 8, 3, bytearray(5)), ("lost", "nobody", 8, 8, 3, None)]
+    table = spark.createDataFrame(stored, "image_url string, clothing_id string, height int, width int, channels int, pixels binary")
+    found = images.image_pairs(recommend.candidate_pairs(garments, use_gender=False), garments, table).collect()
+    got = {(r.target_id, r.candidate_id, r.image_url): (r.ssim, r.sre, r.psnr, r.rmse) for r in found}
+    assert len(found) == len(got) == 110
+    for (t, c, url), metrics in got.items():
+        x = shown[t].astype(np.float64)
+        want = (0, 0, 0, 0) if url == "extra" else images.image_metrics(x, images.area_resize(shown[c], *x.shape[:2]))
+        assert metrics == pytest.approx(want)
+    assert images.image_pairs(recommend.candidate_pairs(garments), garments, table.limit(0)).count() == 0
+
+
 def test_image_pairs_on_spark(spark):
     rng = np.random.default_rng(3)
     a = rng.integers(0, 256, (8, 8, 3), dtype=np.uint8)
