@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ecoweave.operators import audit
 from ecoweave.operators.classify import shape_codes as shape_codes_of
-from ecoweave.session import publish, side_path
+from ecoweave.session import side_path
 from ecoweave.sources.tables import Tables
 
 
@@ -56,15 +56,15 @@ def distinct_records(spark: SparkSession, base: str) -> DataFrame:
     return audit.distinct_records(Tables(spark, base).scraped_items)
 
 
-def scrape_batch_upsert(spark: SparkSession, base: str) -> DataFrame:
+def scrape_batch_upsert(spark: SparkSession, base: str, log_dir: str | None = None) -> DataFrame:
     """Known product URLs with first record, first and last scrape and scrape count.
 
-    The raw records are folded into the scrape log (here: from empty), the merged log keyed
-    on product_url is stored, and the summary is read from the stored log.
+    The raw records are added to the scrape log stored in ``log_dir``, which earlier batches may have
+    filled; without one, a new log is started under the shared checkpoint folder.
     """
-    log = audit.merge_scrape_log(None, Tables(spark, base).scraped_items)
-    stored = publish(spark, "scrape-log", {"log": log})["log"]
-    return audit.scrape_summary(stored)
+    log_dir = log_dir or side_path(spark, "scrape-log")
+    audit.add_scrapes(Tables(spark, base).scraped_items, log_dir)
+    return audit.known_urls(spark, log_dir)
 
 
 def publish_scores(spark: SparkSession, base: str) -> DataFrame:
