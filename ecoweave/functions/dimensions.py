@@ -1,4 +1,4 @@
-"""Small lookup tables used as broadcast sides, always behind a size check."""
+"""Which side of a join may be collected: small lookup tables, always behind a size check."""
 
 from __future__ import annotations
 
@@ -17,3 +17,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS, what: s
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is always shuffled, for tables that grow with the input.
+
+    Columns of ids compress so well in files that the planner takes millions of rows for a small
+    table, and would gather them at the driver.
+    """
+    return df.hint("merge")

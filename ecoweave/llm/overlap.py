@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ecoweave.functions.dimensions import spread
 from ecoweave.llm.components import smallest_reached
 from ecoweave.llm.hashing import LOWER, mix, portions, runs_of, slices, word_bounds, word_hashes
 from ecoweave.llm.recurrence import recurring_entries
@@ -154,11 +155,11 @@ def _block_links(sets: DataFrame) -> DataFrame:
     """Links among documents with a smallest hash in common, a block at a time around the first."""
     lows = sets.select("doc_id", F.posexplode("lows").alias("k", "low"))
     first = lows.groupBy("k", "low").agg(F.min("doc_id").alias("centre"))
-    near = lows.join(first, ["k", "low"]).groupBy("doc_id").agg(F.min("centre").alias("centre")).where("doc_id != centre")
+    near = lows.join(spread(first), ["k", "low"]).groupBy("doc_id").agg(F.min("centre").alias("centre")).where("doc_id != centre")
     parts = near.groupBy("centre").agg(F.ceil(F.count("*") / (BLOCK // 4)).alias("parts"))
-    near = near.join(parts, "centre").select("centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    near = near.join(spread(parts), "centre").select("centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     centres = near.select("centre", F.col("centre").alias("doc_id"), "part").distinct()
-    members = near.unionByName(centres).join(sets.select("doc_id", "n", "grams"), "doc_id")
+    members = spread(near.unionByName(centres)).join(sets.select("doc_id", "n", "grams"), "doc_id")
     return _multiplied(members, "centre", "part")
 
 
@@ -170,31 +171,31 @@ def _links_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     such n-grams: of ``n``, the first ``n - ceil(t n) + 1``.  Documents joined by those are a family,
     whose blocks are multiplied two by two.
     """
-    sets = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    sets = sets.join(spread(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "doc_id"))
     # Sets are in order of hash, whose first n-grams by the same rule tell who can be concerned at all.
     prefix = F.slice("grams", 1, (F.col("n") - F.ceil(ALIKE * F.col("n") / OF) + 1).cast("int"))
     some = sets.select("doc_id", "component", F.explode(prefix).alias("gram"))
     mixed = some.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    sets = stored(sets.join(some.join(mixed, "gram", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"), "concerned")
+    sets = stored(sets.join(spread(some.join(spread(mixed), "gram", "left_semi").select("doc_id").distinct()), "doc_id", "left_semi"), "concerned")
     held = sets.select("doc_id", "component", F.explode("grams").alias("gram"))
     mixed = held.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("df")).where("x != y")
-    held = stored(held.join(mixed.select("gram", "df"), "gram"), "mixed")
-    enough = held.groupBy("doc_id").agg(F.count("*").alias("m")).join(sets.select("doc_id", "n"), "doc_id")
-    held = held.join(enough.where(OF * F.col("m") >= ALIKE * F.col("n")), "doc_id")
+    held = stored(held.join(spread(mixed.select("gram", "df")), "gram"), "mixed")
+    enough = held.groupBy("doc_id").agg(F.count("*").alias("m")).join(spread(sets.select("doc_id", "n")), "doc_id")
+    held = held.join(spread(enough.where(OF * F.col("m") >= ALIKE * F.col("n"))), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("df", "gram")
     # Missing n-grams count as the rarest: they use up places of the prefix.
     place = F.row_number().over(rarest) + F.col("n") - F.col("m")
     prefix = held.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(ALIKE * F.col("n") / OF) + 1)
     first = prefix.groupBy("gram").agg(F.min("doc_id").alias("first"))
-    families = connected_components(prefix.join(first, "gram").select("doc_id", "first")).toDF("doc_id", "family")
+    families = connected_components(prefix.join(spread(first), "gram").select("doc_id", "first")).toDF("doc_id", "family")
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / (BLOCK // 2)).cast("int").alias("blocks"))
-    own = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    own = families.join(spread(sizes), "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     # Every two blocks of a family are multiplied together, which covers each block by itself too.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     met = own.select("doc_id", "family", "own", F.explode(others).alias("other"))
     met = met.select("doc_id", "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    return _multiplied(met.join(sets.select("doc_id", "n", "grams"), "doc_id"), "family", "x", "y")
+    return _multiplied(spread(met).join(sets.select("doc_id", "n", "grams"), "doc_id"), "family", "x", "y")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,11 +212,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stored(_sets_of(docs, likely), "shingle-sets")
     # Equal sets are represented by their first document from here on.
     first = sets.groupBy("print", "n").agg(F.min("doc_id").alias("first"))
-    copies = stored(sets.select("doc_id", "print", "n").join(first, ["print", "n"]).select("doc_id", "first"), "copies")
-    sets = sets.select("doc_id", "n", "lows", "grams").join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    copies = stored(sets.select("doc_id", "print", "n").join(spread(first), ["print", "n"]).select("doc_id", "first"), "copies")
+    sets = sets.select("doc_id", "n", "lows", "grams").join(spread(copies.where("doc_id = first").select("doc_id")), "doc_id", "left_semi")
     sets = stored(sets, "distinct-sets")
     inner = stored(_block_links(sets), "block-links")
     groups = connected_components(inner)
     links = inner.unionByName(_links_between(sets, groups)).unionByName(copies.where("doc_id != first").toDF("a", "b"))
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    return sizes.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return sizes.join(spread(groups), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

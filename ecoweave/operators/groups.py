@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoweave.functions.dimensions import spread
 from ecoweave.session import stored
 
 
@@ -22,15 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("to").alias("id"), F.col("id").alias("to")))
         low = both.groupBy("id").agg(F.least("id", F.min("to")).alias("low"))
-        large = both.join(low, "id").where("to > id").select(F.col("to").alias("id"), F.col("low").alias("to"))
+        large = both.join(spread(low), "id").where("to > id").select(F.col("to").alias("id"), F.col("low").alias("to"))
         large = large.unionByName(low.where("low < id").select("id", F.col("low").alias("to"))).distinct()
         low = large.groupBy("id").agg(F.min("to").alias("low"))
-        small = large.join(low, "id")
+        small = large.join(spread(low), "id")
         small = small.where("to != low").select(F.col("to").alias("id"), F.col("low").alias("to"))
         after = stored(small.unionByName(low.select("id", F.col("low").alias("to"))).distinct(), "links")
         # Stars only: every id has one link, and nothing that is linked to links on.
         ends = after.groupBy("id").agg(F.count("*").alias("n"))
-        open_ids = ends.where("n > 1").select("id").unionByName(after.join(ends.select(F.col("id").alias("to")), "to", "left_semi").select("id"))
+        open_ids = ends.where("n > 1").select("id").unionByName(after.join(spread(ends.select(F.col("id").alias("to"))), "to", "left_semi").select("id"))
         links = after
         if open_ids.isEmpty():
             break
@@ -49,6 +50,6 @@ def duplicate_products(images: DataFrame) -> DataFrame:
     shown = images.filter((F.length("pixels") > 0) & F.col("clothing_id").isNotNull())
     shown = stored(shown.select("clothing_id", *image[:3], F.sha2("pixels", 256).alias("pixels")).distinct(), "images")
     first = shown.groupBy(*image).agg(F.min("clothing_id").alias("first"))
-    groups = connected_components(shown.join(first, image).select("clothing_id", "first"))
+    groups = connected_components(shown.join(spread(first), image).select("clothing_id", "first"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "component").select(F.col("id").alias("clothing_id"), F.col("component").alias("group_id"), "group_size")
+    return groups.join(spread(sizes), "component").select(F.col("id").alias("clothing_id"), F.col("component").alias("group_id"), "group_size")

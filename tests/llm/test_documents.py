@@ -192,3 +192,10 @@ def test_empty_tables(spark, docs):
     assert near_duplicate_groups(none).count() == 0
     assert pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
     assert hashlib.sha256(b"").hexdigest() == drop_recurring_strings(docs.where("text is null")).first().kept_sha256
+
+
+def test_tables_that_grow_with_the_documents_are_not_gathered_at_the_driver(spark):
+    texts = ["one two three four five six seven"] * 2 + ["eight nine ten eleven twelve thirteen"]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(0, 0), (1, 0), (2, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
