@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ecoweave.session import side_path
@@ -14,4 +16,5 @@ def ingest_pages_incrementally(spark: SparkSession, base: str) -> DataFrame:
     The fetch table of ``base`` is the stream source; state, log and results live in a fresh
     folder under the shared checkpoint folder.
     """
-    return run_ingest(spark, base, side_path(spark, "page-ingest"), file_glob="shop_pages.parquet")
+    # A stream takes a single file only through a pattern; this one also finds a folder of files.
+    return run_ingest(spark, os.path.join(base, "shop_pages[.]parquet"), side_path(spark, "page-ingest"))

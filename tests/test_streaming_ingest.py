@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ecoweave.plans.streaming import ingest_pages_incrementally
 from ecoweave.streaming.ingest import latest_snapshot, run_ingest, url_status, usable_fetch
 
 
@@ -50,3 +51,20 @@ def test_restart_and_replay_give_the_batch_result(spark, data_dir, scale):
     retry = spark.read.parquet(os.path.join(latest_snapshot(spark, out), "retry_urls"))
     failed = {r["url"] for r in again.filter(F.col("status") == "failed").collect()}
     assert {r["url"] for r in retry.collect()} == failed
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_the_fetch_table_may_be_a_folder_of_files(spark, files):
+    base = tempfile.mkdtemp(prefix="ingest-folder-")
+    pages = spark.range(12).selectExpr(
+        "id AS page_id",
+        "'shop' AS retailer",
+        "concat('https://shop.example/', id % 4) AS url",
+        "'product' AS kind",
+        "timestamp_ntz'2024-01-01 00:00:00' AS fetched_at",
+        "int(if(id % 4 = 3, 404, 200)) AS http_status",
+        "'<p>made up for the test</p>' AS body",
+    )
+    pages.repartition(files).write.parquet(os.path.join(base, "shop_pages.parquet"))
+    got = sorted(map(tuple, ingest_pages_incrementally(spark, base).collect()))
+    assert got == [(f"https://shop.example/{i}", "failed" if i == 3 else "ok", 11 if i == 3 else i, 3) for i in range(4)]
