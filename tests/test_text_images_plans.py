@@ -279,3 +279,10 @@ def test_candidate_pairs_do_not_depend_on_bucketing(spark, data_dir):
     # A tiny per-task bound splits every category into many target buckets.
     split = sorted(map(tuple, recommend.candidate_pairs(g, pairs_per_task=50).collect()))
     assert split == whole
+
+
+def test_a_large_category_is_not_copied_once_for_each_task(spark):
+    rows = spark.range(100).selectExpr("concat('p', id) AS clothing_id", "'tops' AS cat", "'Women' AS gender", "double(id) AS score")
+    assert [side.count() for side in recommend._sides(rows, pairs_per_task=100)] == [1000, 1000]
+    garments = rows.withColumnsRenamed({"cat": "low_level", "score": "overall_score"})
+    assert recommend.candidate_pairs(garments, pairs_per_task=100).count() == 100 * 101 // 2
