@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from ecoweave.operators import composition
 from ecoweave.plans import classification
 
 SCALES = ["sf0.01", "odd"]
@@ -215,3 +216,12 @@ def test_mining_coverage_is_written(spark, monkeypatch):
     monkeypatch.setattr(classification, "publish", lambda spark, name, tables: written.update(tables) or tables)
     assert classification.description_material_mining(spark, "").count() == 2
     assert written["coverage"].first()["coverage"] == pytest.approx(1 / 3)
+
+
+def test_rules_are_matched_once_per_record(spark):
+    """Made-up record and rules: choosing a material and dropping records without one look for each pattern once."""
+    items = spark.createDataFrame([(1, "soft", "Raw  silk scarf", None), (2, "", "Scarf", "100% x")], "record_id long, description string, display_name string, material_text string")
+    rules = spark.createDataFrame([(1, "material", 1, "silk", r"raw\s+silk", None), (2, "material", 2, "wool", "wool", None)], "rule_id long, rule_set string, priority int, label string, pattern string, unless_pattern string")
+    found = composition.inferred_missing_materials(items, rules)
+    assert [tuple(r) for r in found.collect()] == [(1, "silk", 100.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(r"raw\s+silk") == 1
