@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecoweave.operators import composition, images, recommend, similarity
+from ecoweave.operators import comparison, composition, images, recommend, similarity
 from ecoweave.plans import recommend as recommend_jobs
 from ecoweave.plans import scoring as scoring_jobs
 from ecoweave.sources.tables import Tables
@@ -286,3 +286,45 @@ def test_a_large_category_is_not_copied_once_for_each_task(spark):
     assert [side.count() for side in recommend._sides(rows, pairs_per_task=100)] == [1000, 1000]
     garments = rows.withColumnsRenamed({"cat": "low_level", "score": "overall_score"})
     assert recommend.candidate_pairs(garments, pairs_per_task=100).count() == 100 * 101 // 2
+
+
+def _shown_products(spark, n, side):
+    """``n`` products of one category, each with one image of random pixels; the last shows the first one's image."""
+    rng = np.random.default_rng(7)
+    name = lambda i: f"p{i:04d}"
+    rows = [(name(i), f"cotton tee number{i % 9}", "Tee", [f"u{i % (n - 1)}"], "tops", ["Women", "Unisex", None][i % 3], float(i // 4)) for i in range(n)]
+    g = spark.createDataFrame(rows, "clothing_id string, description string, display_name string, image_urls array<string>, low_level string, gender string, overall_score double")
+    rows = [(f"u{i}", name(i), side, side, 3, bytearray(rng.bytes(side * side * 3))) for i in range(n)]
+    return g, spark.createDataFrame(rows, "image_url string, clothing_id string, height int, width int, channels int, pixels binary")
+
+
+def _bytes_on_disk(spark) -> int:
+    """Size of the files that Spark keeps for its shuffles and in the checkpoint folder."""
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = [*map(str, manager.localDirsString()), spark.conf.get("spark.checkpoint.dir")]
+    return sum(os.path.getsize(os.path.join(at, x)) for root in roots for at, _, names in os.walk(root) for x in names)
+
+
+def test_products_are_not_copied_to_disk_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(comparison, "BLOCK", 10)
+    g, shown = _shown_products(spark, 200, 24)
+    before = _bytes_on_disk(spark)
+    assert comparison.compare_alternatives(g, comparison.COMBINED, shown).count() > 0
+    assert _bytes_on_disk(spark) - before < 4 * 200 * 24 * 24 * 3
+
+
+def test_rankings_do_not_depend_on_blocks(spark, monkeypatch):
+    g, shown = _shown_products(spark, 60, 8)
+    found = []
+    for size in (2048, 7, 3):
+        monkeypatch.setattr(comparison, "BLOCK", size)
+        rows = comparison.compare_alternatives(g, comparison.COMBINED, shown).collect()
+        found.append(sorted((r["target_id"], r["rank"], r["candidate_id"], round(r["combined"], 9)) for r in rows))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_main_image_may_be_that_of_another_product(spark):
+    g, shown = _shown_products(spark, 5, 8)
+    g = g.withColumns({"gender": F.lit("Women"), "overall_score": F.lit(1.0)})
+    rows = comparison.compare_alternatives(g, comparison.BY_IMAGE, shown).where("target_id = 'p0004' and rank = 1").collect()
+    assert [(r["candidate_id"], r["image_score"]) for r in rows] == [("p0000", math.inf)]
